@@ -1,10 +1,13 @@
 """Dense surrogate keys (1..N in a sort order) without a single-partition window.
 
 ``row_number() over (order by ...)`` with no partition moves every row into one
-task.  Instead the rows are range-partitioned on the order (plus a row hash,
-so a run of equal sort values is split across partitions too), sorted within
+task.  Instead the rows are range-partitioned on the order, sorted within
 partitions and checkpointed, which fixes both the partitioning and the order
-for the two passes that follow:
+for the two passes that follow.  Rows that tie on the requested order are
+ordered by their remaining columns (so the keys are reproducible), and rows
+that are identical in every column - interchangeable - by a seeded random
+value, so even one value held by a third of all rows is spread over many
+range partitions:
 
 1. rows per partition are counted - a table with one row per partition;
 2. a running sum over that small table gives each partition's first key, and
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from brickyard.config import ensure_checkpoint_dir
 
 _POSITION_BITS = 33
+_SPLIT_SEED = 7
 
 
 def _sort_orders(order: Sequence[Column | str]) -> list[Column]:
@@ -38,16 +42,17 @@ def assign_surrogate_key(df: DataFrame, order: Sequence[Column | str], name: str
                          checkpoint_root: str | None = None) -> DataFrame:
     """Add ``name`` as a dense key 1..N in ``order`` (ascending, NULLs first by default).
 
-    The order among rows that tie on ``order`` is fixed by a hash of the whole
-    row.  The key becomes the first column.
+    Rows that tie on ``order`` are ordered by their other columns, ascending
+    with NULLs first.  The key becomes the first column.
     """
     spark = df.sparkSession
     if checkpoint_root is not None:
         ensure_checkpoint_dir(spark, checkpoint_root)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_orders = _sort_orders(order)
-    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tiebreak")
+    named = {c for c in order if isinstance(c, str)}
+    sort_orders = _sort_orders(order) + _sort_orders([c for c in df.columns if c not in named])
+    tiebreak = F.rand(seed=_SPLIT_SEED)
     ranged = (df.withColumn("_tiebreak", tiebreak)
                 .repartitionByRange(num_partitions, *sort_orders, F.col("_tiebreak"))
                 .sortWithinPartitions(*sort_orders, F.col("_tiebreak"))

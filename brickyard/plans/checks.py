@@ -376,3 +376,224 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- the checks in SQL (DuckDB dialect) over the raw tables, as an independent
+# -- statement of each check's result; tests compare the checks with these.
+def _sql_dates(table: str = "crm_sales_details") -> str:
+    return (f"(SELECT *, {silver.sql_date('sls_order_dt')} AS o, {silver.sql_date('sls_ship_dt')} AS s, "
+            f"{silver.sql_date('sls_due_dt')} AS d FROM {table})")
+
+
+_RAW_WITH_DATES = _sql_dates()
+_PRODUCTS_WITH_NEXT_START = """(SELECT *, lead(prd_start_dt) OVER (PARTITION BY prd_key
+    ORDER BY prd_id NULLS FIRST, prd_start_dt NULLS FIRST, prd_end_dt NULLS FIRST,
+             prd_nm NULLS FIRST, prd_cost NULLS FIRST, prd_line NULLS FIRST) AS next_start_dt
+  FROM crm_prd_info)"""
+_DATE_BOUNDS_WHERE = f"o IS NULL OR o < DATE '{EARLIEST_ORDER_DATE}' OR o > {silver.SQL_AS_OF_DATE}"
+_ZERO_DATES_WHERE = "s IS NULL OR d IS NULL"
+_ORDER_FIRST_WHERE = "o > s OR o > d"
+_DATE_CHAIN_WHERE = "o > s OR s > d"
+_REPAIR_WHERE = ("sls_sales IS NULL OR sls_sales <= 0 OR sls_quantity IS NULL OR sls_quantity <= 0 "
+                 "OR sls_price IS NULL OR sls_price <= 0")
+_AMOUNT_IDENTITY_WHERE = "sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * sls_price"
+_WITH_SILVER = f"WITH {silver.SILVER_CTES}\n"
+
+DUPLICATE_CUSTOMER_IDS_SQL = """
+SELECT cst_id, count(*) AS n FROM crm_cust_info GROUP BY cst_id HAVING count(*) > 1"""
+
+PRODUCT_ID_KEY_VIOLATIONS_SQL = """
+SELECT prd_id, count(*) AS n FROM crm_prd_info GROUP BY prd_id
+HAVING count(*) > 1 OR prd_id IS NULL"""
+
+REPEATED_CUSTOMER_RECORDS_SQL = """
+SELECT * FROM crm_cust_info WHERE cst_id IN (
+  SELECT cst_id FROM crm_cust_info WHERE cst_id IS NOT NULL GROUP BY cst_id HAVING count(*) > 1)"""
+
+UNTRIMMED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value FROM {t} "
+    f"WHERE {c} <> trim({c}, ' ')"
+    for t, cols in UNTRIMMED_COLUMNS.items() for c in cols)
+
+CODED_VALUE_PROFILE_SQL = "WITH counts AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*) AS \"rows\" "
+    f"FROM {t} GROUP BY {c}"
+    for t, cols in CODED_COLUMNS.items() for c in cols) + """)
+SELECT counts.*, n.distinct_values FROM counts JOIN (
+  SELECT table_name, column_name, count(value) AS distinct_values FROM counts GROUP BY 1, 2) n
+USING (table_name, column_name)"""
+
+COLUMNS_WITH_NULLS_SQL = _WITH_SILVER + "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, '{t}' AS table_name, '{c}' AS column_name "
+    f"WHERE EXISTS (SELECT 1 FROM {t if layer == 'bronze' else silver.SILVER_CTE_OF[t]} "
+    f"WHERE {c} IS NULL)"
+    for layer, t, c in NULL_CHECKED_COLUMNS)
+
+UNACCEPTED_MAINTENANCE_SQL = f"""
+SELECT id, m AS maintenance FROM (SELECT id, {silver.sql_no_breaks('maintenance')} AS m
+                                  FROM erp_px_cat_g1v2) cleaned
+WHERE m IS NOT NULL AND upper(m) NOT IN ('YES', 'NO')"""
+
+LEFTOVER_COUNTRY_CODES_SQL = f"""
+SELECT cid, cntry FROM ({silver.CLEANED_LOCATIONS_SQL}) cleaned
+WHERE upper(cntry) IN ('US', 'USA', 'DE') OR cntry = ''"""
+
+MAPPING_AUDIT_SQL = f"""
+SELECT 'gen' AS column_name, gen AS raw_value, {silver.sql_erp_gender('gen')} AS clean_value
+FROM (SELECT DISTINCT gen FROM erp_cust_az12) g
+UNION ALL
+SELECT 'cntry', cntry, {silver.sql_country('cntry')} FROM (SELECT DISTINCT cntry FROM erp_loc_a101) c"""
+
+LATEST_CUSTOMER_DATES_SQL = """
+SELECT cst_id, max(cst_create_date) AS cst_create_date, CAST(1 AS INTEGER) AS rank
+FROM crm_cust_info WHERE cst_id <> 0 GROUP BY cst_id"""
+
+FUTURE_BIRTH_DATES_SQL = f"""
+SELECT cid, bdate, gen FROM ({silver.CLEANED_DEMOGRAPHICS_SQL}) cleaned
+WHERE bdate > {silver.SQL_AS_OF_DATE}"""
+
+DEMOGRAPHICS_KEY_COVERAGE_SQL = _WITH_SILVER + """
+SELECT count(*) FILTER (WHERE upper(cid) IN (SELECT upper(cst_key) FROM silver_customers
+                                             WHERE cst_key IS NOT NULL)) AS matched_rows,
+       count(*) AS total_rows
+FROM silver_demographics"""
+
+UNMATCHED_LOCATION_IDS_SQL = """
+SELECT cid, cid_new FROM (SELECT cid, replace(cid, '-', '') AS cid_new FROM erp_loc_a101) l
+WHERE cid_new IS NOT NULL
+  AND upper(cid_new) NOT IN (SELECT upper(cst_key) FROM crm_cust_info WHERE cst_key IS NOT NULL)"""
+
+JOIN_FANOUT_SQL = _WITH_SILVER + """
+SELECT 'customer' AS entity, c.cst_id AS id, count(*) AS n
+FROM silver_customers c
+LEFT JOIN silver_demographics d ON upper(c.cst_key) = upper(d.cid)
+LEFT JOIN silver_locations l ON upper(c.cst_key) = upper(l.cid)
+GROUP BY c.cst_id HAVING count(*) > 1
+UNION ALL
+SELECT 'product', p.prd_id, count(*) FROM silver_products p
+LEFT JOIN silver_categories k ON p.cat_id = k.id
+GROUP BY p.prd_id HAVING count(*) > 1"""
+
+GENDER_SOURCE_CONFLICTS_SQL = _WITH_SILVER + """
+SELECT DISTINCT c.cst_gndr AS crm_gender, d.gen AS erp_gender,
+       coalesce(nullif(c.cst_gndr, 'n/a'), d.gen, 'n/a') AS gender
+FROM silver_customers c JOIN silver_demographics d ON upper(c.cst_key) = upper(d.cid)
+WHERE c.cst_gndr <> d.gen"""
+
+LEFTOVER_PREFIX_SQL = _WITH_SILVER + """
+SELECT cid FROM silver_demographics WHERE upper(substr(cid, 1, 3)) = 'NAS'"""
+
+UNLABELLED_GENDERS_SQL = _WITH_SILVER + """
+SELECT cid, gen FROM silver_demographics
+WHERE gen IS NULL OR gen NOT IN ('Male', 'Female', 'n/a')"""
+
+AMOUNT_IDENTITY_SQL = _WITH_SILVER + f"""
+SELECT sls_ord_num, sls_prd_key, sls_sales, sls_quantity, sls_price FROM silver_sales
+WHERE {_AMOUNT_IDENTITY_WHERE}"""
+
+NOT_POSITIVE_COUNTS_SQL = _WITH_SILVER + """
+SELECT 'silver' AS layer, 'crm_prd_info' AS table_name, 'prd_cost' AS column_name,
+       count(*) FILTER (WHERE prd_cost IS NULL OR prd_cost <= 0) AS bad_rows FROM silver_products
+""" + "".join(
+    f"UNION ALL SELECT 'bronze', 'crm_sales_details', '{c}', "
+    f"count(*) FILTER (WHERE {c} IS NULL OR {c} <= 0) FROM crm_sales_details\n"
+    for c in ("sls_sales", "sls_quantity", "sls_price"))
+
+INVERTED_VALIDITY_SQL = """
+SELECT prd_id, prd_key, prd_start_dt, prd_end_dt FROM crm_prd_info WHERE prd_end_dt < prd_start_dt"""
+
+VERSION_SEQUENCE_BREAKS_SQL = f"""
+SELECT prd_id, prd_key, prd_start_dt, next_start_dt FROM {_PRODUCTS_WITH_NEXT_START} v
+WHERE next_start_dt < prd_start_dt"""
+
+ORDER_DATE_BOUNDS_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, sls_order_dt, o AS order_date FROM {_RAW_WITH_DATES} t
+WHERE {_DATE_BOUNDS_WHERE}"""
+
+MISSING_SHIP_OR_DUE_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, sls_ship_dt, sls_due_dt FROM {_RAW_WITH_DATES} t
+WHERE {_ZERO_DATES_WHERE}"""
+
+ORDERED_AFTER_SHIP_OR_DUE_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, o AS order_date, s AS ship_date, d AS due_date
+FROM {_RAW_WITH_DATES} t WHERE {_ORDER_FIRST_WHERE}"""
+
+DATE_CHAIN_BREAKS_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, o AS order_date, s AS ship_date, d AS due_date
+FROM {_RAW_WITH_DATES} t WHERE {_DATE_CHAIN_WHERE}"""
+
+REPAIR_PREVIEW_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, sls_sales AS old_sales, sls_quantity, sls_price AS old_price,
+       {silver.sql_repaired_amount()} AS new_sales, {silver.sql_repaired_price()} AS new_price
+FROM crm_sales_details WHERE {_REPAIR_WHERE}"""
+
+STRICT_RECONCILIATION_SQL = f"""
+SELECT sls_ord_num, sls_prd_key, sls_sales AS old_sales,
+       CAST(sls_quantity * abs(sls_price) AS DECIMAL(22,2)) AS new_sales, sls_quantity,
+       sls_price AS old_price,
+       CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN
+                 CASE WHEN sls_quantity <> 0 THEN {silver.sql_round_div('sls_sales', 'sls_quantity', 4)} END
+            ELSE sls_price END AS DECIMAL(24,4)) AS new_price
+FROM crm_sales_details
+WHERE sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)"""
+
+
+def _sql_failed_text(c: str) -> str:
+    return f"({c} IS NOT NULL AND trim({c}, ' ') <> '' AND {silver.sql_date(c)} IS NULL)"
+
+
+UNREADABLE_DATE_LINES_SQL = f"""
+SELECT * FROM (SELECT *, concat_ws(',',
+    CASE WHEN {_sql_failed_text('sls_order_dt')} THEN 'sls_order_dt' END,
+    CASE WHEN {_sql_failed_text('sls_ship_dt')} THEN 'sls_ship_dt' END,
+    CASE WHEN {_sql_failed_text('sls_due_dt')} THEN 'sls_due_dt' END) AS bad_columns
+  FROM crm_sales_details) t
+WHERE bad_columns <> ''"""
+
+CHECK_SCORECARD_SQL = _WITH_SILVER + f"""
+SELECT check_name, checked_rows, failed_rows FROM (
+  SELECT 'dq_date_bounds' AS check_name, count(*) AS checked_rows,
+         count(*) FILTER (WHERE {_DATE_BOUNDS_WHERE}) AS failed_rows FROM {_RAW_WITH_DATES} a
+  UNION ALL SELECT 'dq_zero_dates', count(*), count(*) FILTER (WHERE {_ZERO_DATES_WHERE})
+    FROM {_RAW_WITH_DATES} b
+  UNION ALL SELECT 'dq_order_date_first', count(*), count(*) FILTER (WHERE {_ORDER_FIRST_WHERE})
+    FROM {_RAW_WITH_DATES} c
+  UNION ALL SELECT 'dq_date_chain', count(*), count(*) FILTER (WHERE {_DATE_CHAIN_WHERE})
+    FROM {_RAW_WITH_DATES} d
+  UNION ALL SELECT 'dq_repair_preview', count(*), count(*) FILTER (WHERE {_REPAIR_WHERE})
+    FROM crm_sales_details
+  UNION ALL SELECT 'dq_amount_identity', count(*), count(*) FILTER (WHERE {_AMOUNT_IDENTITY_WHERE})
+    FROM silver_sales
+  UNION ALL SELECT 'dq_validity_range', count(*),
+    count(*) FILTER (WHERE prd_end_dt < prd_start_dt) FROM crm_prd_info
+  UNION ALL SELECT 'dq_version_sequence', count(*),
+    count(*) FILTER (WHERE next_start_dt < prd_start_dt) FROM {_PRODUCTS_WITH_NEXT_START} v
+) card"""
+
+_FIRST_COLUMNS = {"crm_cust_info": "cst_id", "crm_prd_info": "prd_id",
+                  "crm_sales_details": "sls_ord_num", "erp_cust_az12": "cid",
+                  "erp_loc_a101": "cid", "erp_px_cat_g1v2": "id"}
+
+LAYER_ROW_COUNTS_SQL = _WITH_SILVER + "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{t}' AS table_name, count(*) AS \"rows\", count({c}) AS keyed_rows "
+     f"FROM {t}" for t, c in _FIRST_COLUMNS.items()]
+    + [f"SELECT 'silver', '{t}', count(*), count({c}) FROM {silver.SILVER_CTE_OF[t]}"
+       for t, c in _FIRST_COLUMNS.items()])
+
+_WITH_GOLD = f"WITH {gold.WAREHOUSE_CTES}\n"
+
+REFERENTIAL_INTEGRITY_SQL = _WITH_GOLD + """
+SELECT order_number, product_key, customer_key, 'product' AS missing FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_key = f.product_key)
+UNION ALL
+SELECT order_number, product_key, customer_key, 'customer' FROM fact_sales f
+WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_key = f.customer_key)"""
+
+CURRENT_PRODUCT_CLASH_SQL = _WITH_GOLD + """
+SELECT product_number, count(*) AS n FROM dim_products GROUP BY product_number HAVING count(*) > 1"""
+
+SURROGATE_KEY_RANGES_SQL = _WITH_GOLD + "\nUNION ALL\n".join(
+    f"SELECT '{dim}' AS dimension, count(*) AS \"rows\", count(DISTINCT {key}) AS distinct_keys, "
+    f"min({key}) AS min_key, max({key}) AS max_key, "
+    f"count(*) FILTER (WHERE {key} IS NULL) AS null_keys FROM {dim}"
+    for dim, key in (("dim_customers", "customer_key"), ("dim_products", "product_key")))

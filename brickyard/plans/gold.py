@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from brickyard.functions.codes import prefer_source
 from brickyard.functions.keys import join_key
 from brickyard.operators.surrogate import assign_surrogate_key
+from brickyard.plans.silver import SILVER_CTES
 
 # Largest lookup (natural key -> surrogate key) broadcast to the fact join.
 # The row count is known exactly from the dimension's write, so the broadcast
@@ -120,3 +121,69 @@ def sales_star(fact: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame
                 .select("order_number", "order_date", "sales_amount", "quantity", "price",
                         "customer_number", "country", "gender", "product_number",
                         "product_name", "category", "subcategory"))
+
+
+# -- the star schema in SQL (DuckDB dialect) over the raw tables, as an
+# -- independent statement of what the gold tables hold.
+def _keyed(table: str, key: str, order: list[str], columns: list[str]) -> str:
+    rest = [c for c in columns if c not in order]
+    by = ", ".join(f"{c} NULLS FIRST" for c in order + rest)
+    return f"SELECT CAST(row_number() OVER (ORDER BY {by}) AS BIGINT) AS {key}, * FROM {table}"
+
+
+_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country",
+                     "marital_status", "gender", "birthdate", "create_date"]
+_PRODUCT_COLUMNS = ["product_id", "product_number", "product_name", "category_id", "category",
+                    "subcategory", "maintenance", "product_cost", "product_line", "start_date"]
+
+ENRICHED_CUSTOMERS_SQL = """
+SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
+       c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
+       coalesce(nullif(c.cst_gndr, 'n/a'), d.gen, 'n/a') AS gender, d.bdate AS birthdate,
+       c.cst_create_date AS create_date
+FROM silver_customers c
+LEFT JOIN silver_demographics d ON upper(c.cst_key) = upper(d.cid)
+LEFT JOIN silver_locations l ON upper(c.cst_key) = upper(l.cid)
+"""
+
+ENRICHED_PRODUCTS_SQL = """
+SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
+       p.cat_id AS category_id, k.cat AS category, k.subcat AS subcategory, k.maintenance,
+       p.prd_cost AS product_cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
+FROM silver_products p LEFT JOIN silver_categories k ON p.cat_id = k.id
+WHERE p.prd_end_dt IS NULL
+"""
+
+FACT_SALES_SELECT_SQL = """
+SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
+       s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
+       s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
+FROM silver_sales s
+LEFT JOIN dim_products p ON s.sls_prd_key = p.product_number
+LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id
+"""
+
+# Cleaned tables, both dimensions and the fact as common table expressions.
+WAREHOUSE_CTES = ",\n".join([
+    SILVER_CTES,
+    f"enriched_customers AS ({ENRICHED_CUSTOMERS_SQL})",
+    "dim_customers AS (" + _keyed("enriched_customers", "customer_key", ["customer_id"],
+                                  _CUSTOMER_COLUMNS) + ")",
+    f"enriched_products AS ({ENRICHED_PRODUCTS_SQL})",
+    "dim_products AS (" + _keyed("enriched_products", "product_key",
+                                 ["start_date", "product_number"], _PRODUCT_COLUMNS) + ")",
+    f"fact_sales AS ({FACT_SALES_SELECT_SQL})",
+])
+
+DIM_CUSTOMERS_SQL = f"WITH {WAREHOUSE_CTES}\nSELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = f"WITH {WAREHOUSE_CTES}\nSELECT * FROM dim_products"
+FACT_SALES_SQL = f"WITH {WAREHOUSE_CTES}\nSELECT * FROM fact_sales"
+
+SALES_STAR_SQL = f"""WITH {WAREHOUSE_CTES}
+SELECT f.order_number, f.order_date, f.sales_amount, f.quantity, f.price,
+       c.customer_number, c.country, c.gender,
+       p.product_number, p.product_name, p.category, p.subcategory
+FROM fact_sales f
+LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+LEFT JOIN dim_products p ON f.product_key = p.product_key
+"""

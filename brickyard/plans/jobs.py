@@ -24,8 +24,9 @@ from brickyard.config import resolve_as_of
 from brickyard.functions.text import contains_ignore_case
 from brickyard.operators.profile import column_profile
 from brickyard.plans import checks, gold, refresh, reports
+from brickyard.plans import silver as silver_sql
 from brickyard.plans.silver import build_silver
-from brickyard.schemas import FEED_ORDER
+from brickyard.schemas import FEED_ORDER, schema_from_text
 from brickyard.sources.feeds import feed_path, read_raw
 from brickyard.sources.store import LAYERS, TableStore, new_run_id
 from brickyard.streaming import sales as sales_stream
@@ -441,7 +442,7 @@ def customer_search(spark, root, q: str = DEFAULT_SEARCH, warehouse=None, as_of=
 
 
 # -- catalog --------------------------------------------------------------------
-DESCRIBE_SCHEMA = T.StructType.fromDDL(
+DESCRIBE_SCHEMA = schema_from_text(
     "layer string, table_name string, position int, column_name string, data_type string")
 
 
@@ -508,3 +509,43 @@ def daily_revenue_stream(spark, root, warehouse=None) -> DataFrame:
     query.awaitTermination()
     return sales_stream.latest_totals(spark, target)
 
+
+
+# -- job results in SQL (DuckDB dialect) over the raw tables, for tests ----------
+_WITH_SILVER = f"WITH {silver_sql.SILVER_CTES}\n"
+
+RAW_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows_loaded FROM {n}" for n in FEED_ORDER)
+
+CLEANED_ROW_COUNTS_SQL = silver_sql.SILVER_ROW_COUNTS_SQL
+
+STORED_TABLE_SIZES_SQL = f"WITH {gold.WAREHOUSE_CTES}\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{n}' AS table_name, count(*) AS \"rows\" FROM {n}"
+     for n in FEED_ORDER]
+    + [f"SELECT 'silver', '{n}', count(*) FROM {silver_sql.SILVER_CTE_OF[n]}" for n in FEED_ORDER]
+    + [f"SELECT 'gold', '{n}', count(*) FROM {n}" for n in GOLD_TABLES])
+
+LAYER_RECONCILIATION_SQL = f"WITH {gold.WAREHOUSE_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{entity}' AS entity, (SELECT count(*) FROM {raw}) AS raw_rows, "
+    f"(SELECT count(*) FROM {cleaned}) AS silver_rows, (SELECT count(*) FROM {gold_table}) AS gold_rows, "
+    f"(SELECT count(*) FROM {gold_table}) - (SELECT count(*) FROM {cleaned}) AS lost_or_gained"
+    for entity, raw, cleaned, gold_table in (
+        ("customers", "crm_cust_info", "silver_customers", "dim_customers"),
+        ("products", "crm_prd_info", "silver_products", "dim_products"),
+        ("sales", "crm_sales_details", "silver_sales", "fact_sales")))
+
+RENAMED_CUSTOMER_GENDER_SQL = """
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr AS cst_gender,
+       cst_create_date
+FROM crm_cust_info"""
+
+CUSTOMER_NAME_SEARCH_SQL = _WITH_SILVER + f"""
+SELECT * FROM silver_customers
+WHERE contains(lower(cst_firstname), '{DEFAULT_SEARCH}') OR contains(lower(cst_lastname), '{DEFAULT_SEARCH}')"""
+
+STREAMED_CLEAN_SALES_SQL = silver_sql.CLEANED_SALES_SQL
+
+DAILY_REVENUE_SQL = _WITH_SILVER + """
+SELECT sls_order_dt AS order_date, count(*) AS lines, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+       CAST(sum(sls_quantity) AS BIGINT) AS total_quantity
+FROM silver_sales GROUP BY sls_order_dt"""

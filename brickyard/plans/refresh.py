@@ -21,18 +21,16 @@ import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brickyard.config import ensure_checkpoint_dir, resolve_as_of, warehouse_root
 from brickyard.plans import gold, silver
-from brickyard.schemas import FEED_ORDER
+from brickyard.schemas import FEED_ORDER, schema_from_text
 from brickyard.sources.feeds import feed_path, read_feed
 from brickyard.sources.store import TableStore, new_run_id
 
 log = logging.getLogger(__name__)
 
-REPORT_SCHEMA = T.StructType.fromDDL(
-    "table_name string, rows_loaded bigint, failed_values bigint, seconds bigint")
+REPORT_SCHEMA = schema_from_text("table_name string, rows_loaded bigint, failed_values bigint, seconds bigint")
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from brickyard.functions.dates import month_index, month_start, parse_date_text
 from brickyard.operators.profile import approx_distinct
 from brickyard.operators.topk import top_ranked
+from brickyard.plans.gold import WAREHOUSE_CTES
 
 CUSTOMER_ATTRIBUTES = ("country", "marital_status", "gender")
 PRODUCT_ATTRIBUTES = ("category", "subcategory", "product_line")
@@ -74,7 +75,7 @@ def sales_measures(fact: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataF
     return rows.agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.avg("price").cast("double").alias("average_price"),
+        F.avg(F.col("price").cast("double")).alias("average_price"),
         F.count_distinct("order_number").alias("total_orders"),
         F.coalesce(F.sum("_line"), F.lit(0)).cast("bigint").alias("total_lines"),
         F.coalesce(F.sum("_product"), F.lit(0)).cast("bigint").alias("total_products"),
@@ -299,3 +300,168 @@ def approx_monthly_customers(raw_sales: DataFrame) -> DataFrame:
     return raw_sales.filter(d.isNotNull()).groupBy(month_start(d).alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
         approx_distinct(F.col("sls_cust_id")).cast("bigint").alias("approx_customers"))
+
+
+# -- the reports in SQL (DuckDB dialect) over the raw tables, as an independent
+# -- statement of each report; tests compare the reports with these.
+_WITH_GOLD = f"WITH {WAREHOUSE_CTES}\n"
+_SQL_AS_OF = dt.date(2025, 1, 1)
+
+DIMENSION_MEMBERS_SQL = _WITH_GOLD + "\nUNION ALL\n".join(
+    [f"SELECT '{a}' AS attribute, CAST({a} AS VARCHAR) AS value, count(*) AS \"rows\" "
+     f"FROM dim_customers GROUP BY {a}" for a in CUSTOMER_ATTRIBUTES]
+    + [f"SELECT '{a}', CAST({a} AS VARCHAR), count(*) FROM dim_products GROUP BY {a}"
+       for a in PRODUCT_ATTRIBUTES])
+
+DATE_RANGE_SQL = _WITH_GOLD + """
+SELECT f.first_order_date, f.last_order_date,
+       CAST((year(f.last_order_date) * 12 + month(f.last_order_date))
+            - (year(f.first_order_date) * 12 + month(f.first_order_date)) AS INTEGER)
+         AS order_span_months,
+       c.oldest_birthdate, c.youngest_birthdate
+FROM (SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date
+      FROM fact_sales) f,
+     (SELECT min(birthdate) AS oldest_birthdate, max(birthdate) AS youngest_birthdate
+      FROM dim_customers) c"""
+
+KEY_MEASURES_SQL = _WITH_GOLD + """
+SELECT CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       avg(CAST(price AS DOUBLE)) AS average_price,
+       count(DISTINCT order_number) AS total_orders,
+       count(*) AS total_lines,
+       (SELECT count(*) FROM dim_products) AS total_products,
+       (SELECT count(*) FROM dim_customers) AS total_customers,
+       count(DISTINCT customer_key) AS customers_with_orders
+FROM fact_sales"""
+
+SALES_BY_COUNTRY_SQL = _WITH_GOLD + """
+SELECT c.country, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       count(DISTINCT f.customer_key) AS customers, count(DISTINCT f.order_number) AS orders
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY c.country"""
+
+SALES_BY_CATEGORY_SQL = _WITH_GOLD + """
+SELECT p.category, p.subcategory, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       count(DISTINCT f.product_key) AS products
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY p.category, p.subcategory"""
+
+CATEGORY_SHARE_SQL = _WITH_GOLD + """
+SELECT category, total_sales, 100.0 * total_sales / sum(total_sales) OVER () AS share_pct
+FROM (SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+      FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+      GROUP BY p.category) t"""
+
+TOP_PRODUCTS_SQL = _WITH_GOLD + """
+SELECT r.rank, r.product_key, p.product_name, r.total_sales
+FROM (SELECT product_key, total_sales,
+             CAST(rank() OVER (ORDER BY total_sales DESC) AS INTEGER) AS rank
+      FROM (SELECT product_key, CAST(sum(sales_amount) AS BIGINT) AS total_sales FROM fact_sales
+            WHERE product_key IS NOT NULL GROUP BY product_key) t
+      WHERE total_sales IS NOT NULL) r
+LEFT JOIN dim_products p ON r.product_key = p.product_key
+WHERE r.rank <= 5"""
+
+TOP_CUSTOMERS_SQL = _WITH_GOLD + """
+SELECT r.rank, r.customer_key, c.customer_number, c.first_name, c.last_name, r.total_sales, r.orders
+FROM (SELECT customer_key, total_sales, orders,
+             CAST(rank() OVER (ORDER BY total_sales DESC) AS INTEGER) AS rank
+      FROM (SELECT customer_key, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+                   count(DISTINCT order_number) AS orders
+            FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key) t
+      WHERE total_sales IS NOT NULL) r
+LEFT JOIN dim_customers c ON r.customer_key = c.customer_key
+WHERE r.rank <= 10"""
+
+_MONTHLY_SQL = """(SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       count(DISTINCT customer_key) AS customers
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)"""
+
+MONTHLY_TREND_SQL = _WITH_GOLD + f"""
+SELECT month, total_sales, total_quantity, customers,
+       total_sales - lag(total_sales) OVER (ORDER BY month) AS change_from_previous
+FROM {_MONTHLY_SQL} m"""
+
+CUMULATIVE_MONTHLY_SQL = _WITH_GOLD + f"""
+SELECT month, total_sales,
+       CAST(sum(coalesce(total_sales, 0)) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING
+                                                 AND CURRENT ROW) AS BIGINT) AS running_total,
+       avg(total_sales) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+         AS moving_average
+FROM {_MONTHLY_SQL} m"""
+
+PRODUCT_YEARS_SQL = _WITH_GOLD + """
+SELECT y.product_key, p.product_name, y.order_year, y.current_sales, y.avg_sales,
+       y.current_sales - y.avg_sales AS diff_avg,
+       CASE WHEN y.current_sales - y.avg_sales > 0 THEN 'Above Avg'
+            WHEN y.current_sales - y.avg_sales < 0 THEN 'Below Avg' ELSE 'Avg' END AS avg_change,
+       y.py_sales,
+       CASE WHEN y.current_sales > y.py_sales THEN 'Increase'
+            WHEN y.current_sales < y.py_sales THEN 'Decrease'
+            WHEN y.py_sales IS NOT NULL THEN 'No Change' END AS py_change
+FROM (SELECT product_key, order_year, current_sales,
+             avg(current_sales) OVER (PARTITION BY product_key) AS avg_sales,
+             lag(current_sales) OVER (PARTITION BY product_key ORDER BY order_year) AS py_sales
+      FROM (SELECT product_key, CAST(year(order_date) AS INTEGER) AS order_year,
+                   CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS current_sales
+            FROM fact_sales WHERE order_date IS NOT NULL AND product_key IS NOT NULL
+            GROUP BY 1, 2) t) y
+LEFT JOIN dim_products p ON y.product_key = p.product_key"""
+
+CUSTOMER_SEGMENTS_SQL = _WITH_GOLD + f"""
+SELECT segment, count(*) AS customers FROM (
+  SELECT CASE WHEN lifespan >= {SEGMENT_MIN_LIFESPAN_MONTHS} AND spend > {SEGMENT_VIP_SPEND} THEN 'VIP'
+              WHEN lifespan >= {SEGMENT_MIN_LIFESPAN_MONTHS} THEN 'Regular' ELSE 'New' END AS segment
+  FROM (SELECT customer_key, coalesce(sum(sales_amount), 0) AS spend,
+               coalesce((year(max(order_date)) * 12 + month(max(order_date)))
+                        - (year(min(order_date)) * 12 + month(min(order_date))), 0) AS lifespan
+        FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key) c) s
+GROUP BY segment"""
+
+COST_BAND_COUNTS_SQL = _WITH_GOLD + """
+SELECT CASE WHEN product_cost IS NULL THEN 'n/a' WHEN product_cost <= 99 THEN 'Below 100'
+            WHEN product_cost <= 499 THEN '100-500' WHEN product_cost <= 1000 THEN '500-1000'
+            ELSE 'Above 1000' END AS cost_range,
+       count(*) AS products
+FROM dim_products GROUP BY 1"""
+
+CUSTOMER_SUMMARY_SQL = _WITH_GOLD + f"""
+SELECT c.customer_key, c.customer_number, c.first_name || ' ' || c.last_name AS customer_name,
+       CAST(year(DATE '{_SQL_AS_OF}') - year(c.birthdate)
+            - CASE WHEN month(c.birthdate) > {_SQL_AS_OF.month}
+                     OR (month(c.birthdate) = {_SQL_AS_OF.month} AND day(c.birthdate) > {_SQL_AS_OF.day})
+                   THEN 1 ELSE 0 END AS INTEGER) AS age,
+       coalesce(f.total_orders, 0) AS total_orders,
+       CAST(coalesce(f.total_sales, 0) AS BIGINT) AS total_sales,
+       CAST(coalesce(f.total_quantity, 0) AS BIGINT) AS total_quantity,
+       f.first_order_date, f.last_order_date,
+       CASE WHEN coalesce(f.total_orders, 0) = 0 THEN 0.0
+            ELSE coalesce(f.total_sales, 0) / f.total_orders END AS avg_order_value
+FROM dim_customers c LEFT JOIN (
+  SELECT customer_key, count(DISTINCT order_number) AS total_orders,
+         sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity,
+         min(order_date) AS first_order_date, max(order_date) AS last_order_date
+  FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key) f
+ON c.customer_key = f.customer_key"""
+
+PRODUCT_SUMMARY_SQL = _WITH_GOLD + """
+SELECT p.product_key, p.product_number, p.product_name, p.category, p.product_cost,
+       coalesce(f.total_orders, 0) AS total_orders,
+       coalesce(f.total_customers, 0) AS total_customers,
+       CAST(coalesce(f.total_sales, 0) AS BIGINT) AS total_sales,
+       CAST(coalesce(f.total_quantity, 0) AS BIGINT) AS total_quantity,
+       f.first_order_date, f.last_order_date,
+       CASE WHEN coalesce(f.total_quantity, 0) <> 0
+            THEN coalesce(f.total_sales, 0) / f.total_quantity END AS avg_selling_price
+FROM dim_products p LEFT JOIN (
+  SELECT product_key, count(DISTINCT order_number) AS total_orders,
+         count(DISTINCT customer_key) AS total_customers,
+         sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity,
+         min(order_date) AS first_order_date, max(order_date) AS last_order_date
+  FROM fact_sales WHERE product_key IS NOT NULL GROUP BY product_key) f
+ON p.product_key = f.product_key"""
