@@ -77,7 +77,7 @@ def source_state(store: TableStore, feeds_root: str, fmt: str, as_of: dt.datetim
 
 # -- raw layer -----------------------------------------------------------------
 def load_bronze(spark: SparkSession, feeds_root: str, store: TableStore, run_id: str,
-                fmt: str = "parquet") -> list[tuple[str, int, int, int]]:
+                fmt: str = "parquet", multi_line: bool = False) -> list[tuple[str, int, int, int]]:
     """Load the six feeds, in order, as the run's raw tables.
 
     Returns ``(table_name, rows_loaded, failed_values, seconds)`` per feed,
@@ -93,7 +93,7 @@ def load_bronze(spark: SparkSession, feeds_root: str, store: TableStore, run_id:
         for name in FEED_ORDER:
             t0 = time.monotonic()
             obs = Observation(f"load_{name}")
-            df = read_feed(spark, feeds_root, name, fmt)
+            df = read_feed(spark, feeds_root, name, fmt, multi_line)
             observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
                                   F.sum("_failed_values").alias("failed"))
             store.write(observed.drop("_failed_values"), "bronze", name, run_id)
@@ -150,14 +150,15 @@ def publish_gold(store: TableStore, run_id: str) -> None:
 
 # -- whole runs ----------------------------------------------------------------
 def warehouse_refresh(spark: SparkSession, feeds_root: str, warehouse: str | None = None,
-                      as_of: dt.datetime | str | None = None, fmt: str = "parquet") -> Run:
+                      as_of: dt.datetime | str | None = None, fmt: str = "parquet",
+                      multi_line: bool = False) -> Run:
     """Refresh raw, cleaned and gold layers in one run and publish it."""
     as_of = resolve_as_of(spark, as_of)
     store = open_store(spark, warehouse)
     state = source_state(store, feeds_root, fmt, as_of)
     run_id = new_run_id()
     load_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    load_bronze(spark, feeds_root, store, run_id, fmt)
+    load_bronze(spark, feeds_root, store, run_id, fmt, multi_line)
     load_silver(store, run_id, lambda n: store.read("bronze", n, run_id), as_of, load_time)
     publish_gold(store, run_id)
     store.publish(run_id, state)

@@ -41,21 +41,30 @@ def typed_from_text(text: Column, data_type: T.DataType) -> Column:
     return F.trim(text).try_cast(data_type)
 
 
-def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, schema: T.StructType,
+                  multi_line: bool = False) -> DataFrame:
     """Read a comma-separated feed as text, one string column per declared column.
 
     Fields are matched by position; the header line is skipped.  ``\\N`` marks
-    NULL; an empty field stays an empty text.  ``multiLine`` is left off so
-    large files are split across tasks.
+    NULL; an empty field stays an empty text.  Lines end at LF only, so a CR
+    before it stays on the last field (the cleaning removes it where needed).
+    ``multi_line`` allows quoted fields that contain line breaks; it is off by
+    default because it stops Spark from splitting a large file across tasks.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    return (spark.read.schema(text_schema)
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", "\\N")
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+    reader = (spark.read.schema(text_schema)
+              .option("header", True)
+              .option("quote", '"')
+              .option("escape", '"')
+              .option("nullValue", "\\N")
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False)
+              .option("mode", "PERMISSIVE"))
+    if multi_line:
+        reader = reader.option("multiLine", True)
+    else:
+        reader = reader.option("lineSep", "\n")
+    return reader.csv(path)
 
 
 def type_text_feed(text_df: DataFrame, schema: T.StructType) -> tuple[DataFrame, Column]:
@@ -71,7 +80,8 @@ def type_text_feed(text_df: DataFrame, schema: T.StructType) -> tuple[DataFrame,
     return out, F.col("_failed_values")
 
 
-def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+              multi_line: bool = False) -> DataFrame:
     """Read raw feed ``name`` with its declared schema, plus ``_failed_values``.
 
     ``_failed_values`` counts the row's values that were present in the feed
@@ -86,13 +96,14 @@ def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -
         df = conform(spark.read.parquet(path), schema)
         typing_failures = F.lit(0)
     else:
-        df, typing_failures = type_text_feed(read_csv_text(spark, path, schema), schema)
+        df, typing_failures = type_text_feed(read_csv_text(spark, path, schema, multi_line), schema)
     date_texts = DATE_TEXT_COLUMNS.get(name, ())
     late = sum((failed_date_text(c).cast("int") for c in date_texts), F.lit(0))
     cols = [F.col(f.name) for f in schema.fields]
     return df.select(*cols, (typing_failures + late).cast("bigint").alias("_failed_values"))
 
 
-def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+             multi_line: bool = False) -> DataFrame:
     """Read raw feed ``name`` with its declared schema only."""
-    return read_feed(spark, root, name, fmt).drop("_failed_values")
+    return read_feed(spark, root, name, fmt, multi_line).drop("_failed_values")
