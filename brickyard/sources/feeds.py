@@ -80,6 +80,22 @@ def type_text_feed(text_df: DataFrame, schema: T.StructType) -> tuple[DataFrame,
     return out, F.col("_failed_values")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarsely split input over the cluster's cores.
+
+    A feed delivered as a few large unsplittable pieces (one Parquet row
+    group, one compressed text file) is read by as many tasks as pieces; when
+    that is fewer than the cores available, the rows are redistributed
+    round-robin so parsing, cleaning and writing run on every core.  Inputs
+    that already have enough splits - the normal case for large feeds - are
+    left as they are, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
               multi_line: bool = False) -> DataFrame:
     """Read raw feed ``name`` with its declared schema, plus ``_failed_values``.
@@ -93,10 +109,11 @@ def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     schema = RAW_SCHEMAS[name]
     path = feed_path(root, name, fmt)
     if fmt == "parquet":
-        df = conform(spark.read.parquet(path), schema)
+        df = conform(spread(spark.read.parquet(path)), schema)
         typing_failures = F.lit(0)
     else:
-        df, typing_failures = type_text_feed(read_csv_text(spark, path, schema, multi_line), schema)
+        df, typing_failures = type_text_feed(
+            spread(read_csv_text(spark, path, schema, multi_line)), schema)
     date_texts = DATE_TEXT_COLUMNS.get(name, ())
     late = sum((failed_date_text(c).cast("int") for c in date_texts), F.lit(0))
     cols = [F.col(f.name) for f in schema.fields]
