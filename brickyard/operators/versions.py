@@ -7,37 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickyard.operators.sequence import next_in_order
+
 
 def derive_validity(df: DataFrame, key: str, start: str, end: str,
-                    tiebreak: Sequence[str] = ()) -> DataFrame:
+                    tiebreak: Sequence[str] = (), checkpoint_root: str | None = None) -> DataFrame:
     """Set ``end`` to the day before the next version's start; NULL for the last.
 
     Versions are the rows sharing ``key``, ordered by ``start`` (NULL first) and
-    then by ``tiebreak``.  The source's own end date is replaced.
-
-    Skew: instead of sorting every row of a key in one window partition, rows
-    are first collapsed to distinct ``(key, start)`` groups with their row
-    counts (partial aggregation on the map side), the next distinct start is
-    found over those groups, and only then are rows numbered inside their
-    ``(key, start)`` group.  Within a tie group every row but the last ends the
-    day before its own start; the last ends the day before the next distinct
-    start.  The per-group numbering is ordered by ``tiebreak`` and is split by
-    start date, so one product with many versions never lands in one sort;
-    only rows sharing both key and start date are sorted together.
+    then by ``tiebreak``.  The source's own end date is replaced.  The next
+    start is found with :func:`brickyard.operators.sequence.next_in_order`, so a
+    key with very many versions is not sorted by one task.
     """
-    starts = (df.groupBy(key, start).agg(F.count(F.lit(1)).alias("_ties"))
-                .withColumn("_next_start", F.lead(start).over(
-                    Window.partitionBy(key).orderBy(F.col(start).asc_nulls_first()))))
-    tie_order = [F.col(c).asc_nulls_first() for c in tiebreak] or [F.lit(1)]
-    numbered = df.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy(key, start).orderBy(*tie_order)))
-    # NULL keys and NULL starts are groups of their own, so match them null-safely.
-    joined = numbered.join(starts, on=(numbered[key].eqNullSafe(starts[key])
-                                       & numbered[start].eqNullSafe(starts[start])), how="left")
-    new_end = F.when(F.col("_pos") < F.col("_ties"), F.date_sub(numbered[start], 1)) \
-               .otherwise(F.date_sub(F.col("_next_start"), 1))
-    out_cols = [new_end.alias(end) if c == end else numbered[c] for c in df.columns]
-    return joined.select(*out_cols)
+    nxt = next_in_order(df, key, [start, *tiebreak], start, "_next_start",
+                        checkpoint_root=checkpoint_root)
+    return nxt.select(*[F.date_sub(F.col("_next_start"), 1).alias(end) if c == end else F.col(c)
+                        for c in df.columns])
 
 
 def derive_validity_window(df: DataFrame, key: str, start: str, end: str,

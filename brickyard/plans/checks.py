@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions import amounts, codes, dates, keys, text
 from brickyard.operators import quality
 from brickyard.operators.dedup import drop_invalid_keys, latest_per_key
 from brickyard.operators.joins import anti_join
+from brickyard.operators.sequence import next_in_order
 from brickyard.plans import gold, silver
 
 # Earliest plausible order date; earlier order dates are reported.
@@ -103,10 +104,8 @@ def validity_range_failed() -> Column:
 def with_next_start(raw_prd: DataFrame) -> DataFrame:
     """Add ``next_start_dt``: the start of the following row of the same raw key
     in version-id order (identical repeated rows are adjacent)."""
-    order = [F.col(c).asc_nulls_first() for c in
-             ("prd_id", "prd_start_dt", "prd_end_dt", "prd_nm", "prd_cost", "prd_line")]
-    w = Window.partitionBy("prd_key").orderBy(*order)
-    return raw_prd.withColumn("next_start_dt", F.lead("prd_start_dt").over(w))
+    order = ["prd_id", "prd_start_dt", "prd_end_dt", "prd_nm", "prd_cost", "prd_line"]
+    return next_in_order(raw_prd, "prd_key", order, "prd_start_dt", "next_start_dt")
 
 
 def version_sequence_failed() -> Column:

@@ -87,3 +87,31 @@ def test_duplicate_keys_and_their_records(spark, rows):
         sorted((k is None, k or 0, n) for k, n in counts.items() if n > 1)
     expected = Counter(r for r in rows if r[0] is not None and counts[r[0]] > 1)
     assert Counter(tuple(r) for r in key_records(df, "k").collect()) == expected
+
+
+@SETTINGS
+@given(rows=rows, partitions=st.integers(1, 6))
+def test_next_in_order_matches_lead(spark, rows, partitions):
+    from brickyard.operators.sequence import next_in_order
+    df = spark.createDataFrame(rows, "k int, d date, v int")
+    got = next_in_order(df, "k", ["d", "v"], "d", "nxt", num_partitions=partitions).collect()
+    groups = {}
+    for k, d, v in rows:
+        groups.setdefault(k, []).append((d is not None, d or dt.date.min, v, d))
+    expected = Counter()
+    for k, items in groups.items():
+        items.sort()
+        for i, (_, _, v, d) in enumerate(items):
+            expected[(k, d, v, items[i + 1][3] if i + 1 < len(items) else None)] += 1
+    assert Counter(tuple(r) for r in got) == expected
+
+
+def test_next_in_order_spreads_one_hot_key(spark):
+    from brickyard.operators.sequence import next_in_order
+    base = dt.date(2020, 1, 1)
+    rows = [(1, base + dt.timedelta(i), i) for i in range(400)] + [(2, base, 0), (None, base, 1)]
+    df = spark.createDataFrame(rows, "k int, d date, v int")
+    got = {(r.k, r.v): r.nxt for r in next_in_order(df, "k", ["d"], "d", "nxt",
+                                                      num_partitions=7).collect()}
+    assert all(got[(1, i)] == base + dt.timedelta(i + 1) for i in range(399))
+    assert got[(1, 399)] is None and got[(2, 0)] is None and got[(None, 1)] is None
