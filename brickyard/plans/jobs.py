@@ -447,14 +447,17 @@ DESCRIBE_SCHEMA = schema_from_text(
 
 
 def describe_layer(spark, root, warehouse=None, as_of=None) -> DataFrame:
-    """Columns and types of every stored table of each layer of the current run."""
-    run = _run(spark, root, warehouse, as_of)
+    """Columns and types of every stored table of each layer, read from the catalog
+    entries of the current published run."""
+    _run(spark, root, warehouse, as_of)
     rows = []
     for layer in LAYERS:
-        names = GOLD_TABLES if layer == "gold" else FEED_ORDER
-        for name in names:
-            for pos, field in enumerate(run.table(layer, name).schema.fields, start=1):
-                rows.append((layer, name, pos, field.name, field.dataType.simpleString()))
+        for table in spark.catalog.listTables(layer):
+            if table.tableType == "VIEW":
+                continue
+            name = f"{layer}.{table.name}"
+            for pos, column in enumerate(spark.catalog.listColumns(name), start=1):
+                rows.append((layer, table.name, pos, column.name, column.dataType))
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from brickyard.config import ensure_checkpoint_dir, resolve_as_of, warehouse_root
 from brickyard.plans import gold, silver
 from brickyard.schemas import FEED_ORDER, schema_from_text
+from brickyard.sources.catalog import publish_catalog
 from brickyard.sources.feeds import feed_path, read_feed
 from brickyard.sources.store import TableStore, new_run_id
 
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = schema_from_text("table_name string, rows_loaded bigint, failed_values bigint, seconds bigint")
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+# Session setting recording which run the catalog tables point at.
+CATALOG_RUN_CONF = "spark.brickyard.catalogRun"
 
 
 @dataclasses.dataclass
@@ -152,7 +155,11 @@ def publish_gold(store: TableStore, run_id: str) -> None:
 def warehouse_refresh(spark: SparkSession, feeds_root: str, warehouse: str | None = None,
                       as_of: dt.datetime | str | None = None, fmt: str = "parquet",
                       multi_line: bool = False) -> Run:
-    """Refresh raw, cleaned and gold layers in one run and publish it."""
+    """Refresh raw, cleaned and gold layers in one run and publish it.
+
+    Publishing marks the run complete in the store and registers its tables in
+    the session catalog (namespaces ``bronze``, ``silver``, ``gold``).
+    """
     as_of = resolve_as_of(spark, as_of)
     store = open_store(spark, warehouse)
     state = source_state(store, feeds_root, fmt, as_of)
@@ -162,9 +169,18 @@ def warehouse_refresh(spark: SparkSession, feeds_root: str, warehouse: str | Non
     load_silver(store, run_id, lambda n: store.read("bronze", n, run_id), as_of, load_time)
     publish_gold(store, run_id)
     store.publish(run_id, state)
+    _ensure_catalog(spark, store, run_id)
     return Run(store, run_id, as_of)
 
 
+def _ensure_catalog(spark: SparkSession, store: TableStore, run_id: str) -> None:
+    """Point the session catalog at ``run_id`` unless it already does."""
+    marker = f"{store.root}|{run_id}"
+    if spark.conf.get(CATALOG_RUN_CONF, None) != marker:
+        publish_catalog(spark, store, run_id)
+        spark.conf.set(CATALOG_RUN_CONF, marker)
+
+
 def current_run(spark: SparkSession, feeds_root: str, warehouse: str | None = None,
                 as_of: dt.datetime | str | None = None, fmt: str = "parquet") -> Run:
     """The newest published run for these feeds, as_of and code; refreshed if none."""
@@ -172,6 +188,7 @@ def current_run(spark: SparkSession, feeds_root: str, warehouse: str | None = No
     store = open_store(spark, warehouse)
     run_id = store.published_run(source_state(store, feeds_root, fmt, as_of))
     if run_id is not None:
+        _ensure_catalog(spark, store, run_id)
         return Run(store, run_id, as_of)
     return warehouse_refresh(spark, feeds_root, warehouse, as_of, fmt)
 

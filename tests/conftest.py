@@ -36,6 +36,7 @@ def spark(scratch):
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "catalog"))
                .config("spark.brickyard.warehouse", os.path.join(scratch, "warehouse"))
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.brickyard.asOf", AS_OF.isoformat())

@@ -138,3 +138,17 @@ def test_streams_resume_without_loss_or_repeats(spark, scratch):
     assert _bag(spark.read.parquet(clean["target"])) == _bag(expected)
     totals = sales_stream.latest_totals(spark, daily["target"])
     assert _bag(totals) == _bag(sales_stream.daily_totals(expected))
+
+
+def test_catalog_names_the_published_run(spark, scratch):
+    source = data_dir("sf0.001")
+    wh = _fresh(scratch, "catalog")
+    first = refresh.warehouse_refresh(spark, source, wh)
+    assert _bag(spark.table("gold.fact_sales")) == _bag(first.gold("fact_sales"))
+    assert _bag(spark.table("gold.sales_star")) == _bag(jobs.sales_star(spark, source, wh))
+    second = refresh.warehouse_refresh(spark, source, wh)
+    location = spark.sql("DESCRIBE TABLE EXTENDED silver.crm_cust_info") \
+        .filter("col_name = 'Location'").first().data_type
+    assert location.rstrip("/").endswith(second.run_id)
+    names = {t.name for t in spark.catalog.listTables("bronze")}
+    assert names == set(FEED_ORDER)
