@@ -537,15 +537,15 @@ FROM crm_sales_details
 WHERE sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)"""
 
 
-def _sql_failed_text(c: str) -> str:
+def sql_failed_text(c: str) -> str:
     return f"({c} IS NOT NULL AND trim({c}, ' ') <> '' AND {silver.sql_date(c)} IS NULL)"
 
 
 UNREADABLE_DATE_LINES_SQL = f"""
 SELECT * FROM (SELECT *, concat_ws(',',
-    CASE WHEN {_sql_failed_text('sls_order_dt')} THEN 'sls_order_dt' END,
-    CASE WHEN {_sql_failed_text('sls_ship_dt')} THEN 'sls_ship_dt' END,
-    CASE WHEN {_sql_failed_text('sls_due_dt')} THEN 'sls_due_dt' END) AS bad_columns
+    CASE WHEN {sql_failed_text('sls_order_dt')} THEN 'sls_order_dt' END,
+    CASE WHEN {sql_failed_text('sls_ship_dt')} THEN 'sls_ship_dt' END,
+    CASE WHEN {sql_failed_text('sls_due_dt')} THEN 'sls_due_dt' END) AS bad_columns
   FROM crm_sales_details) t
 WHERE bad_columns <> ''"""
 

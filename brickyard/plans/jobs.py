@@ -51,11 +51,14 @@ def _now() -> dt.datetime:
 
 # -- loads ----------------------------------------------------------------------
 def load_bronze(spark: SparkSession, root: str, warehouse: str | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """Load the six feeds into a new raw-layer version; rows now in each raw table."""
+                fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+    """Load the six feeds into a new raw-layer version; rows now in each raw table.
+
+    ``fmt="csv"`` reads comma-separated feeds (``<root>/<table>.csv``).
+    """
     store = refresh.open_store(spark, warehouse)
     run_id = new_run_id()
-    refresh.load_bronze(spark, root, store, run_id, fmt)
+    refresh.load_bronze(spark, root, store, run_id, fmt, multi_line)
     run = refresh.Run(store, run_id, resolve_as_of(spark))
     return refresh.table_sizes(run, [("bronze", n) for n in FEED_ORDER]) \
         .select("table_name", F.col("rows").alias("rows_loaded"))
