@@ -159,76 +159,91 @@ def _gold3(spark, root, warehouse, as_of):
 
 # -- reports --------------------------------------------------------------------
 def explore_dimensions(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Each value of the main customer and product attributes with the number of dimension rows carrying it."""
     _, _, c, p = _gold3(spark, root, warehouse, as_of)
     return reports.explore_dimensions(c, p)
 
 
 def date_range_summary(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """First and last order date, their distance in months, and the oldest and youngest birth date."""
     _, f, c, _ = _gold3(spark, root, warehouse, as_of)
     return reports.date_range_summary(f, c)
 
 
 def sales_measures(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """The key business measures in one row: revenue, units, average price, orders, lines, products, customers."""
     _, f, c, p = _gold3(spark, root, warehouse, as_of)
     return reports.sales_measures(f, c, p)
 
 
 def sales_by_country(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Revenue, units, customers and orders per customer country."""
     _, f, c, _ = _gold3(spark, root, warehouse, as_of)
     return reports.sales_by_country(f, c)
 
 
 def sales_by_category(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Revenue, units and products sold per product category and subcategory."""
     _, f, _, p = _gold3(spark, root, warehouse, as_of)
     return reports.sales_by_category(f, p)
 
 
 def top_products(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """The five best-selling products by revenue, ties included."""
     _, f, _, p = _gold3(spark, root, warehouse, as_of)
     return reports.top_products(f, p)
 
 
 def top_customers(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """The ten best customers by revenue, ties included, with their order counts."""
     _, f, c, _ = _gold3(spark, root, warehouse, as_of)
     return reports.top_customers(f, c)
 
 
 def monthly_sales_trend(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Revenue, units and customers per order month, with the change from the month before."""
     _, f, _, _ = _gold3(spark, root, warehouse, as_of)
     return reports.monthly_sales_trend(f)
 
 
 def cumulative_sales(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Monthly revenue with its running total and three-month moving average."""
     _, f, _, _ = _gold3(spark, root, warehouse, as_of)
     return reports.cumulative_sales(f)
 
 
 def category_share(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Each category's revenue and its share of all revenue in percent."""
     _, f, _, p = _gold3(spark, root, warehouse, as_of)
     return reports.category_share(f, p)
 
 
 def product_yearly_performance(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Each product's yearly revenue against its own average year and its previous year."""
     _, f, _, p = _gold3(spark, root, warehouse, as_of)
     return reports.product_yearly_performance(f, p)
 
 
 def customer_segments(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Customers per segment (VIP, Regular, New) by spend and months between first and last order."""
     _, f, _, _ = _gold3(spark, root, warehouse, as_of)
     return reports.customer_segments(f)
 
 
 def product_cost_segments(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Products of the dimension per cost band."""
     _, _, _, p = _gold3(spark, root, warehouse, as_of)
     return reports.product_cost_segments(p)
 
 
 def customer_report(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """One summary row per customer: name, age, orders, revenue, units, first and last order, average order value."""
     run, f, c, _ = _gold3(spark, root, warehouse, as_of)
     return reports.customer_report(f, c, run.as_of)
 
 
 def product_report(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """One summary row per product: category, cost, orders, customers, revenue, units, first and last sale, average selling price."""
     _, f, _, p = _gold3(spark, root, warehouse, as_of)
     return reports.product_report(f, p)
 
@@ -259,81 +274,100 @@ def layer_reconciliation(spark, root, warehouse=None, as_of=None) -> DataFrame:
 
 # -- checks on raw tables ---------------------------------------------------------
 def dq_duplicate_keys(spark, root) -> DataFrame:
+    """Customer ids held by more than one raw CRM record, with their counts (NULL is one id)."""
     return checks.dq_duplicate_keys(read_raw(spark, root, "crm_cust_info"), "cst_id")
 
 
 def dq_primary_key(spark, root) -> DataFrame:
+    """Product version ids that repeat in the raw feed, and the NULL id if present, with counts."""
     return checks.dq_primary_key(read_raw(spark, root, "crm_prd_info"), "prd_id")
 
 
 def dq_key_records(spark, root) -> DataFrame:
+    """Every raw record behind a customer id that occurs more than once, to see why it repeats."""
     return checks.dq_key_records(read_raw(spark, root, "crm_cust_info"), "cst_id")
 
 
 def dq_untrimmed(spark, root) -> DataFrame:
+    """Raw names, codes and category texts with leading or trailing spaces."""
     return checks.dq_untrimmed(_raw(spark, root, *checks.UNTRIMMED_COLUMNS))
 
 
 def dq_domain_profile(spark, root) -> DataFrame:
+    """Each distinct raw value of the coded columns with its row count and the column's number of distinct values."""
     return checks.dq_domain_profile(_raw(spark, root, *checks.CODED_COLUMNS))
 
 
 def dq_accepted_values(spark, root) -> DataFrame:
+    """Categories whose maintenance flag, once line breaks are removed, is neither Yes nor No."""
     return checks.dq_accepted_values(read_raw(spark, root, "erp_px_cat_g1v2"))
 
 
 def dq_leftover_codes(spark, root) -> DataFrame:
+    """Locations whose country would still be a raw code or blank after cleaning (expected empty)."""
     return checks.dq_leftover_codes(read_raw(spark, root, "erp_loc_a101"))
 
 
 def dq_mapping_audit(spark, root) -> DataFrame:
+    """Each distinct raw gender and country text beside the value the cleaning makes of it."""
     return checks.dq_mapping_audit(read_raw(spark, root, "erp_cust_az12"),
                                    read_raw(spark, root, "erp_loc_a101"))
 
 
 def latest_customer_dates(spark, root) -> DataFrame:
+    """Each valid customer id with its newest creation date (the first rank of a newest-first order)."""
     return checks.latest_customer_dates(read_raw(spark, root, "crm_cust_info"))
 
 
 def dq_future_dates(spark, root, as_of=None) -> DataFrame:
+    """Demographics rows whose birth date would still be in the future after cleaning (expected empty)."""
     return checks.dq_future_dates(read_raw(spark, root, "erp_cust_az12"), resolve_as_of(spark, as_of))
 
 
 def dq_unmatched_keys(spark, root) -> DataFrame:
+    """Raw location ids that, without hyphens, match no raw customer number."""
     return checks.dq_unmatched_keys(read_raw(spark, root, "erp_loc_a101"),
                                     read_raw(spark, root, "crm_cust_info"))
 
 
 def dq_validity_range(spark, root) -> DataFrame:
+    """Raw product versions whose delivered end date lies before their start date."""
     return checks.dq_validity_range(read_raw(spark, root, "crm_prd_info"))
 
 
 def dq_version_sequence(spark, root) -> DataFrame:
+    """Raw product versions whose next version, by version id, starts earlier than they do."""
     return checks.dq_version_sequence(read_raw(spark, root, "crm_prd_info"))
 
 
 def dq_date_bounds(spark, root, as_of=None) -> DataFrame:
+    """Sales lines whose order date is missing, unreadable, in the future, or before 2000-01-02."""
     return checks.dq_date_bounds(read_raw(spark, root, "crm_sales_details"),
                                  resolve_as_of(spark, as_of))
 
 
 def dq_zero_dates(spark, root) -> DataFrame:
+    """Sales lines whose ship or due date text is zero, missing or unreadable."""
     return checks.dq_zero_dates(read_raw(spark, root, "crm_sales_details"))
 
 
 def dq_order_date_first(spark, root) -> DataFrame:
+    """Sales lines ordered after their ship date or after their due date."""
     return checks.dq_order_date_first(read_raw(spark, root, "crm_sales_details"))
 
 
 def dq_date_chain(spark, root) -> DataFrame:
+    """Sales lines that break the order, ship, due date chain (late shipping included)."""
     return checks.dq_date_chain(read_raw(spark, root, "crm_sales_details"))
 
 
 def dq_repair_preview(spark, root) -> DataFrame:
+    """The load's amount and price repairs, shown for lines whose raw amount, quantity or price is missing or not positive."""
     return checks.dq_repair_preview(read_raw(spark, root, "crm_sales_details"))
 
 
 def reconcile_strict(spark, root) -> DataFrame:
+    """The strict alternative repair (amount = quantity x price) for inconsistent lines, as a report; never loaded."""
     return checks.reconcile_strict(read_raw(spark, root, "crm_sales_details"))
 
 
@@ -347,6 +381,7 @@ def sales_quarantine(spark, root, warehouse=None) -> DataFrame:
 
 
 def approx_column_profile(spark, root) -> DataFrame:
+    """Rows, NULLs and an estimated number of distinct values for every raw column, in one pass per table."""
     parts = [column_profile(read_raw(spark, root, n), n) for n in FEED_ORDER]
     out = parts[0]
     for p in parts[1:]:
@@ -355,6 +390,7 @@ def approx_column_profile(spark, root) -> DataFrame:
 
 
 def approx_monthly_customers(spark, root) -> DataFrame:
+    """Lines and an estimated number of distinct buying customers per order month."""
     return reports.approx_monthly_customers(read_raw(spark, root, "crm_sales_details"))
 
 
@@ -365,6 +401,7 @@ def preview(spark, root, table: str = "crm_sales_details", n: int = 10) -> DataF
 
 # -- checks on cleaned and gold tables ----------------------------------------------
 def dq_null_values(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Which of the listed raw and cleaned columns hold any NULL."""
     run = _run(spark, root, warehouse, as_of)
     tables = {(layer, t): (read_raw(spark, root, t) if layer == "bronze" else run.silver(t))
               for layer, t, _ in checks.NULL_CHECKED_COLUMNS}
@@ -372,11 +409,13 @@ def dq_null_values(spark, root, warehouse=None, as_of=None) -> DataFrame:
 
 
 def dq_key_coverage(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Cleaned demographics rows whose customer number matches a cleaned customer, and all rows."""
     run = _run(spark, root, warehouse, as_of)
     return checks.dq_key_coverage(run.silver("erp_cust_az12"), run.silver("crm_cust_info"))
 
 
 def dq_join_fanout(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Customer and product ids that become repeated after the dimension enrichment joins."""
     run = _run(spark, root, warehouse, as_of)
     return checks.dq_join_fanout(run.silver("crm_cust_info"), run.silver("erp_cust_az12"),
                                  run.silver("erp_loc_a101"), run.silver("crm_prd_info"),
@@ -384,43 +423,52 @@ def dq_join_fanout(spark, root, warehouse=None, as_of=None) -> DataFrame:
 
 
 def dq_source_conflicts(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Distinct CRM and ERP gender pairs that disagree, with the gender the dimension resolves."""
     run = _run(spark, root, warehouse, as_of)
     return checks.dq_source_conflicts(run.silver("crm_cust_info"), run.silver("erp_cust_az12"))
 
 
 def dq_leftover_prefix(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Cleaned demographics customer numbers that still start with NAS."""
     return checks.dq_leftover_prefix(_run(spark, root, warehouse, as_of).silver("erp_cust_az12"))
 
 
 def dq_gender_labels(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Cleaned demographics rows whose gender is not one of the three labels (expected empty)."""
     return checks.dq_gender_labels(_run(spark, root, warehouse, as_of).silver("erp_cust_az12"))
 
 
 def dq_amount_identity(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Cleaned sales lines whose amount is missing, not positive, or not quantity x price."""
     return checks.dq_amount_identity(
         _run(spark, root, warehouse, as_of).silver("crm_sales_details"))
 
 
 def dq_positive(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """NULL, zero or negative values in cleaned cost and raw amount, quantity and price, per column."""
     run = _run(spark, root, warehouse, as_of)
     return checks.dq_positive(run.silver("crm_prd_info"), read_raw(spark, root, "crm_sales_details"))
 
 
 def dq_referential_integrity(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Fact rows whose product or customer key finds no dimension row, naming the missing dimension."""
     _, f, c, p = _gold3(spark, root, warehouse, as_of)
     return checks.dq_referential_integrity(f, p, c)
 
 
 def dq_current_product_clash(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Product numbers held by more than one product-dimension row, which doubles their sales in the fact."""
     return checks.dq_current_product_clash(_run(spark, root, warehouse, as_of).gold("dim_products"))
 
 
 def dq_surrogate_keys(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Per dimension: rows, distinct keys, smallest and largest key and NULL keys (a correct build has keys 1..N)."""
     _, _, c, p = _gold3(spark, root, warehouse, as_of)
     return checks.dq_surrogate_keys(c, p)
 
 
 def dq_row_counts(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Rows and rows with a first-column value for every raw and cleaned table of the current run."""
     run = _run(spark, root, warehouse, as_of)
     tables = {(layer, n): run.table(layer, n) for layer in ("bronze", "silver") for n in FEED_ORDER}
     return checks.dq_row_counts(tables)

@@ -12,6 +12,7 @@ throughout.
 
 from __future__ import annotations
 
+import concurrent.futures
 import dataclasses
 import datetime as dt
 import hashlib
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = schema_from_text("table_name string, rows_loaded bigint, failed_values bigint, seconds bigint")
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+# Independent table builds submitted at once (cleaned tables, dimensions).
+MAX_CONCURRENT_JOBS = 6
 # Session setting recording which run the catalog tables point at.
 CATALOG_RUN_CONF = "spark.brickyard.catalogRun"
 
@@ -120,12 +123,29 @@ def _write_report(spark: SparkSession, store: TableStore, run_id: str, rows) ->
 
 
 # -- cleaned layer -------------------------------------------------------------
+def _run_concurrently(tasks: dict) -> dict:
+    """Run independent Spark jobs from a small thread pool; the first error is raised.
+
+    The jobs share the cluster, so short jobs overlap instead of waiting for
+    each other's scheduling and commit overhead.
+    """
+    with concurrent.futures.ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_JOBS)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_silver(store: TableStore, run_id: str, raw_of, as_of: dt.datetime,
                 load_time: dt.datetime) -> None:
-    """Write the six cleaned tables of the run from ``raw_of(name)``."""
-    for name in FEED_ORDER:
-        store.write(silver.build_silver(name, raw_of(name), as_of, load_time), "silver", name,
-                    run_id)
+    """Write the six cleaned tables of the run from ``raw_of(name)``, concurrently.
+
+    Each table is written to its own new version folder, so a failure leaves
+    every previous version readable; the run is then not published.
+    """
+    def build(name: str):
+        return lambda: store.write(silver.build_silver(name, raw_of(name), as_of, load_time),
+                                   "silver", name, run_id)
+
+    _run_concurrently({name: build(name) for name in FEED_ORDER})
 
 
 # -- gold layer ----------------------------------------------------------------
@@ -134,16 +154,19 @@ def publish_gold(store: TableStore, run_id: str) -> None:
     def s(name: str) -> DataFrame:
         return store.read("silver", name, run_id)
 
-    counts = {}
-    for name, build in (
-        ("dim_customers", lambda: gold.dim_customers(s("crm_cust_info"), s("erp_cust_az12"),
-                                                     s("erp_loc_a101"), store.root)),
-        ("dim_products", lambda: gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2"),
-                                                   store.root)),
-    ):
-        obs = Observation(f"gold_{name}")
-        store.write(build().observe(obs, F.count(F.lit(1)).alias("rows")), "gold", name, run_id)
-        counts[name] = int(obs.get["rows"])
+    def write_dimension(name: str, build):
+        def task() -> int:
+            obs = Observation(f"gold_{name}")
+            store.write(build().observe(obs, F.count(F.lit(1)).alias("rows")), "gold", name, run_id)
+            return int(obs.get["rows"])
+        return task
+
+    counts = _run_concurrently({
+        "dim_customers": write_dimension("dim_customers", lambda: gold.dim_customers(
+            s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"), store.root)),
+        "dim_products": write_dimension("dim_products", lambda: gold.dim_products(
+            s("crm_prd_info"), s("erp_px_cat_g1v2"), store.root)),
+    })
     fact = gold.fact_sales(s("crm_sales_details"), store.read("gold", "dim_products", run_id),
                            store.read("gold", "dim_customers", run_id),
                            product_rows=counts["dim_products"],
