@@ -59,3 +59,51 @@ def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str) ->
     if summary["nulls"] > 0:
         return left.limit(0)
     return anti_join(left.filter(F.col(left_key).isNotNull()), right, left_key, right_key)
+
+
+# Share of sampled rows from which a key counts as hot, and the sample size.
+HOT_KEY_MIN_SHARE = 0.02
+HOT_KEY_SAMPLE_FRACTION = 0.01
+
+
+def find_hot_keys(df: DataFrame, key: str, min_share: float | None = None,
+                  sample_fraction: float | None = None, seed: int = 29) -> list:
+    """Non-NULL keys holding at least ``min_share`` of a row sample.
+
+    At most ``1 / min_share`` keys can qualify, so the list taken to the driver
+    is bounded whatever the data size.  The sample is aggregated on the
+    executors; only per-key counts above the threshold come back.
+    """
+    min_share = HOT_KEY_MIN_SHARE if min_share is None else min_share
+    sample_fraction = HOT_KEY_SAMPLE_FRACTION if sample_fraction is None else sample_fraction
+    sample = df.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()) \
+               .sample(fraction=sample_fraction, seed=seed)
+    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return []
+    threshold = max(2, min_share * total)
+    return [r["_k"] for r in counts.filter(F.col("_n") >= threshold).select("_k").collect()]
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                     hot_keys: list, buckets: int = 32) -> DataFrame:
+    """Left equi-join that spreads each hot key over ``buckets`` tasks.
+
+    Left rows of a hot key get a random salt in ``[0, buckets)``; right rows of
+    a hot key are copied once per salt value, other rows keep salt 0, and the
+    join matches on (key, salt).  Every left row still meets every right row of
+    its key exactly once, so the result equals the plain left join; only the
+    hot keys' right rows are copied, ``buckets`` times each.  The salt is
+    dropped from the output.
+    """
+    if not hot_keys:
+        return left.join(right, F.col(left_key) == F.col(right_key), "left")
+    salt = F.when(F.col(left_key).isin(hot_keys),
+                  (F.rand(seed=31) * buckets).cast("int")).otherwise(F.lit(0))
+    salted_left = left.withColumn("_salt_l", salt)
+    copies = F.when(F.col(right_key).isin(hot_keys), F.sequence(F.lit(0), F.lit(buckets - 1))) \
+              .otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("_salt_r", F.explode(copies))
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col("_salt_l") == F.col("_salt_r"))
+    return salted_left.join(salted_right, cond, "left").drop("_salt_l", "_salt_r")

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from brickyard.functions.codes import prefer_source
 from brickyard.functions.keys import join_key
+from brickyard.operators.joins import find_hot_keys, salted_left_join
 from brickyard.operators.surrogate import assign_surrogate_key
 from brickyard.plans.silver import SILVER_CTES
 
 # Largest lookup (natural key -> surrogate key) broadcast to the fact join.
 # The row count is known exactly from the dimension's write, so the broadcast
-# size is proven; larger dimensions use a shuffled join, split by adaptive
-# skew handling when a product or customer is hot.
+# size is proven; larger dimensions use a shuffled join with hot keys salted.
 MAX_BROADCAST_LOOKUP_ROWS = 2_000_000
 
 
@@ -79,11 +79,21 @@ def dim_products(prod: DataFrame, cat: DataFrame, checkpoint_root: str | None =
                                 checkpoint_root=checkpoint_root)
 
 
-def _lookup(dim: DataFrame, natural: str, surrogate: str, rows: int | None) -> DataFrame:
-    lookup = dim.select(F.col(natural).alias("_nk_" + natural), F.col(surrogate))
+def _lookup_join(lines: DataFrame, dim: DataFrame, line_key: str, natural: str, surrogate: str,
+                 rows: int | None, hot_keys) -> DataFrame:
+    """Left-join the dimension's (natural key, surrogate key) pairs to the lines.
+
+    Within :data:`MAX_BROADCAST_LOOKUP_ROWS` (an exact count) the pairs are
+    broadcast and the lines are not shuffled.  Beyond it the join shuffles, and
+    keys that hold a large share of the lines are salted so that no task
+    receives a hot key's lines alone.
+    """
+    lookup = dim.select(F.col(natural).alias("_nk"), F.col(surrogate))
     if rows is not None and rows <= MAX_BROADCAST_LOOKUP_ROWS:
-        return F.broadcast(lookup)
-    return lookup
+        joined = lines.join(F.broadcast(lookup), F.col(line_key) == F.col("_nk"), "left")
+    else:
+        joined = salted_left_join(lines, lookup, line_key, "_nk", hot_keys())
+    return joined.drop("_nk")
 
 
 def fact_sales(sales: DataFrame, dim_p: DataFrame, dim_c: DataFrame,
@@ -91,13 +101,14 @@ def fact_sales(sales: DataFrame, dim_p: DataFrame, dim_c: DataFrame,
     """Sales lines with product and customer surrogate keys in place of natural keys.
 
     ``product_rows`` / ``customer_rows`` are the dimensions' exact row counts
-    when known; a lookup within :data:`MAX_BROADCAST_LOOKUP_ROWS` is broadcast so
-    the fact is not shuffled for it.
+    when known (observed while writing them); they decide between a broadcast
+    lookup and a shuffled, hot-key-salted one.  Hot keys are sampled from the
+    sales lines themselves, never from an intermediate join.
     """
-    p = _lookup(dim_p, "product_number", "product_key", product_rows)
-    c = _lookup(dim_c, "customer_id", "customer_key", customer_rows)
-    joined = (sales.join(p, F.col("sls_prd_key") == F.col("_nk_product_number"), "left")
-                   .join(c, F.col("sls_cust_id") == F.col("_nk_customer_id"), "left"))
+    with_product = _lookup_join(sales, dim_p, "sls_prd_key", "product_number", "product_key",
+                                product_rows, lambda: find_hot_keys(sales, "sls_prd_key"))
+    joined = _lookup_join(with_product, dim_c, "sls_cust_id", "customer_id", "customer_key",
+                          customer_rows, lambda: find_hot_keys(sales, "sls_cust_id"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),

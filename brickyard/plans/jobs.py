@@ -18,7 +18,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brickyard.config import resolve_as_of
 from brickyard.functions.text import contains_ignore_case

@@ -115,3 +115,32 @@ def test_next_in_order_spreads_one_hot_key(spark):
                                                       num_partitions=7).collect()}
     assert all(got[(1, i)] == base + dt.timedelta(i + 1) for i in range(399))
     assert got[(1, 399)] is None and got[(2, 0)] is None and got[(None, 1)] is None
+
+
+def test_salted_join_equals_plain_join(spark):
+    from brickyard.operators.joins import find_hot_keys, salted_left_join
+    lines = [(1, i) for i in range(500)] + [(2, i) for i in range(20)] + [(None, 0), (9, 1)] \
+        + [(1, 7)] * 50
+    left = spark.createDataFrame(lines, "k int, v int")
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "rk int, name string")
+    hot = find_hot_keys(left, "k", sample_fraction=1.0, min_share=0.3)
+    assert hot == [1]
+    salted = salted_left_join(left, right, "k", "rk", hot, buckets=5)
+    plain = left.join(right, left.k == right.rk, "left")
+    assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
+
+
+def test_fact_without_broadcast_matches_broadcast(spark, monkeypatch):
+    from conftest import data_dir
+    from brickyard.plans import gold, refresh
+    run = refresh.current_run(spark, data_dir("sf0.001"))
+    sales = run.silver("crm_sales_details")
+    dim_p, dim_c = run.gold("dim_products"), run.gold("dim_customers")
+    expected = Counter(tuple(r) for r in run.gold("fact_sales").collect())
+    monkeypatch.setattr(gold, "MAX_BROADCAST_LOOKUP_ROWS", -1)
+    monkeypatch.setattr("brickyard.operators.joins.HOT_KEY_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr("brickyard.operators.joins.HOT_KEY_MIN_SHARE", 0.005)
+    from brickyard.operators.joins import find_hot_keys
+    assert find_hot_keys(sales, "sls_prd_key")
+    fact = gold.fact_sales(sales, dim_p, dim_c, product_rows=10**9, customer_rows=10**9)
+    assert Counter(tuple(r) for r in fact.collect()) == expected
