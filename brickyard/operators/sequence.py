@@ -33,9 +33,14 @@ _SPLIT_SEED = 11
 
 def next_in_order(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
                   num_partitions: int | None = None,
-                  checkpoint_root: str | None = None) -> DataFrame:
+                  checkpoint_root: str | None = None,
+                  has_next: str | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the following row of the same key in ``order``
-    (ascending, NULLs first; NULL keys form one group), NULL for a key's last row."""
+    (ascending, NULLs first; NULL keys form one group), NULL for a key's last row.
+
+    With ``has_next``, also add that boolean column: whether a following row
+    exists (it tells a last row from one followed by a NULL value).
+    """
     spark = df.sparkSession
     if checkpoint_root is not None:
         ensure_checkpoint_dir(spark, checkpoint_root)
@@ -62,6 +67,9 @@ def next_in_order(df: DataFrame, key: str, order: Sequence[str], value: str, out
         F.lead(F.col("_first")).over(by_part).alias("_following"))
 
     joined = local.join(F.broadcast(following), F.col("_part") == F.col("_p"), "left")
-    from_next_part = F.when(F.col("_following.k").eqNullSafe(F.col(key)), F.col("_following.v"))
+    continues = F.col("_following").isNotNull() & F.col("_following.k").eqNullSafe(F.col(key))
+    from_next_part = F.when(continues, F.col("_following.v"))
     result = F.when(F.col("_has_next"), F.col("_next_local")).otherwise(from_next_part)
-    return joined.select(*[F.col(c) for c in columns], result.alias(out))
+    extra = [] if has_next is None else [
+        (F.coalesce(F.col("_has_next"), F.lit(False)) | continues).alias(has_next)]
+    return joined.select(*[F.col(c) for c in columns], result.alias(out), *extra)

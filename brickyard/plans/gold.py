@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from brickyard.functions.codes import prefer_source
 from brickyard.functions.keys import join_key
+from brickyard.operators.dedup import drop_invalid_keys
 from brickyard.operators.joins import find_hot_keys, salted_left_join
+from brickyard.operators.sequence import next_in_order
 from brickyard.operators.surrogate import assign_surrogate_key
-from brickyard.plans.silver import SILVER_CTES
+from brickyard.plans.silver import SILVER_CTES, customer_columns
 
 # Largest lookup (natural key -> surrogate key) broadcast to the fact join.
 # The row count is known exactly from the dimension's write, so the broadcast
@@ -134,6 +136,28 @@ def sales_star(fact: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame
                         "product_name", "category", "subcategory"))
 
 
+def customer_history(raw_cust: DataFrame, checkpoint_root: str | None = None) -> DataFrame:
+    """Every distinct CRM record of a valid customer id as a dated version.
+
+    The cleaned customer table keeps only the newest record per id; this keeps
+    them all, cleaned by the same rules.  ``valid_from`` is the record's
+    creation date and ``valid_to`` the day before the id's next record (order:
+    creation date with NULL first, then the other columns), NULL for the last
+    record, which is the one the cleaned table keeps (``is_current``).  A
+    record sent twice is one version.  The next record is found with range
+    partitions, so an id with very many records is not sorted by one task.
+    """
+    versions = drop_invalid_keys(raw_cust, "cst_id").distinct()
+    order = ["cst_create_date", "cst_key", "cst_firstname", "cst_lastname",
+             "cst_marital_status", "cst_gndr"]
+    nxt = next_in_order(versions, "cst_id", order, "cst_create_date", "_next_created",
+                        checkpoint_root=checkpoint_root, has_next="_has_next")
+    return nxt.select(*customer_columns(),
+                      F.col("cst_create_date").alias("valid_from"),
+                      F.date_sub(F.col("_next_created"), 1).alias("valid_to"),
+                      (~F.col("_has_next")).alias("is_current"))
+
+
 # -- the star schema in SQL (DuckDB dialect) over the raw tables, as an
 # -- independent statement of what the gold tables hold.
 def _keyed(table: str, key: str, order: list[str], columns: list[str]) -> str:
@@ -198,3 +222,23 @@ FROM fact_sales f
 LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 LEFT JOIN dim_products p ON f.product_key = p.product_key
 """
+
+CUSTOMER_HISTORY_SQL = """
+SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
+       trim(cst_lastname, ' ') AS cst_lastname,
+       CASE upper(trim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single'
+            ELSE 'n/a' END AS cst_marital_status,
+       CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female'
+            ELSE 'n/a' END AS cst_gndr,
+       cst_create_date,
+       cst_create_date AS valid_from,
+       CAST(next_created - 1 AS DATE) AS valid_to,
+       NOT has_next AS is_current
+FROM (SELECT *,
+             lead(cst_create_date) OVER w AS next_created,
+             lead(TRUE, 1, FALSE) OVER w AS has_next
+      FROM (SELECT DISTINCT * FROM crm_cust_info WHERE cst_id <> 0) records
+      WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST, cst_key NULLS FIRST,
+                   cst_firstname NULLS FIRST, cst_lastname NULLS FIRST,
+                   cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST)) versions
+"""

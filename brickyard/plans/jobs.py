@@ -151,6 +151,12 @@ def sales_star(spark, root, warehouse=None, as_of=None) -> DataFrame:
                            run.gold("dim_products"))
 
 
+def customer_history(spark, root, warehouse=None) -> DataFrame:
+    """Every distinct CRM record of each valid customer as a dated version, and which is current."""
+    store = refresh.open_store(spark, warehouse)
+    return gold.customer_history(read_raw(spark, root, "crm_cust_info"), store.root)
+
+
 def _gold3(spark, root, warehouse, as_of):
     run = _run(spark, root, warehouse, as_of)
     return run, run.gold("fact_sales"), run.gold("dim_customers"), run.gold("dim_products")
@@ -241,6 +247,12 @@ def customer_report(spark, root, warehouse=None, as_of=None) -> DataFrame:
     return reports.customer_report(f, c, run.as_of)
 
 
+def order_fulfilment(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Lines, shipped lines, average days to ship and to due date, and late lines per order month."""
+    _, f, _, _ = _gold3(spark, root, warehouse, as_of)
+    return reports.order_fulfilment(f)
+
+
 def product_report(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """One summary row per product: category, cost, orders, customers, revenue, units, first and last sale, average selling price."""
     _, f, _, p = _gold3(spark, root, warehouse, as_of)

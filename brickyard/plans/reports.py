@@ -465,3 +465,31 @@ FROM dim_products p LEFT JOIN (
          min(order_date) AS first_order_date, max(order_date) AS last_order_date
   FROM fact_sales WHERE product_key IS NOT NULL GROUP BY product_key) f
 ON p.product_key = f.product_key"""
+
+
+def order_fulfilment(fact: DataFrame) -> DataFrame:
+    """Shipping performance per order month.
+
+    Per month of order date (NULL order dates left out): lines; shipped_lines
+    (lines with a ship date); avg_days_to_ship (ship date minus order date)
+    and avg_days_ship_to_due (due date minus ship date) over lines with both
+    dates; late_lines, shipped after their due date.
+    """
+    to_ship = F.datediff(F.col("shipping_date"), F.col("order_date"))
+    ship_to_due = F.datediff(F.col("due_date"), F.col("shipping_date"))
+    return fact.filter(F.col("order_date").isNotNull()) \
+        .groupBy(month_start("order_date").alias("month")).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count("shipping_date").alias("shipped_lines"),
+            F.avg(to_ship.cast("double")).alias("avg_days_to_ship"),
+            F.avg(ship_to_due.cast("double")).alias("avg_days_ship_to_due"),
+            F.count_if(F.col("shipping_date") > F.col("due_date")).alias("late_lines"))
+
+
+ORDER_FULFILMENT_SQL = _WITH_GOLD + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS lines,
+       count(shipping_date) AS shipped_lines,
+       avg(CAST(shipping_date - order_date AS DOUBLE)) AS avg_days_to_ship,
+       avg(CAST(due_date - shipping_date AS DOUBLE)) AS avg_days_ship_to_due,
+       count(*) FILTER (WHERE shipping_date > due_date) AS late_lines
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1"""

@@ -32,16 +32,20 @@ def silver_customers(raw: DataFrame, load_time: dt.datetime) -> DataFrame:
     keep the same record.
     """
     latest = keep_latest(drop_invalid_keys(raw, "cst_id"), "cst_id", "cst_create_date")
-    return latest.select(
-        "cst_id",
-        "cst_key",
+    return latest.select(*customer_columns(), load_time_col(load_time))
+
+
+def customer_columns() -> list[Column]:
+    """Cleaned customer columns (without load time), computed from raw columns."""
+    return [
+        F.col("cst_id"),
+        F.col("cst_key"),
         text.trim_spaces("cst_firstname").alias("cst_firstname"),
         text.trim_spaces("cst_lastname").alias("cst_lastname"),
         codes.marital_status("cst_marital_status").alias("cst_marital_status"),
         codes.crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date",
-        load_time_col(load_time),
-    )
+        F.col("cst_create_date"),
+    ]
 
 
 def silver_products(raw: DataFrame, load_time: dt.datetime) -> DataFrame:

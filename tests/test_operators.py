@@ -94,7 +94,8 @@ def test_duplicate_keys_and_their_records(spark, rows):
 def test_next_in_order_matches_lead(spark, rows, partitions):
     from brickyard.operators.sequence import next_in_order
     df = spark.createDataFrame(rows, "k int, d date, v int")
-    got = next_in_order(df, "k", ["d", "v"], "d", "nxt", num_partitions=partitions).collect()
+    got = next_in_order(df, "k", ["d", "v"], "d", "nxt", num_partitions=partitions,
+                        has_next="more").collect()
     groups = {}
     for k, d, v in rows:
         groups.setdefault(k, []).append((d is not None, d or dt.date.min, v, d))
@@ -102,7 +103,8 @@ def test_next_in_order_matches_lead(spark, rows, partitions):
     for k, items in groups.items():
         items.sort()
         for i, (_, _, v, d) in enumerate(items):
-            expected[(k, d, v, items[i + 1][3] if i + 1 < len(items) else None)] += 1
+            last = i + 1 == len(items)
+            expected[(k, d, v, None if last else items[i + 1][3], not last)] += 1
     assert Counter(tuple(r) for r in got) == expected
 
 
