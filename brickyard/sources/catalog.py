@@ -37,15 +37,16 @@ def create_layers(spark: SparkSession, layers=LAYERS) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
 
-def _point_table(spark: SparkSession, name: str, path: str) -> None:
+def _point_table(spark: SparkSession, name: str, path: str, schema) -> None:
+    """Point ``name`` at ``path``; the declared schema avoids reading file footers."""
     if spark.catalog.tableExists(name):
-        current = spark.table(name).schema
-        if current == spark.read.parquet(path).schema:
+        if [(f.name, f.dataType) for f in spark.table(name).schema.fields] == \
+                [(f.name, f.dataType) for f in schema.fields]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def publish_catalog(spark: SparkSession, store: TableStore, run_id: str) -> list[str]:
@@ -57,9 +58,10 @@ def publish_catalog(spark: SparkSession, store: TableStore, run_id: str) -> list
     registered = []
     for layer in LAYERS:
         for table in LAYER_SCHEMAS[layer]:
-            if run_id not in store.versions(layer, table):
+            if not store.is_committed(layer, table, run_id):
                 continue
-            _point_table(spark, f"{layer}.{table}", store.version_dir(layer, table, run_id))
+            _point_table(spark, f"{layer}.{table}", store.version_dir(layer, table, run_id),
+                         LAYER_SCHEMAS[layer][table])
             registered.append(f"{layer}.{table}")
     if all(f"gold.{t}" in registered for t in ("fact_sales", "dim_customers", "dim_products")):
         spark.sql(SALES_STAR_VIEW)

@@ -69,6 +69,10 @@ class TableStore:
                       if is_dir and not name.startswith(("_", ".")))
         return [r for r in runs if self._exists(f"{base}/{r}/{_SUCCESS}")]
 
+    def is_committed(self, layer: str, table: str, run_id: str) -> bool:
+        """Whether the run's version of ``layer.table`` was written completely."""
+        return self._exists(f"{self.version_dir(layer, table, run_id)}/{_SUCCESS}")
+
     def current_version(self, layer: str, table: str) -> str | None:
         versions = self.versions(layer, table)
         return versions[-1] if versions else None
@@ -90,10 +94,9 @@ class TableStore:
         run_id = run_id or self.current_version(layer, table)
         if run_id is None:
             raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
-        path = self.version_dir(layer, table, run_id)
-        if not self._exists(f"{path}/{_SUCCESS}"):
+        if not self.is_committed(layer, table, run_id):
             raise FileNotFoundError(f"{layer}.{table} has no committed version {run_id}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self.version_dir(layer, table, run_id))
 
     # -- publishing --------------------------------------------------------
     def publish(self, run_id: str, state: str) -> None:
