@@ -30,13 +30,18 @@ def left_join_ci(left: DataFrame, right: DataFrame, left_key: str, right_key: st
 
 def semi_join_ci(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Rows of ``left`` whose key (ignoring case) occurs in ``right``; never multiplied."""
-    r = right.select(join_key(right_key).alias("_semi_key")).filter(F.col("_semi_key").isNotNull())
+    r = right.select(join_key(right_key).alias("_semi_key")) \
+             .filter(F.col("_semi_key").isNotNull()).distinct()
     return left.join(r, join_key(left_key) == F.col("_semi_key"), "left_semi")
 
 
 def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Rows of ``left`` with no match in ``right`` (``NOT EXISTS``); NULL left keys stay."""
-    r = right.select(F.col(right_key).alias("_anti_key"))
+    """Rows of ``left`` with no match in ``right`` (``NOT EXISTS``); NULL left keys stay.
+
+    The right side is reduced to its distinct keys first (repeats cannot change
+    the result), so a key repeated a great many times there shuffles as one row.
+    """
+    r = right.select(F.col(right_key).alias("_anti_key")).distinct()
     return left.join(r, F.col(left_key) == F.col("_anti_key"), "left_anti")
 
 
@@ -87,23 +92,35 @@ def find_hot_keys(df: DataFrame, key: str, min_share: float | None = None,
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     hot_keys: list, buckets: int = 32) -> DataFrame:
+                     hot_keys: list, buckets: int = 32, hot_side: str = "left") -> DataFrame:
     """Left equi-join that spreads each hot key over ``buckets`` tasks.
 
-    Left rows of a hot key get a random salt in ``[0, buckets)``; right rows of
-    a hot key are copied once per salt value, other rows keep salt 0, and the
-    join matches on (key, salt).  Every left row still meets every right row of
+    ``hot_side="left"``: left rows of a hot key get a random salt in
+    ``[0, buckets)`` and the right rows of that key are copied once per salt
+    value.  ``hot_side="right"``: the right rows of a hot key are salted and the
+    left rows copied; copies that land in a salt with no right row are dropped,
+    which keeps left-join semantics because a hot key always has right rows.
+    Other keys keep salt 0.  Either way every left row meets every right row of
     its key exactly once, so the result equals the plain left join; only the
-    hot keys' right rows are copied, ``buckets`` times each.  The salt is
-    dropped from the output.
+    rows of hot keys on the other side are copied.  The salt is dropped.
     """
     if not hot_keys:
         return left.join(right, F.col(left_key) == F.col(right_key), "left")
-    salt = F.when(F.col(left_key).isin(hot_keys),
-                  (F.rand(seed=31) * buckets).cast("int")).otherwise(F.lit(0))
-    salted_left = left.withColumn("_salt_l", salt)
-    copies = F.when(F.col(right_key).isin(hot_keys), F.sequence(F.lit(0), F.lit(buckets - 1))) \
-              .otherwise(F.array(F.lit(0)))
-    salted_right = right.withColumn("_salt_r", F.explode(copies))
+    if hot_side not in ("left", "right"):
+        raise ValueError("hot_side must be 'left' or 'right'")
+    random_salt = (F.rand(seed=31) * buckets).cast("int")
+    every_salt = F.sequence(F.lit(0), F.lit(buckets - 1))
+    salted_key, copied_key = (left_key, right_key) if hot_side == "left" else (right_key, left_key)
+    salt = F.when(F.col(salted_key).isin(hot_keys), random_salt).otherwise(F.lit(0))
+    copies = F.explode(F.when(F.col(copied_key).isin(hot_keys), every_salt)
+                        .otherwise(F.array(F.lit(0))))
+    if hot_side == "left":
+        salted_left, salted_right = left.withColumn("_salt_l", salt), right.withColumn("_salt_r", copies)
+    else:
+        salted_left, salted_right = left.withColumn("_salt_l", copies), right.withColumn("_salt_r", salt)
     cond = (F.col(left_key) == F.col(right_key)) & (F.col("_salt_l") == F.col("_salt_r"))
-    return salted_left.join(salted_right, cond, "left").drop("_salt_l", "_salt_r")
+    joined = salted_left.join(salted_right, cond, "left")
+    if hot_side == "right":
+        joined = joined.filter(~F.coalesce(F.col(left_key).isin(hot_keys), F.lit(False))
+                               | F.col("_salt_r").isNotNull())
+    return joined.drop("_salt_l", "_salt_r")

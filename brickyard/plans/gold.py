@@ -27,14 +27,19 @@ MAX_BROADCAST_LOOKUP_ROWS = 2_000_000
 def enrich_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
     """Cleaned customers with every demographics and location row of their number.
 
-    Matching ignores letter case; no match leaves that side NULL.
+    Matching ignores letter case; no match leaves that side NULL.  A customer
+    number repeated very many times in an ERP feed (a hot key on the lookup
+    side) is salted so that its rows are joined by many tasks.
     """
     d = demo.select(join_key("cid").alias("_demo_key"), F.col("bdate").alias("_bdate"),
                     F.col("gen").alias("_gen"))
     lc = loc.select(join_key("cid").alias("_loc_key"), F.col("cntry").alias("_cntry"))
-    key = join_key("cst_key")
-    return (cust.join(d, key == F.col("_demo_key"), "left")
-                .join(lc, key == F.col("_loc_key"), "left"))
+    keyed = cust.withColumn("_cust_key", join_key("cst_key"))
+    with_demo = salted_left_join(keyed, d, "_cust_key", "_demo_key",
+                                 find_hot_keys(d, "_demo_key"), hot_side="right")
+    enriched = salted_left_join(with_demo, lc, "_cust_key", "_loc_key",
+                                find_hot_keys(lc, "_loc_key"), hot_side="right")
+    return enriched.drop("_cust_key")
 
 
 def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame,

@@ -146,3 +146,16 @@ def test_fact_without_broadcast_matches_broadcast(spark, monkeypatch):
     assert find_hot_keys(sales, "sls_prd_key")
     fact = gold.fact_sales(sales, dim_p, dim_c, product_rows=10**9, customer_rows=10**9)
     assert Counter(tuple(r) for r in fact.collect()) == expected
+
+
+def test_salted_join_with_hot_lookup_side(spark):
+    from brickyard.operators.joins import find_hot_keys, salted_left_join
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")],
+                                 "k int, name string")
+    # One key delivered many times on the lookup side, like a repeated ERP row.
+    right = spark.createDataFrame([(1, 0)] * 300 + [(2, 1), (2, 2)], "rk int, v int")
+    hot = find_hot_keys(right, "rk", sample_fraction=1.0, min_share=0.3)
+    assert hot == [1]
+    salted = salted_left_join(left, right, "k", "rk", hot, buckets=7, hot_side="right")
+    plain = left.join(right, left.k == right.rk, "left")
+    assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
