@@ -83,7 +83,8 @@ def source_state(store: TableStore, feeds_root: str, fmt: str, as_of: dt.datetim
 
 # -- raw layer -----------------------------------------------------------------
 def load_bronze(spark: SparkSession, feeds_root: str, store: TableStore, run_id: str,
-                fmt: str = "parquet", multi_line: bool = False) -> list[tuple[str, int, int, int]]:
+                fmt: str = "parquet", multi_line: bool = False,
+                on_loaded=None) -> list[tuple[str, int, int, int]]:
     """Load the six feeds, in order, as the run's raw tables.
 
     Returns ``(table_name, rows_loaded, failed_values, seconds)`` per feed,
@@ -91,7 +92,8 @@ def load_bronze(spark: SparkSession, feeds_root: str, store: TableStore, run_id:
     re-raised; later feeds are not touched and earlier versions stay readable.
     The report, with the tables loaded so far, is written as the run's
     ``audit.load_report`` table either way; a completed load adds a ``batch``
-    row.
+    row.  ``on_loaded(name)``, if given, is called as soon as a table is
+    committed, so later work on it can start while the next feed loads.
     """
     report: list[tuple[str, int, int, int]] = []
     started = time.monotonic()
@@ -106,6 +108,8 @@ def load_bronze(spark: SparkSession, feeds_root: str, store: TableStore, run_id:
             metrics = obs.get
             report.append((name, int(metrics["rows"]), int(metrics["failed"] or 0),
                            int(time.monotonic() - t0)))
+            if on_loaded is not None:
+                on_loaded(name)
     except Exception:
         log.error("raw load of %s failed; later feeds were not loaded", name)
         _write_report(spark, store, run_id, report)
@@ -180,6 +184,10 @@ def warehouse_refresh(spark: SparkSession, feeds_root: str, warehouse: str | Non
                       multi_line: bool = False) -> Run:
     """Refresh raw, cleaned and gold layers in one run and publish it.
 
+    Each raw table is cleaned as soon as it is loaded, while the next feed
+    loads; readers only ever see published runs, so a run that fails part-way
+    exposes none of its tables.
+
     Publishing marks the run complete in the store and registers its tables in
     the session catalog (namespaces ``bronze``, ``silver``, ``gold``).
     """
@@ -188,8 +196,18 @@ def warehouse_refresh(spark: SparkSession, feeds_root: str, warehouse: str | Non
     state = source_state(store, feeds_root, fmt, as_of)
     run_id = new_run_id()
     load_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    load_bronze(spark, feeds_root, store, run_id, fmt, multi_line)
-    load_silver(store, run_id, lambda n: store.read("bronze", n, run_id), as_of, load_time)
+    with concurrent.futures.ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
+        cleaning = []
+
+        def clean(name: str) -> None:
+            raw = store.read("bronze", name, run_id)
+            cleaning.append(pool.submit(
+                store.write, silver.build_silver(name, raw, as_of, load_time), "silver", name,
+                run_id))
+
+        load_bronze(spark, feeds_root, store, run_id, fmt, multi_line, on_loaded=clean)
+        for done in cleaning:
+            done.result()
     publish_gold(store, run_id)
     store.publish(run_id, state)
     _ensure_catalog(spark, store, run_id)
