@@ -29,7 +29,7 @@ def derive_validity_window(df: DataFrame, key: str, start: str, end: str,
                            tiebreak: Sequence[str] = ()) -> DataFrame:
     """Plain window form of :func:`derive_validity` (one sort per key).
 
-    Kept as the reference formulation for tests; prefer :func:`derive_validity`.
+    The plain formulation that tests compare with; prefer :func:`derive_validity`.
     """
     order = [F.col(start).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
     w = Window.partitionBy(key).orderBy(*order)

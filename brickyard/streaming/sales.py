@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from brickyard.plans.silver import clean_sales_columns
 from brickyard.schemas import RAW_SCHEMAS
+from brickyard.sources.store import new_run_id
 
 SALES = "crm_sales_details"
 
@@ -71,7 +72,7 @@ def stream_daily_revenue(spark: SparkSession, source: str, target: str, checkpoi
     cleaned = read_sales_stream(spark, source, max_files_per_trigger).select(*clean_sales_columns())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id:012d}")
+        batch.write.parquet(f"{target}/batch={batch_id:012d}/{new_run_id()}")
 
     writer = (daily_totals(cleaned).writeStream
               .outputMode("complete")
@@ -83,13 +84,26 @@ def stream_daily_revenue(spark: SparkSession, source: str, target: str, checkpoi
 
 
 def latest_totals(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete daily totals written by :func:`stream_daily_revenue`."""
+    """The newest complete daily totals written by :func:`stream_daily_revenue`.
+
+    Each micro-batch writes the complete totals into ``batch=<id>/<attempt>``;
+    a batch replayed after a restart writes a new attempt beside the old one
+    (nothing is overwritten), and any committed attempt of the newest batch
+    holds the same totals.
+    """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                     if s.isDirectory() and s.getPath().getName().startswith("batch=")
-                     and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    if not batches:
-        raise FileNotFoundError(f"no committed daily totals under {target}")
-    return spark.read.parquet(f"{target}/{batches[-1]}")
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def children(p):
+        return sorted((s.getPath().getName(), s.getPath()) for s in fs.listStatus(p)
+                      if s.isDirectory())
+
+    for name, batch in reversed(children(root)):
+        if not name.startswith("batch="):
+            continue
+        attempts = [a for _, a in children(batch) if fs.exists(Path(a, "_SUCCESS"))]
+        if attempts:
+            return spark.read.parquet(attempts[-1].toString())
+    raise FileNotFoundError(f"no committed daily totals under {target}")

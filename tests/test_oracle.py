@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from brickyard.plans import checks, gold, jobs, reports
+from brickyard.plans import checks, gold, jobs, reports, silver
 from conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -85,3 +85,23 @@ def folder(request):
 def test_job_matches_sql(spark, folder, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck(folder), sql)
+
+
+CLEANED = {
+    "silver_customers": (jobs.silver_customers, silver.CLEANED_CUSTOMERS_SQL),
+    "silver_products": (jobs.silver_products, silver.CLEANED_PRODUCTS_SQL),
+    "silver_sales": (jobs.silver_sales, silver.CLEANED_SALES_SQL),
+    "silver_demographics": (jobs.silver_demographics, silver.CLEANED_DEMOGRAPHICS_SQL),
+    "silver_locations": (jobs.silver_locations, silver.CLEANED_LOCATIONS_SQL),
+    "silver_categories": (jobs.silver_categories, silver.CLEANED_CATEGORIES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CLEANED))
+def test_cleaning_job_matches_sql(spark, folder, name):
+    """The stored cleaned table equals its SQL statement, with one load time on every row."""
+    job, sql = CLEANED[name]
+    stored = job(spark, folder)
+    assert stored.columns[-1] == "dwh_create_date"
+    assert stored.select("dwh_create_date").distinct().count() == 1
+    assert_same_rows(stored.drop("dwh_create_date"), duck(folder), sql)
