@@ -15,6 +15,7 @@ none; jobs that load a layer always write a new run.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -550,17 +551,19 @@ def rename_column(spark, root, table: str = "crm_cust_info", old: str = "cst_gnd
 
 
 # -- streaming --------------------------------------------------------------------
-def _stream_dirs(spark, root, warehouse, job) -> tuple[str, str]:
+def _stream_dirs(spark, source: str, warehouse, job) -> tuple[str, str]:
+    """Table and checkpoint folders of a stream: one per source location and code
+    version, so files that arrive later are picked up by the same stream."""
     store = refresh.open_store(spark, warehouse)
-    state = refresh.source_state(store, root, "parquet", resolve_as_of(spark))
-    base = f"{store.root}/streams/{job}/{state}"
+    key = hashlib.sha1(f"{source}|{refresh.code_version()}".encode()).hexdigest()[:16]
+    base = f"{store.root}/streams/{job}/{key}"
     return f"{base}/table", f"{base}/_checkpoint"
 
 
 def sales_stream_silver(spark, root, warehouse=None) -> DataFrame:
     """Clean arriving sales files into an append-only table; returns the table."""
-    target, checkpoint = _stream_dirs(spark, root, warehouse, "sales_stream_silver")
     source = sales_stream.stream_source(spark, feed_path(root, sales_stream.SALES))
+    target, checkpoint = _stream_dirs(spark, source, warehouse, "sales_stream_silver")
     query = sales_stream.stream_clean_sales(spark, source, target, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(target)
@@ -568,8 +571,8 @@ def sales_stream_silver(spark, root, warehouse=None) -> DataFrame:
 
 def daily_revenue_stream(spark, root, warehouse=None) -> DataFrame:
     """Keep daily totals of arriving sales lines; returns the latest totals."""
-    target, checkpoint = _stream_dirs(spark, root, warehouse, "daily_revenue_stream")
     source = sales_stream.stream_source(spark, feed_path(root, sales_stream.SALES))
+    target, checkpoint = _stream_dirs(spark, source, warehouse, "daily_revenue_stream")
     query = sales_stream.stream_daily_revenue(spark, source, target, checkpoint)
     query.awaitTermination()
     return sales_stream.latest_totals(spark, target)

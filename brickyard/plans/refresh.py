@@ -67,7 +67,8 @@ def open_store(spark: SparkSession, warehouse: str | None = None) -> TableStore:
     return store
 
 
-def _code_version() -> str:
+def code_version() -> str:
+    """Hash of the package's source, so stored results of other code are not reused."""
     digest = hashlib.sha1()
     for path in sorted(pathlib.Path(__file__).resolve().parents[1].rglob("*.py")):
         digest.update(path.read_bytes())
@@ -77,7 +78,7 @@ def _code_version() -> str:
 def source_state(store: TableStore, feeds_root: str, fmt: str, as_of: dt.datetime) -> str:
     """Hash of the feed files, the run's as_of and the code version."""
     files = store.fingerprint([feed_path(feeds_root, n, fmt) for n in FEED_ORDER])
-    digest = hashlib.sha1(repr((files, fmt, as_of.isoformat(), _code_version())).encode())
+    digest = hashlib.sha1(repr((files, fmt, as_of.isoformat(), code_version())).encode())
     return digest.hexdigest()[:16]
 
 
