@@ -16,14 +16,25 @@ from pyspark.sql import types as T
 # log2 of the number of sketch buckets.
 LG_CONFIG_K = 14
 
-_SKETCHABLE = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+_SKETCHABLE = (T.IntegerType, T.LongType)
+
+
+def sketch_input(c: Column, data_type: T.DataType) -> Column:
+    """``c`` in a form the sketch counts exactly like the original values.
+
+    The sketch ignores empty texts, so texts get a fixed first character (a
+    one-to-one mapping that keeps ``''`` as a value of its own); types the
+    sketch does not accept use their exact text form.
+    """
+    if isinstance(data_type, T.StringType):
+        return F.concat(F.lit("#"), c)
+    if isinstance(data_type, _SKETCHABLE):
+        return c
+    return F.concat(F.lit("#"), c.cast("string"))
 
 
 def _sketch_input(df: DataFrame, name: str) -> Column:
-    """The column in a type the sketch accepts; other types use their exact text form."""
-    data_type = df.schema[name].dataType
-    c = F.col(name)
-    return c if isinstance(data_type, _SKETCHABLE) else c.cast("string")
+    return sketch_input(F.col(name), df.schema[name].dataType)
 
 
 def approx_distinct(c: Column, lg_config_k: int = LG_CONFIG_K) -> Column:

@@ -159,3 +159,10 @@ def test_salted_join_with_hot_lookup_side(spark):
     salted = salted_left_join(left, right, "k", "rk", hot, buckets=7, hot_side="right")
     plain = left.join(right, left.k == right.rk, "left")
     assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
+
+
+def test_profile_counts_empty_text_as_a_value(spark):
+    from brickyard.operators.profile import column_profile
+    df = spark.createDataFrame([("",), ("a",), (None,), ("",), (" ",)], "t string")
+    (row,) = column_profile(df, "x").collect()
+    assert (row.rows, row.nulls, row.approx_distinct) == (5, 1, 3)
