@@ -255,9 +255,16 @@ def reconcile_strict(raw_sales: DataFrame) -> DataFrame:
 
 
 def sales_quarantine(raw_sales: DataFrame) -> DataFrame:
-    """Sales lines with at least one present but unreadable date text, naming the columns."""
+    """Sales lines with at least one unreadable date text, naming the columns.
+
+    A text fails when it is neither NULL nor empty and does not give a date.
+    """
     names = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
-    flags = [F.when(dates.failed_date_text(c), F.lit(c)) for c in names]
+
+    def failed(c: str) -> Column:
+        return F.col(c).isNotNull() & (F.col(c) != F.lit("")) & dates.parse_date_text(c).isNull()
+
+    flags = [F.when(failed(c), F.lit(c)) for c in names]
     bad = F.concat_ws(",", *flags)
     return raw_sales.select(*raw_sales.columns, bad.alias("bad_columns")) \
                     .filter(F.col("bad_columns") != F.lit(""))
@@ -541,11 +548,15 @@ def sql_failed_text(c: str) -> str:
     return f"({c} IS NOT NULL AND trim({c}, ' ') <> '' AND {silver.sql_date(c)} IS NULL)"
 
 
+def _sql_unreadable(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} <> '' AND {silver.sql_date(c)} IS NULL)"
+
+
 UNREADABLE_DATE_LINES_SQL = f"""
 SELECT * FROM (SELECT *, concat_ws(',',
-    CASE WHEN {sql_failed_text('sls_order_dt')} THEN 'sls_order_dt' END,
-    CASE WHEN {sql_failed_text('sls_ship_dt')} THEN 'sls_ship_dt' END,
-    CASE WHEN {sql_failed_text('sls_due_dt')} THEN 'sls_due_dt' END) AS bad_columns
+    CASE WHEN {_sql_unreadable('sls_order_dt')} THEN 'sls_order_dt' END,
+    CASE WHEN {_sql_unreadable('sls_ship_dt')} THEN 'sls_ship_dt' END,
+    CASE WHEN {_sql_unreadable('sls_due_dt')} THEN 'sls_due_dt' END) AS bad_columns
   FROM crm_sales_details) t
 WHERE bad_columns <> ''"""
 

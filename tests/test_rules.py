@@ -119,15 +119,16 @@ def test_strict_reconciliation_lists_only_inconsistent_lines(spark):
 
 
 def test_date_texts(spark):
-    texts = ["2011-01-05", "20110105", "", "0", "5489", "20110230", "0000-00-00", None, " 20110105"]
+    texts = ["2011-01-05", "20110105", "", "0", "5489", "20110230", "0000-00-00", None, " 20110105",
+             "  "]
     rows = [(f"SO{i}", "P", 1, t, t, t, 1, 1, D("1.00")) for i, t in enumerate(texts)]
     out = {r.sls_ord_num: r.sls_order_dt
            for r in silver.silver_sales(raw(spark, "crm_sales_details", rows), LOAD).collect()}
     assert [out[f"SO{i}"] for i in range(len(texts))] == [
-        d(2011, 1, 5), d(2011, 1, 5), None, None, None, None, None, None, None]
+        d(2011, 1, 5), d(2011, 1, 5), None, None, None, None, None, None, None, None]
     quarantined = {r.sls_ord_num: r.bad_columns
                    for r in checks.sales_quarantine(raw(spark, "crm_sales_details", rows)).collect()}
-    assert quarantined == {f"SO{i}": "sls_order_dt,sls_ship_dt,sls_due_dt" for i in (3, 4, 5, 6, 8)}
+    assert quarantined == {f"SO{i}": "sls_order_dt,sls_ship_dt,sls_due_dt" for i in (3, 4, 5, 6, 8, 9)}
 
 
 def test_erp_rules(spark):
