@@ -254,6 +254,12 @@ def order_fulfilment(spark, root, warehouse=None, as_of=None) -> DataFrame:
     return reports.order_fulfilment(f)
 
 
+def product_price_history(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Average, lowest and highest unit price per product and order month, against its cost."""
+    _, f, _, p = _gold3(spark, root, warehouse, as_of)
+    return reports.product_price_history(f, p)
+
+
 def product_report(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """One summary row per product: category, cost, orders, customers, revenue, units, first and last sale, average selling price."""
     _, f, _, p = _gold3(spark, root, warehouse, as_of)

@@ -17,6 +17,7 @@ CASES = {
     "sales_star": (jobs.sales_star, gold.SALES_STAR_SQL),
     "customer_history": (jobs.customer_history, gold.CUSTOMER_HISTORY_SQL),
     "order_fulfilment": (jobs.order_fulfilment, reports.ORDER_FULFILMENT_SQL),
+    "product_price_history": (jobs.product_price_history, reports.PRICE_HISTORY_SQL),
     "rename_column": (jobs.rename_column, jobs.RENAMED_CUSTOMER_GENDER_SQL),
     "customer_search": (jobs.customer_search, jobs.CUSTOMER_NAME_SEARCH_SQL),
     "sales_quarantine": (jobs.sales_quarantine, checks.UNREADABLE_DATE_LINES_SQL),
