@@ -38,10 +38,11 @@ def spark(scratch):
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "catalog"))
                .config("spark.brickyard.warehouse", os.path.join(scratch, "warehouse"))
-               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.brickyard.asOf", AS_OF.isoformat())
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
