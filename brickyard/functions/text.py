@@ -28,12 +28,6 @@ def is_untrimmed(c: ColumnOrName) -> Column:
     return F.coalesce(c != F.trim(c), F.lit(False))
 
 
-def is_blank(c: ColumnOrName) -> Column:
-    """True for NULL or for text that is empty once spaces are trimmed."""
-    c = col(c)
-    return c.isNull() | (F.trim(c) == F.lit(""))
-
-
 def contains_ignore_case(c: ColumnOrName, text: str) -> Column:
     """Substring match ignoring letter case; NULL never matches."""
     return F.coalesce(F.lower(col(c)).contains(text.lower()), F.lit(False))

@@ -1,9 +1,10 @@
-"""Join helpers with the warehouse's matching rules.
+"""Join helpers: NULL-aware matching and hot-key handling.
 
-No helper forces a broadcast of a table whose size grows with the data: the
+No helper forces a broadcast of a table whose size grows with the data; the
 planner and adaptive execution choose broadcast or sort-merge from measured
-sizes, and adaptive skew-join splitting handles hot keys on the preserved
-(left) side of the left joins used here.
+sizes.  Keys that hold a large share of one side are found from a sample
+(:func:`find_hot_keys`, a bounded list) and salted over many tasks
+(:func:`salted_left_join`); lookups of anti joins are reduced to distinct keys.
 """
 
 from __future__ import annotations
@@ -11,28 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.functions.keys import join_key
-
-
-def left_join_ci(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                 right_cols: list[str] | None = None, prefix: str = "_r_") -> DataFrame:
-    """Left join on text keys ignoring letter case; unmatched rows get NULLs.
-
-    Every matching right row is joined, so repeated right keys multiply rows.
-    ``right_cols`` are renamed with ``prefix`` to avoid name clashes.
-    """
-    right_cols = right_cols or [c for c in right.columns if c != right_key]
-    r = right.select(join_key(right_key).alias(prefix + "key"),
-                     *[F.col(c).alias(prefix + c) for c in right_cols])
-    joined = left.join(r, join_key(left_key) == F.col(prefix + "key"), "left")
-    return joined.drop(prefix + "key")
-
-
-def semi_join_ci(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Rows of ``left`` whose key (ignoring case) occurs in ``right``; never multiplied."""
-    r = right.select(join_key(right_key).alias("_semi_key")) \
-             .filter(F.col("_semi_key").isNotNull()).distinct()
-    return left.join(r, join_key(left_key) == F.col("_semi_key"), "left_semi")
 
 
 def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

@@ -16,6 +16,7 @@ from brickyard.operators.dedup import drop_invalid_keys
 from brickyard.operators.joins import find_hot_keys, salted_left_join
 from brickyard.operators.sequence import next_in_order
 from brickyard.operators.surrogate import assign_surrogate_key
+from brickyard.operators.versions import current_versions
 from brickyard.plans.silver import SILVER_CTES, customer_columns
 
 # Largest lookup (natural key -> surrogate key) broadcast to the fact join.
@@ -69,7 +70,7 @@ def enrich_products(prod: DataFrame, cat: DataFrame) -> DataFrame:
 
 def dim_products(prod: DataFrame, cat: DataFrame, checkpoint_root: str | None = None) -> DataFrame:
     """Product dimension over current versions, keyed by (start date, product number)."""
-    current = prod.filter(F.col("prd_end_dt").isNull())
+    current = current_versions(prod, "prd_end_dt")
     enriched = enrich_products(current, cat).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
