@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.config import ensure_checkpoint_dir
+from brickyard.operators.sizing import range_partitions
 
 _SPLIT_SEED = 11
 
@@ -45,7 +46,7 @@ def next_in_order(df: DataFrame, key: str, order: Sequence[str], value: str, out
     if checkpoint_root is not None:
         ensure_checkpoint_dir(spark, checkpoint_root)
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = range_partitions(df)
     columns = df.columns
     sort_cols = [F.col(c).asc_nulls_first() for c in [key, *order]] + [F.col("_split")]
     ranged = (df.withColumn("_split", F.rand(seed=_SPLIT_SEED))

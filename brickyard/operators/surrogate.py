@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.config import ensure_checkpoint_dir
+from brickyard.operators.sizing import range_partitions
 
 _POSITION_BITS = 33
 _SPLIT_SEED = 7
@@ -49,7 +50,7 @@ def assign_surrogate_key(df: DataFrame, order: Sequence[Column | str], name: str
     if checkpoint_root is not None:
         ensure_checkpoint_dir(spark, checkpoint_root)
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = range_partitions(df)
     named = {c for c in order if isinstance(c, str)}
     sort_orders = _sort_orders(order) + _sort_orders([c for c in df.columns if c not in named])
     tiebreak = F.rand(seed=_SPLIT_SEED)

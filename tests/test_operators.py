@@ -166,3 +166,19 @@ def test_profile_counts_empty_text_as_a_value(spark):
     df = spark.createDataFrame([("",), ("a",), (None,), ("",), (" ",)], "t string")
     (row,) = column_profile(df, "x").collect()
     assert (row.rows, row.nulls, row.approx_distinct) == (5, 1, 3)
+
+
+def test_range_partitions_grow_with_input(spark):
+    from conftest import data_dir
+    from brickyard.operators.sizing import input_bytes, range_partitions
+    from brickyard.sources.feeds import read_raw
+    df = read_raw(spark, data_dir("sf0.01"), "crm_sales_details")
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert input_bytes(df) > 0
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    try:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+        assert range_partitions(df) > floor
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    assert range_partitions(df) >= floor
