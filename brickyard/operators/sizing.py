@@ -25,13 +25,26 @@ def _bytes(text: str) -> int:
     return int(text)
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Estimated bytes read by ``df``: the sum of its plan's leaf statistics."""
+# Upper bound on a computed partition count (about 6 PB at the default
+# advisory size); the count only spreads rows, so a bound drops nothing.
+MAX_RANGE_PARTITIONS = 100_000
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Estimated bytes read by ``df``: the sum of its plan's leaf statistics.
+
+    None when a leaf's size is unknown (Spark then reports its default size,
+    as for rows built on the driver or taken from an RDD).
+    """
+    unknown = _bytes(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)))
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     total, it = 0, leaves.iterator()
     while it.hasNext():
         size = it.next().stats().sizeInBytes()
-        total += size if isinstance(size, int) else int(size.toString())
+        size = size if isinstance(size, int) else int(size.toString())
+        if size >= unknown:
+            return None
+        total += size
     return total
 
 
@@ -40,8 +53,7 @@ def range_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     advisory = _bytes(spark.conf.get(ADVISORY_CONF, str(DEFAULT_ADVISORY_BYTES)))
-    try:
-        size = input_bytes(df)
-    except Exception:
+    size = input_bytes(df)
+    if size is None:
         return floor
-    return max(floor, math.ceil(size / max(advisory, 1)))
+    return max(floor, min(MAX_RANGE_PARTITIONS, math.ceil(size / max(advisory, 1))))
