@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 
 
-def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+              hot_keys: list | None = None) -> DataFrame:
     """Rows of ``left`` with no match in ``right`` (``NOT EXISTS``); NULL left keys stay.
 
     The right side is reduced to its distinct keys first (repeats cannot change
     the result), so a key repeated a great many times there shuffles as one row.
+    ``hot_keys`` of the left side, if given, are salted over many tasks.
     """
     r = right.select(F.col(right_key).alias("_anti_key")).distinct()
-    return left.join(r, F.col(left_key) == F.col("_anti_key"), "left_anti")
+    return salted_left_join(left, r, left_key, "_anti_key", hot_keys or [], how="left_anti")
 
 
 def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -71,7 +73,8 @@ def find_hot_keys(df: DataFrame, key: str, min_share: float | None = None,
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     hot_keys: list, buckets: int = 32, hot_side: str = "left") -> DataFrame:
+                     hot_keys: list, buckets: int = 32, hot_side: str = "left",
+                     how: str = "left") -> DataFrame:
     """Left equi-join that spreads each hot key over ``buckets`` tasks.
 
     ``hot_side="left"``: left rows of a hot key get a random salt in
@@ -82,11 +85,17 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     Other keys keep salt 0.  Either way every left row meets every right row of
     its key exactly once, so the result equals the plain left join; only the
     rows of hot keys on the other side are copied.  The salt is dropped.
+
+    ``how`` may also be ``"left_semi"`` or ``"left_anti"`` (with the hot keys
+    on the left): a salted left row finds a right row of its key exactly when
+    the unsalted row would.
     """
     if not hot_keys:
-        return left.join(right, F.col(left_key) == F.col(right_key), "left")
+        return left.join(right, F.col(left_key) == F.col(right_key), how)
     if hot_side not in ("left", "right"):
         raise ValueError("hot_side must be 'left' or 'right'")
+    if how not in ("left", "left_semi", "left_anti") or (how != "left" and hot_side != "left"):
+        raise ValueError("salting supports left joins, and semi or anti joins salted on the left")
     random_salt = (F.rand(seed=31) * buckets).cast("int")
     every_salt = F.sequence(F.lit(0), F.lit(buckets - 1))
     salted_key, copied_key = (left_key, right_key) if hot_side == "left" else (right_key, left_key)
@@ -98,7 +107,9 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     else:
         salted_left, salted_right = left.withColumn("_salt_l", copies), right.withColumn("_salt_r", salt)
     cond = (F.col(left_key) == F.col(right_key)) & (F.col("_salt_l") == F.col("_salt_r"))
-    joined = salted_left.join(salted_right, cond, "left")
+    joined = salted_left.join(salted_right, cond, how)
+    if how != "left":
+        return joined.drop("_salt_l")
     if hot_side == "right":
         joined = joined.filter(~F.coalesce(F.col(left_key).isin(hot_keys), F.lit(False))
                                | F.col("_salt_r").isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from brickyard.functions import amounts, codes, dates, keys, text
 from brickyard.operators import quality
 from brickyard.operators.dedup import drop_invalid_keys, latest_per_key
-from brickyard.operators.joins import anti_join
+from brickyard.operators.joins import anti_join, find_hot_keys
 from brickyard.operators.sequence import next_in_order
 from brickyard.plans import gold, silver
 
@@ -320,11 +320,17 @@ def dq_source_conflicts(silver_cust: DataFrame, silver_demo: DataFrame) -> DataF
 
 # -- gold-layer checks ----------------------------------------------------------
 def dq_referential_integrity(fact: DataFrame, dim_p: DataFrame, dim_c: DataFrame) -> DataFrame:
-    """Fact rows whose key is NULL or matches no dimension row, once per missing dimension."""
+    """Fact rows whose key is NULL or matches no dimension row, once per missing dimension.
+
+    Keys holding a large share of the fact are salted so no task checks a hot
+    product's or customer's lines alone.
+    """
     cols = ["order_number", "product_key", "customer_key"]
-    p = anti_join(fact, dim_p, "product_key", "product_key") \
+    p = anti_join(fact, dim_p, "product_key", "product_key",
+                  find_hot_keys(fact, "product_key")) \
         .select(*cols, F.lit("product").alias("missing"))
-    c = anti_join(fact, dim_c, "customer_key", "customer_key") \
+    c = anti_join(fact, dim_c, "customer_key", "customer_key",
+                  find_hot_keys(fact, "customer_key")) \
         .select(*cols, F.lit("customer").alias("missing"))
     return p.unionByName(c)
 

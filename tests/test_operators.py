@@ -182,3 +182,17 @@ def test_range_partitions_grow_with_input(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
     assert range_partitions(df) >= floor
+
+
+def test_salted_semi_and_anti_joins_equal_plain_ones(spark):
+    from brickyard.operators.joins import anti_join, salted_left_join
+    left = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0), (3, 0), (None, 0)],
+                                 "k int, v int")
+    right = spark.createDataFrame([(1,), (1,), (2,), (None,)], "rk int")
+    for how in ("left_semi", "left_anti"):
+        salted = salted_left_join(left, right, "k", "rk", [1], buckets=5, how=how)
+        plain = left.join(right, left.k == right.rk, how)
+        assert salted.columns == plain.columns
+        assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
+    anti = anti_join(left, right, "k", "rk", hot_keys=[1])
+    assert sorted((tuple(r) for r in anti.collect()), key=repr) == sorted([(3, 0), (None, 0)], key=repr)
