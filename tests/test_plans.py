@@ -83,3 +83,12 @@ def test_filters_and_columns_reach_the_scan(spark):
     raw = read_raw(spark, data_dir("sf0.001"), "crm_prd_info")
     plan = checks.dq_validity_range(raw)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<prd_id:bigint,prd_key:string,prd_start_dt:date,prd_end_dt:date>" in plan
+
+
+def test_star_read_scans_only_the_columns_it_returns(spark, run):
+    plan = plan_of(gold.sales_star(run.gold("fact_sales"), run.gold("dim_customers"),
+                                   run.gold("dim_products")))
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert len(schemas) == 3
+    unused = ("birthdate", "marital_status", "product_cost", "shipping_date", "due_date")
+    assert not any(f"{name}:" in s for s in schemas for name in unused)
