@@ -29,27 +29,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.llm.common import components, cut, mix, shingle_hashes, spaced_words, table
+from brickyard.llm.pieces import blocks
 
 REGISTERS = 128
 BAND = 4  # registers per band: a pair at 0.8 escapes all 32 bands with probability 5e-8
 BASE = 1.001  # ratio of neighbouring steps
 SCALE = 20.0
+BLOCK_CHARS = 300_000  # texts sketched together
 SLACK = 0.2  # estimates this far below the threshold are dismissed: five standard errors
 SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def registers(hashes: np.ndarray) -> np.ndarray:
-    """SetSketch registers of a non-empty set of 64-bit hashes.
+def registers(sets: list[np.ndarray]) -> np.ndarray:
+    """SetSketch registers, a row per non-empty set of 64-bit hashes.
 
-    The register is 1 - log_b(x), rounded down, of the set's smallest
-    exponential variate x; truncating after the minimum gives the same value.
+    A register is 1 - log_b(x), rounded down, of the set's smallest exponential
+    variate x; truncating after the minimum gives the same value.
     """
-    low = np.empty(REGISTERS)
+    hashes = np.concatenate(sets)
+    starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
+    low = np.empty((len(sets), REGISTERS))
     for i, seed in enumerate(SEEDS):
-        mixed = (hashes ^ seed) * np.uint64(0xD6E8FEB86659FD93)
+        mixed = hashes ^ seed
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0xD6E8FEB86659FD93)
-        low[i] = mixed.min()
+        low[:, i] = np.minimum.reduceat(mixed, starts)
     variate = -np.log1p(-(low + 1.0) / 2.0 ** 64.001) / SCALE
     return np.clip(np.floor(1 - np.log(variate) / np.log(BASE)), 0, 65535).astype("<u2")
 
@@ -78,14 +83,14 @@ def profiles(docs: DataFrame, width: int,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                grams = shingle_hashes(words(text), width)
-                rows.append((len(grams), hashlib.md5(grams.tobytes()).digest(),
-                             registers(grams).tobytes()) if len(grams) else (0, None, None))
-            out = pd.DataFrame(rows, columns=["n", "content", "sketch"])
-            out.insert(0, "id", batch["id"].to_numpy())
-            yield out
+            texts = batch["text"].fillna("").tolist()
+            for a, b in blocks(texts, BLOCK_CHARS):
+                sets = [shingle_hashes(words(t), width) for t in texts[a:b]]
+                sketches = iter(registers(full) if (full := [s for s in sets if len(s)]) else ())
+                yield pd.DataFrame({
+                    "id": batch["id"].iloc[a:b].to_numpy(), "n": [len(s) for s in sets],
+                    "content": [hashlib.md5(s.tobytes()).digest() if len(s) else None for s in sets],
+                    "sketch": [next(sketches).tobytes() if len(s) else None for s in sets]})
 
     return docs.mapInPandas(run, "id long, n long, content binary, sketch binary")
 
