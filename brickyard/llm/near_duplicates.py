@@ -8,10 +8,11 @@ agree in a register about as often as they overlap.  Sets that agree in a band o
 registers are candidates; a maximum-likelihood estimate from all registers
 dismisses clearly different ones, and the full sets decide the others.
 
-In a band's bucket every member is first compared with one centre.  What this
-joins is one component; then only members outside the bucket's main component
-are compared with the rest, so a large group of copies costs its size and not
-its square, and no candidate pair across components is left out.
+Each document is first compared with one centre of its buckets, and again with
+another while it is outside a bucket's main component.  Then only members outside
+the main component are compared with all others of the bucket, so a large group
+of copies costs its size and not its square, and no candidate pair across
+components is left out.
 
 Nulls and texts without words have empty sets and are linked with nothing.
 Repeated rows of an id count as one document each in the result and link through
@@ -35,6 +36,7 @@ REGISTERS = 128
 BAND = 4  # registers per band: a pair at 0.8 escapes all 32 bands with probability 5e-8
 BASE = 1.001  # ratio of neighbouring steps
 SCALE = 20.0
+ROUNDS = 2  # comparisons with centres before all pairs across components
 BLOCK_CHARS = 300_000  # texts sketched together
 SLACK = 0.2  # estimates this far below the threshold are dismissed: five standard errors
 SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -134,6 +136,17 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
             .select("a", "b"))
 
 
+def outside_main(members: DataFrame) -> DataFrame:
+    """Members outside their bucket's largest component, with that and its smallest id as centre."""
+    main = (members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("id").alias("low"))
+            .groupBy("bucket").agg(F.max_by(F.struct(F.col("component").alias("main"),
+                                                     F.col("low").alias("centre")),
+                                            F.struct("n", -F.col("component"))).alias("m"),
+                                   F.count("*").alias("parts"))
+            .where("parts > 1").select("bucket", "m.*"))
+    return members.join(main, "bucket").where("component <> main")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80,
                     words: Callable[[str | None], list[bytes]] = spaced_words) -> DataFrame:
@@ -151,24 +164,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", 1 + 2 * BAND * i, 2 * BAND))
                       for i in range(REGISTERS // BAND)])
     placed = sets.select("id", F.explode(bands).alias("bucket"))
-    centres = (placed.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-               .where("centre < last").select("bucket", "centre"))
-    members = cut(placed.join(centres, "bucket"))
-    stars = members.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
-    links = cut(confirmed(stars.distinct(), sets, texts, percent, width, words))
-    grouped = cut(members.join(components(links), "id", "left")
-                  .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-    sizes = grouped.groupBy("bucket", "component").count()
-    split = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component"))
-                                         .alias("main"), F.count("*").alias("parts"))
-             .where("parts > 1").select("bucket", "main"))
-    open_ = cut(grouped.join(split, "bucket"))
-    outside = open_.where("component <> main").select("bucket", F.col("id").alias("a"),
-                                                      F.col("component").alias("component_a"))
-    across = (outside.join(open_.withColumnRenamed("id", "b"), "bucket")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    members = cut(placed.join(shared.select("bucket"), "bucket")
+                  .select("bucket", "id", F.col("id").alias("component")))
+    links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    for _ in range(ROUNDS):
+        # One pair per document: with the centre that most of its bands agree on.
+        chosen = (outside_main(members).groupBy("id", "centre").count()
+                  .groupBy("id").agg(F.max_by("centre", F.struct("count", "centre")).alias("b"))
+                  .select(F.col("id").alias("a"), "b"))
+        links = cut(links.unionByName(confirmed(chosen, sets, texts, percent, width, words)))
+        groups = components(links).withColumnRenamed("component", "found")
+        members = cut(members.join(groups, "id", "left")
+                      .select("bucket", "id", F.coalesce("found", "id").alias("component")))
+    outside = outside_main(members).select("bucket", F.col("id").alias("a"), "main",
+                                           F.col("component").alias("component_a"))
+    across = (outside.join(members.withColumnRenamed("id", "b"), "bucket")
               .where("component_a <> component and (component = main or a < b)")
               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    across = across.join(stars.distinct(), ["a", "b"], "left_anti")
     more = confirmed(across, sets, texts, percent, width, words)
     # Copies join their set's representative; an id with several rows joins their sets.
     copies = (found.join(sets.select("content", F.col("id").alias("b")), "content")
