@@ -31,11 +31,12 @@ def repair_amount(amount: ColumnOrName, quantity: ColumnOrName, price: ColumnOrN
     """Loaded amount.
 
     * a raw amount above 0 is kept (even if it is not quantity x price);
-    * otherwise, with a usable price, quantity x |price| rounded to a whole number;
+    * otherwise, with a usable price, quantity x |price| rounded to a whole number
+      (NULL when it is too large for the column);
     * otherwise the raw amount, or NULL when quantity is 0 or NULL.
     """
     amount, quantity, price = col(amount), col(quantity), col(price)
-    recomputed = F.round(_line_value(quantity, price), 0).cast("bigint")
+    recomputed = F.round(_line_value(quantity, price), 0).try_cast("bigint")
     kept = F.when(quantity.isNotNull() & (quantity != F.lit(0)), amount)
     return (F.when(amount > F.lit(0), amount)
              .when(price_usable(price), recomputed)

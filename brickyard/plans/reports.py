@@ -119,14 +119,14 @@ def sales_by_category(fact: DataFrame, dim_p: DataFrame) -> DataFrame:
 
 
 def category_share(fact: DataFrame, dim_p: DataFrame) -> DataFrame:
-    """Each category's revenue and its percentage of all revenue."""
+    """Each category's revenue and its percentage of all revenue, NULL when that is 0."""
     per_product = _per_product(fact)
     p = dim_p.select(F.col("product_key").alias("_pk"), "category")
     totals = per_product.join(p, F.col("product_key") == F.col("_pk"), "left") \
         .groupBy("category").agg(F.sum("sales_amount").cast("bigint").alias("total_sales"))
     grand = F.sum("total_sales").over(Window.partitionBy())
     return totals.select("category", "total_sales",
-                         (F.lit(100.0) * F.col("total_sales") / grand).cast("double")
+                         F.try_divide(F.lit(100.0) * F.col("total_sales"), grand).cast("double")
                          .alias("share_pct"))
 
 
