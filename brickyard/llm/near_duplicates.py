@@ -8,11 +8,11 @@ agree in a register about as often as they overlap.  Sets that agree in a band o
 registers are candidates; a maximum-likelihood estimate from all registers
 dismisses clearly different ones, and the full sets decide the others.
 
-Each document is first compared with one centre of its buckets, and again with
-another while it is outside a bucket's main component.  Then only members outside
-the main component are compared with all others of the bucket, so a large group
-of copies costs its size and not its square, and no candidate pair across
-components is left out.
+Each document is first compared with one centre of its buckets.  While it is outside
+a bucket's main component, it is compared with other members of that, one per bucket
+and round.  Then only members still outside are compared with all others of the
+bucket, so a large group of copies costs its size and not its square, and no
+candidate pair across components is left out.
 
 Nulls and texts without words have empty sets and are linked with nothing.
 Repeated rows of an id count as one document each in the result and link through
@@ -136,11 +136,15 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
             .select("a", "b"))
 
 
-def outside_main(members: DataFrame) -> DataFrame:
-    """Members outside their bucket's largest component, with that and its smallest id as centre."""
-    main = (members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("id").alias("low"))
-            .groupBy("bucket").agg(F.max_by(F.struct(F.col("component").alias("main"),
-                                                     F.col("low").alias("centre")),
+def outside_main(members: DataFrame, turn: int = 0) -> DataFrame:
+    """Members outside their bucket's largest component, with that and one of its ids as centre.
+
+    The centre is the smallest id at first and a random one in later turns.
+    """
+    order = F.xxhash64("id", "bucket", F.lit(turn)) if turn else F.col("id")
+    main = (members.groupBy("bucket", "component")
+            .agg(F.count("*").alias("n"), F.min_by("id", order).alias("centre"))
+            .groupBy("bucket").agg(F.max_by(F.struct(F.col("component").alias("main"), "centre"),
                                             F.struct("n", -F.col("component"))).alias("m"),
                                    F.count("*").alias("parts"))
             .where("parts > 1").select("bucket", "m.*"))
@@ -168,11 +172,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     members = cut(placed.join(shared.select("bucket"), "bucket")
                   .select("bucket", "id", F.col("id").alias("component")))
     links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for _ in range(ROUNDS):
-        # One pair per document: with the centre that most of its bands agree on.
-        chosen = (outside_main(members).groupBy("id", "centre").count()
-                  .groupBy("id").agg(F.max_by("centre", F.struct("count", "centre")).alias("b"))
-                  .select(F.col("id").alias("a"), "b"))
+    for turn in range(ROUNDS):
+        chosen = outside_main(members, turn).groupBy(F.col("id").alias("a"), F.col("centre").alias("b")).count()
+        if turn == 0:  # one pair per document: with the centre that most of its bands agree on
+            chosen = chosen.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        chosen = chosen.select("a", "b")
         links = cut(links.unionByName(confirmed(chosen, sets, texts, percent, width, words)))
         groups = components(links).withColumnRenamed("component", "found")
         members = cut(members.join(groups, "id", "left")
