@@ -77,10 +77,15 @@ def with_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-    def one(x: np.ndarray, y: np.ndarray) -> float:
-        x, y = x / np.abs(x).max(), y / np.abs(y).max()
-        return float(x @ y / np.sqrt((x @ x) * (y @ y)))
-    return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=float)
+    """Cosine of each pair of vectors; those of a pair have the same length."""
+    sizes, out = a.map(len).to_numpy(), np.empty(len(a))
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        x, y = (np.stack(side.iloc[at].to_list()) for side in (a, b))
+        x, y = (v / np.abs(v).max(axis=1, keepdims=True) for v in (x, y))
+        xy, xx, yy = (np.einsum("ij,ij->i", p, q) for p, q in ((x, y), (x, x), (y, y)))
+        out[at] = xy / np.sqrt(xx * yy)
+    return pd.Series(out)
 
 
 def near_vectors(rows: DataFrame, threshold: float = THRESHOLD, key: str = "vec_id",
