@@ -1,11 +1,13 @@
 """Licence notices in texts, by an exact set-similarity join with notice templates.
 
-A line matches a template when it holds at least ``THRESHOLD`` of the template's
-distinct words.  The template's words are ordered by how many documents hold them,
-rarest first: a line that matches must hold one of the first few (prefix filter),
+A text matches a template when a window of consecutive words, ``WINDOW`` times as
+long as the template, holds at least ``THRESHOLD`` of the template's distinct words.
+Windows run across line breaks, because notices are usually wrapped, and start at
+every word.  The template's words are ordered by how many documents hold them,
+rarest first: a text that matches must hold one of the first few (prefix filter),
 early enough for the rest to suffice (positional filter), and must have enough
-words itself (length filter).  Lines that pass are compared in full.  Names of
-licences are searched besides, as phrases of consecutive words.
+words itself (length filter).  Texts that pass are compared window by window.  Names
+of licences are searched besides, as phrases of consecutive words.
 
 Nulls count as empty texts, which have no words and no labels.
 """
@@ -13,7 +15,7 @@ Nulls count as empty texts, which have no words and no labels.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from brickyard.llm.common import plain_words, table
 
 THRESHOLD = 0.8
+WINDOW = 1.5  # room for comment marks and inserted words
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -58,11 +61,29 @@ def word_frequencies(docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:
     return {bytes(word): n for word, n in rows}
 
 
+def most_shared(places: list[tuple[int, bytes]], span: int) -> int:
+    """Most distinct words in any ``span`` consecutive word numbers of ``places``, which ascend."""
+    inside: deque[tuple[int, bytes]] = deque()
+    counts: Counter[bytes] = Counter()
+    most = 0
+    for at, word in places:
+        inside.append((at, word))
+        counts[word] += 1
+        while inside[0][0] <= at - span:
+            gone = inside.popleft()[1]
+            counts[gone] -= 1
+            if not counts[gone]:
+                del counts[gone]
+        most = max(most, len(counts))
+    return most
+
+
 class Templates:
-    """Templates as word sets, with an index of the words a matching line cannot all lack."""
+    """Templates as word sets, with an index of the words a matching text cannot all lack."""
 
     def __init__(self, texts: dict[str, str], frequency: dict[bytes, int], threshold: float):
         self.sets = {label: set(plain_words(text)) for label, text in texts.items()}
+        self.spans = {label: math.ceil(WINDOW * len(plain_words(text))) for label, text in texts.items()}
         self.needed = {label: math.ceil(threshold * len(s) - 1e-9) for label, s in self.sets.items()}
         self.index: dict[bytes, list[str]] = {}
         for label, words in self.sets.items():
@@ -70,13 +91,19 @@ class Templates:
             for word in ordered[:len(words) - self.needed[label] + 1]:
                 self.index.setdefault(word, []).append(label)
 
-    def match(self, words: set[bytes]) -> dict[str, float]:
-        """Containment of each template that the words of a line meet."""
-        candidates = {label for w in self.index.keys() & words for label in self.index[w]}
-        shared = {label: len(self.sets[label] & words) for label in candidates
-                  if len(words) >= self.needed[label]}
-        return {label: n / len(self.sets[label]) for label, n in shared.items()
-                if n >= self.needed[label]}
+    def match(self, words: list[bytes]) -> dict[str, float]:
+        """Best containment of each template that some window of a text's words meets."""
+        distinct = set(words)
+        candidates = {label for w in self.index.keys() & distinct for label in self.index[w]}
+        found = {}
+        for label in candidates:
+            wanted = self.sets[label]
+            if len(wanted & distinct) >= self.needed[label]:
+                places = [(i, w) for i, w in enumerate(words) if w in wanted]
+                shared = most_shared(places, self.spans[label])
+                if shared >= self.needed[label]:
+                    found[label] = shared / len(wanted)
+        return found
 
 
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
@@ -105,11 +132,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: fl
             for value in batch["text"]:
                 words = plain_words(value)
                 places = phrase_places(words, phrases)
-                notices: dict[str, float] = {}
-                if not known.index.keys().isdisjoint(words):
-                    for line in value.split("\n"):
-                        for label, part in known.match(set(plain_words(line))).items():
-                            notices[label] = max(part, notices.get(label, 0.0))
+                notices = known.match(words)
                 starts, base = [p for p, _ in places], {label for _, label in places}
                 out.append((len(words), len(places), min(starts, default=None),
                             max(starts, default=None), ",".join(sorted(base)),

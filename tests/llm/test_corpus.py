@@ -159,6 +159,32 @@ def test_licence_phrases_and_notices(spark):
                     3: (0, None, None, "", ""), 4: (0, None, None, "", "bsd"), 5: (2, 0, 2, "cc-by", "cc-by")}
 
 
+def test_wrapped_licence_notices(spark):
+    """Notices with the line breaks they are usually published with, and one text that only scatters the words."""
+    notices = {
+        "apache": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at""",
+        "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+        "cc-by": """This work is licensed under the Creative Commons
+Attribution 4.0 International License.""",
+        "gpl": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""",
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal""",
+        "mpl": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""}
+    texts = {label: f"{sentence(1, 40)}\n\n{notice}\n\n{sentence(2, 40)}" for label, notice in notices.items()}
+    texts[""] = f"\n{sentence(3, 40)}\n".join(licenses.TEMPLATES["bsd"].split())
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    rows = {r.doc_id: r.labels for r in licenses.scan(docs, phrases={}).collect()}
+    assert rows == dict(enumerate(texts))
+
+
 def test_archives_return_every_page(spark):
     long, short = "é" * 600, "short"
     pages = [(1, "http://a", long), (2, None, long), (3, "http://c\r\nX: y", short), (4, "", short), (5, "u", None)]
