@@ -2,8 +2,9 @@
 
 Documents with equal texts are linked.  They start in shards by hash.  In each
 round a document moves to the shard where most documents linked to it are, as far
-as the shard's quota has room; a group larger than a shard sends only a shard's
-worth.  At last all documents are numbered by shard and group, and the numbers are
+as the shard's quota has room; equal counts are decided by hash, so that small groups
+spread over all shards.  The last round moves the groups that found no room as well.
+A group larger than a shard sends only a shard's worth.  At last all documents are numbered by shard and group, and the numbers are
 cut into equal stretches, so row counts differ by at most one and only groups at
 a stretch's end are parted.
 
@@ -30,22 +31,28 @@ def share(*parts) -> F.Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1_000_003)) / 1_000_003
 
 
-def propagate(docs: DataFrame, shards: int, quota: float, turn: int) -> DataFrame:
-    """One round: (id, link, shard) with documents moved towards those they are linked to."""
+def propagate(docs: DataFrame, shards: int, quota: float, turn: int, last: bool) -> DataFrame:
+    """One round: (id, link, shard) with documents moved towards those they are linked to.
+
+    The ``last`` round does not ask for room: the even cut that follows makes it.
+    """
+    order = F.struct("count", F.xxhash64("link", "shard"))
     votes = docs.groupBy("link", "shard").count()
     wishes = cut(votes.groupBy("link").agg(F.sum("count").alias("members"),
-                                           F.max_by("shard", F.struct("count", "shard")).alias("wish"))
+                                           F.max_by("shard", order).alias("wish"))
                  .where("members > 1"))
     part = F.least(F.lit(1.0), quota / F.col("members"))
-    flows = votes.join(wishes, "link").where("shard <> wish")
-    moving = F.col("count") * part
-    arriving = dict(flows.groupBy("wish").agg(F.sum(moving)).collect())
-    leaving = dict(flows.groupBy("shard").agg(F.sum(moving)).collect())
-    present = dict(docs.groupBy("shard").count().collect())
-    open_ = [min(1.0, max(0.0, quota * ROOM - present.get(s, 0) + leaving.get(s, 0.0))
-                 / max(arriving.get(s, 0.0), 1.0)) for s in range(shards)]
-    allowed = F.element_at(F.array(*map(F.lit, open_)), F.col("wish") + 1)
-    moves = (share("link", F.lit(turn)) < allowed) & (share("id", F.lit(turn)) < part)
+    moves = share("id", F.lit(turn)) < part
+    if not last:
+        flows = votes.join(wishes, "link").where("shard <> wish")
+        moving = F.col("count") * part
+        arriving = dict(flows.groupBy("wish").agg(F.sum(moving)).collect())
+        leaving = dict(flows.groupBy("shard").agg(F.sum(moving)).collect())
+        present = dict(docs.groupBy("shard").count().collect())
+        open_ = [min(1.0, max(0.0, quota * ROOM - present.get(s, 0) + leaving.get(s, 0.0))
+                     / max(arriving.get(s, 0.0), 1.0)) for s in range(shards)]
+        allowed = F.element_at(F.array(*map(F.lit, open_)), F.col("wish") + 1)
+        moves &= share("link", F.lit(turn)) < allowed
     return cut(docs.join(wishes, "link", "left").select(
         *[c for c in docs.columns if c != "shard"],
         F.when(moves, F.col("wish")).otherwise(F.col("shard")).alias("shard")))
@@ -60,7 +67,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id",
                .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")))
     total = rows.count()
     for turn in range(ROUNDS):
-        rows = propagate(rows, shards, total / shards, turn)
+        rows = propagate(rows, shards, total / shards, turn, turn == ROUNDS - 1)
     order = assign_surrogate_key(rows, ["shard", "link", "id"], "_n",
                                  checkpoint_root=warehouse_root(docs.sparkSession))
     at = F.col("_n") - 1

@@ -119,6 +119,17 @@ def test_shards_are_even_and_keep_copies_together(docs):
     assert shards.balanced_shards(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("large", [0, 10_000])
+def test_only_copies_at_a_shard_end_are_parted(spark, large):
+    """Groups of five copies, single texts and, in one case, a text that fills several shards."""
+    texts = [f"group {i // 5}" for i in range(10_000)] + [f"single {i}" for i in range(10_000)] + ["large"] * large
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = {}
+    for r in shards.balanced_shards(docs, shards=40).collect():
+        places.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert sum(len(s) > 1 for text, s in places.items() if text != "large") <= 39
+
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcde ", "bb": "cdefg ", "cc": "жзийк "}
     rng = random.Random(3)
