@@ -119,6 +119,26 @@ def test_shards_are_even_and_keep_copies_together(docs):
     assert shards.balanced_shards(docs.limit(0)).count() == 0
 
 
+def test_shared_runs_are_cut_wherever_lines_break(spark):
+    """A passage inside longer lines, over short lines, and at 50 and 49 words."""
+    long, wrapped, least, short = sentence(1, 61), sentence(2, 80).split(), sentence(3, 50), sentence(4, 49)
+    lines = "\n".join(" ".join(wrapped[i:i + 8]) for i in range(0, 80, 8))
+    own = [sentence(100 + i, 40) for i in range(12)]
+    rows = [(1, f"{own[0]} {long} {own[1]}"), (2, f"{own[2]} {long.upper()} {own[3]}\nend"),
+            (3, f"{own[4]}\n{lines}\n{own[5]}"), (4, f"{own[6]}\n{' '.join(wrapped)} {own[7]}"),
+            (5, f"{least} {own[8]} {short}"), (6, f"{own[9]} {least}"), (7, f"{own[10]} {short} {own[11]}"),
+            (2, f"{own[2]} {long.upper()} {own[3]}\nend"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = dict(rows) | {2: f"{own[2]} {own[3]}\nend", 4: f"{own[6]}\n{own[7]}", 6: own[9]}
+    kept = passages.without_repeats(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(((i, want[i]) for i, _ in rows), key=str)
+    found = passages.repeated_passages(docs.distinct()).collect()
+    assert {(r.doc_id, r.line, r.kept, r.passage) for r in found} == {
+        (1, 0, True, long), (2, 0, False, long.upper()), (3, 1, True, lines), (4, 1, False, " ".join(wrapped)),
+        (5, 0, True, least), (6, 0, False, least)}
+    assert len({r.passage_id for r in found}) == 3
+
+
 @pytest.mark.parametrize("large", [0, 10_000])
 def test_only_copies_at_a_shard_end_are_parted(spark, large):
     """Groups of five copies, single texts and, in one case, a text that fills several shards."""
