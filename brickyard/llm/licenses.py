@@ -4,9 +4,8 @@ A text matches a template when a window of consecutive words, ``WINDOW`` times a
 long as the template, holds at least ``THRESHOLD`` of the template's distinct words.
 Windows run across line breaks, because notices are usually wrapped, and start at
 every word.  The template's words are ordered by how many documents hold them,
-rarest first: a text that matches must hold one of the first few (prefix filter),
-early enough for the rest to suffice (positional filter), and must have enough
-words itself (length filter).  Texts that pass are compared window by window.  Names
+rarest first: a text that matches must hold one of the first few (prefix filter)
+and enough of the template's words in all.  Texts that pass are compared window by window.  Names
 of licences are searched besides, as phrases of consecutive words.
 
 Nulls count as empty texts, which have no words and no labels.
