@@ -7,7 +7,8 @@ one order lower, down to a uniform byte.  The counts are frozen after training.
 
 Nulls and texts without a letter are ``und`` with score 0; a text gets the
 language with the shortest code, the first by name on a tie.  If no labelled row
-exists, every text is ``und``.
+exists, every text is ``und``.  With a limit given, so are texts whose shortest code
+has more bits per byte: they are in no learned language.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ ORDER = 3  # bytes of context
 SAMPLE_ROWS = 2_000  # labelled rows read per run for training, at most
 SAMPLE_CHARS = 4_000  # characters taken from each of them
 BLOCK_CHARS = 1_000_000
+LIMIT_ROWS = 500  # labelled rows that the limit is set on, at most
+MARGIN = 3.0  # the limit, in code lengths that 99% of them do not exceed
 
 
 def windows(data: np.ndarray, width: int) -> np.ndarray:
@@ -95,8 +98,8 @@ def has_letter(texts: pd.Series) -> np.ndarray:
     return texts.str.contains(r"[^\W\d_]", regex=True, na=False).to_numpy(bool)
 
 
-def classify(texts: list[str], trees: dict[str, ContextTree]) -> tuple[list[str], np.ndarray]:
-    """Language and score of each non-empty text.
+def classify(texts: list[str], trees: dict[str, ContextTree]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and shortest code in bits per byte of each non-empty text.
 
     The score is the winner's share of the probability, with the code lengths
     taken per byte over a stretch of at most 50 bytes.
@@ -110,10 +113,21 @@ def classify(texts: list[str], trees: dict[str, ContextTree]) -> tuple[list[str]
     bits = np.stack([np.add.reduceat(trees[n].code_lengths(grams)[place], starts) for n in names])
     best = bits.argmin(axis=0)
     excess = (bits - bits.min(axis=0)) / sizes * np.minimum(sizes, 50)
-    return [names[b] for b in best], 1.0 / np.exp2(-excess).sum(axis=0)
+    return np.array(names, object)[best], 1.0 / np.exp2(-excess).sum(axis=0), bits.min(axis=0) / sizes
 
 
-def identify(docs: DataFrame, trees: dict[str, ContextTree], text: str = "text") -> DataFrame:
+def code_limit(labelled: DataFrame, trees: dict[str, ContextTree], text: str = "text", lang: str = "lang") -> float:
+    """Bits per byte far above those of ``labelled`` rows, which should not be trained on; infinite without any."""
+    sample = (labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
+              .select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(text).alias("at"))
+              .orderBy("at", "text").limit(LIMIT_ROWS).collect())
+    if not sample or not trees:
+        return np.inf
+    return MARGIN * float(np.quantile(classify([r.text for r in sample], trees)[2], 0.99))
+
+
+def identify(docs: DataFrame, trees: dict[str, ContextTree], text: str = "text",
+             limit: float = np.inf) -> DataFrame:
     """``docs`` with the columns lang_pred and score added (replaced where they exist)."""
     model = docs.sparkSession.sparkContext.broadcast(trees)  # bounded by the training sample
 
@@ -124,9 +138,9 @@ def identify(docs: DataFrame, trees: dict[str, ContextTree], text: str = "text")
             usable = np.flatnonzero(has_letter(texts)) if model.value else []
             chosen = texts.iloc[usable].tolist()
             for a, b in blocks(chosen, BLOCK_CHARS):
-                names, scores = classify(chosen[a:b], model.value)
-                out.iloc[usable[a:b], 0] = names
-                out.iloc[usable[a:b], 1] = scores
+                names, scores, bits = classify(chosen[a:b], model.value)
+                out.iloc[usable[a:b], 0] = np.where(bits <= limit, names, UNDETERMINED)
+                out.iloc[usable[a:b], 1] = np.where(bits <= limit, scores, 0.0)
             yield out
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
@@ -148,6 +162,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be determined, as they are."""
-    found = identify(docs, train(docs.where(~held_out())))
+    """Documents in one of the labelled languages, as they are."""
+    trees = train(docs.where(~held_out()))
+    found = identify(docs, trees, limit=code_limit(docs.where(held_out()), trees))
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

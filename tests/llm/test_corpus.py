@@ -163,6 +163,16 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == want[r.text] for r in found)
 
 
+def test_texts_in_no_learned_language_are_left_out(spark):
+    """Made-up languages; the texts without a label are in unknown letters or any letters."""
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices("abcde " if i % 2 else "cdefg ", k=80)), "ab"[i % 2]) for i in range(200)]
+    rows += [(200, "".join(rng.choices("жзийк ", k=80)), None), (201, None, None), (202, "12 -", None),
+             (203, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=80)), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, language.with_language(spark, docs, "").collect())) == rows[:200]
+
+
 def test_code_lengths_sum_to_a_probability():
     tree = language.ContextTree(["abracadabra", "banana"])
     context = int.from_bytes(b"\0an") << 8
