@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from brickyard.config import resolve_as_of
 from brickyard.functions.text import contains_ignore_case
 from brickyard.operators.profile import column_profile
-from brickyard.plans import checks, gold, refresh, reports
+from brickyard.plans import checks, costing, gold, refresh, reports
 from brickyard.plans import silver as silver_sql
 from brickyard.plans.silver import build_silver
 from brickyard.schemas import FEED_ORDER, schema_from_text
@@ -254,10 +254,16 @@ def order_fulfilment(spark, root, warehouse=None, as_of=None) -> DataFrame:
     return reports.order_fulfilment(f)
 
 
+def sales_at_product_version(spark, root, warehouse=None, as_of=None) -> DataFrame:
+    """Every sales line with the product version valid on its order date, its cost and the line's margin."""
+    run = _run(spark, root, warehouse, as_of)
+    return costing.sales_at_product_version(run.silver("crm_sales_details"), run.silver("crm_prd_info"))
+
+
 def product_price_history(spark, root, warehouse=None, as_of=None) -> DataFrame:
-    """Average, lowest and highest unit price per product and order month, against its cost."""
-    _, f, _, p = _gold3(spark, root, warehouse, as_of)
-    return reports.product_price_history(f, p)
+    """Average, lowest and highest unit price per product and order month, against the cost valid at each order."""
+    run = _run(spark, root, warehouse, as_of)
+    return costing.product_price_history(run.silver("crm_sales_details"), run.silver("crm_prd_info"))
 
 
 def product_report(spark, root, warehouse=None, as_of=None) -> DataFrame:

@@ -493,35 +493,3 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS lines
        avg(CAST(due_date - shipping_date AS DOUBLE)) AS avg_days_ship_to_due,
        count(*) FILTER (WHERE shipping_date > due_date) AS late_lines
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1"""
-
-
-def product_price_history(fact: DataFrame, dim_p: DataFrame) -> DataFrame:
-    """Unit price per product and order month against the product's cost.
-
-    Per product key and month of order date (rows with either NULL left
-    out): lines; avg_price, min_price, max_price over non-NULL prices;
-    product_cost from the dimension; avg_margin = avg_price - product_cost.
-    The fact is aggregated per (product, month) before meeting the dimension.
-    """
-    monthly = fact.filter(F.col("product_key").isNotNull() & F.col("order_date").isNotNull()) \
-        .groupBy("product_key", month_start("order_date").alias("month")).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.avg(F.col("price").cast("double")).alias("avg_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"))
-    cost = dim_p.select(F.col("product_key").alias("_pk"), "product_cost")
-    joined = monthly.join(cost, F.col("product_key") == F.col("_pk"), "left")
-    return joined.select("product_key", "month", "lines", "avg_price", "min_price", "max_price",
-                         "product_cost",
-                         (F.col("avg_price") - F.col("product_cost")).alias("avg_margin"))
-
-
-PRICE_HISTORY_SQL = _WITH_GOLD + """
-SELECT m.product_key, m.month, m.lines, m.avg_price, m.min_price, m.max_price, p.product_cost,
-       m.avg_price - p.product_cost AS avg_margin
-FROM (SELECT product_key, CAST(date_trunc('month', order_date) AS DATE) AS month,
-             count(*) AS lines, avg(CAST(price AS DOUBLE)) AS avg_price,
-             min(price) AS min_price, max(price) AS max_price
-      FROM fact_sales WHERE product_key IS NOT NULL AND order_date IS NOT NULL
-      GROUP BY 1, 2) m
-LEFT JOIN dim_products p ON m.product_key = p.product_key"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from brickyard.plans import checks, gold, jobs, reports, silver
+from brickyard.plans import checks, costing, gold, jobs, reports, silver
 from conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -17,7 +17,8 @@ CASES = {
     "sales_star": (jobs.sales_star, gold.SALES_STAR_SQL),
     "customer_history": (jobs.customer_history, gold.CUSTOMER_HISTORY_SQL),
     "order_fulfilment": (jobs.order_fulfilment, reports.ORDER_FULFILMENT_SQL),
-    "product_price_history": (jobs.product_price_history, reports.PRICE_HISTORY_SQL),
+    "product_price_history": (jobs.product_price_history, costing.PRICE_HISTORY_SQL),
+    "sales_at_product_version": (jobs.sales_at_product_version, costing.SALES_AT_VERSION_SQL),
     "rename_column": (jobs.rename_column, jobs.RENAMED_CUSTOMER_GENDER_SQL),
     "customer_search": (jobs.customer_search, jobs.CUSTOMER_NAME_SEARCH_SQL),
     "sales_quarantine": (jobs.sales_quarantine, checks.UNREADABLE_DATE_LINES_SQL),
