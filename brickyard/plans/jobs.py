@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from brickyard.config import resolve_as_of
 from brickyard.functions.text import contains_ignore_case
 from brickyard.operators.profile import column_profile
-from brickyard.plans import checks, costing, gold, refresh, reports
+from brickyard.plans import behaviour, checks, costing, gold, refresh, reports
 from brickyard.plans import silver as silver_sql
 from brickyard.plans.silver import build_silver
 from brickyard.schemas import FEED_ORDER, schema_from_text
-from brickyard.sources.feeds import feed_path, read_raw
+from brickyard.sources.feeds import feed_path, read_raw, read_side_table
 from brickyard.sources.store import LAYERS, TableStore, new_run_id
 from brickyard.streaming import sales as sales_stream
 
@@ -404,6 +404,27 @@ def sales_quarantine(spark, root, warehouse=None) -> DataFrame:
     return store.read("audit", "sales_quarantine", run_id)
 
 
+def customer_country_history(spark, root) -> DataFrame:
+    """Dated periods in which successive location loads delivered each customer in a country."""
+    return behaviour.customer_country_history(read_side_table(spark, root, "erp_loc_loads"))
+
+
+def customer_retention(spark, root, as_of=None) -> DataFrame:
+    """Customers of each first-order month that order again in each later month."""
+    return behaviour.customer_retention(read_raw(spark, root, "crm_sales_details"), resolve_as_of(spark, as_of))
+
+
+def products_bought_together(spark, root) -> DataFrame:
+    """Products ordered together, how often, and how much more often than by chance."""
+    return behaviour.products_bought_together(read_raw(spark, root, "crm_sales_details"))
+
+
+def returns_and_cancellations(spark, root) -> DataFrame:
+    """Negative sales lines per product and month: returns, cancellations, entry errors or unclear."""
+    return behaviour.returns_and_cancellations(read_raw(spark, root, "crm_sales_details"),
+                                               read_side_table(spark, root, "crm_sales_notes"))
+
+
 def approx_column_profile(spark, root) -> DataFrame:
     """Rows, NULLs and an estimated number of distinct values for every raw column, in one pass per table."""
     parts = [column_profile(read_raw(spark, root, n), n) for n in FEED_ORDER]

@@ -52,6 +52,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "erp_px_cat_g1v2": schema_from_text("id string, cat string, subcat string, maintenance string"),
 }
 
+# Tables delivered beside the nightly feeds, which are no part of the warehouse layers.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "crm_sales_notes": schema_from_text("nte_ord_num string, nte_prd_key string, nte_kind string"),
+    "erp_loc_loads": schema_from_text("cid string, cntry string, load_dt date"),
+}
+
 # Load order of the raw layer.
 FEED_ORDER: tuple[str, ...] = tuple(RAW_SCHEMAS)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brickyard.functions.dates import failed_date_text, is_present_text, parse_date_text
-from brickyard.schemas import DATE_TEXT_COLUMNS, RAW_SCHEMAS
+from brickyard.schemas import DATE_TEXT_COLUMNS, RAW_SCHEMAS, SIDE_SCHEMAS
 
 FORMATS = ("parquet", "csv")
 
@@ -124,3 +124,8 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
              multi_line: bool = False) -> DataFrame:
     """Read raw feed ``name`` with its declared schema only."""
     return read_feed(spark, root, name, fmt, multi_line).drop("_failed_values")
+
+
+def read_side_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table delivered beside the feeds with its declared schema."""
+    return conform(spread(spark.read.parquet(feed_path(root, name))), SIDE_SCHEMAS[name])

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 FEEDS = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12",
-         "erp_loc_a101", "erp_px_cat_g1v2")
+         "erp_loc_a101", "erp_px_cat_g1v2", "crm_sales_notes", "erp_loc_loads")
 AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 

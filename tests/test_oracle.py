@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from brickyard.plans import checks, costing, gold, jobs, reports, silver
+from brickyard.plans import behaviour, checks, costing, gold, jobs, reports, silver
 from conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -18,6 +18,10 @@ CASES = {
     "customer_history": (jobs.customer_history, gold.CUSTOMER_HISTORY_SQL),
     "order_fulfilment": (jobs.order_fulfilment, reports.ORDER_FULFILMENT_SQL),
     "product_price_history": (jobs.product_price_history, costing.PRICE_HISTORY_SQL),
+    "customer_country_history": (jobs.customer_country_history, behaviour.COUNTRY_PERIODS_SQL),
+    "customer_retention": (jobs.customer_retention, behaviour.RETENTION_SQL),
+    "products_bought_together": (jobs.products_bought_together, behaviour.BOUGHT_TOGETHER_SQL),
+    "returns_and_cancellations": (jobs.returns_and_cancellations, behaviour.RETURNS_SQL),
     "sales_at_product_version": (jobs.sales_at_product_version, costing.SALES_AT_VERSION_SQL),
     "rename_column": (jobs.rename_column, jobs.RENAMED_CUSTOMER_GENDER_SQL),
     "customer_search": (jobs.customer_search, jobs.CUSTOMER_NAME_SEARCH_SQL),
