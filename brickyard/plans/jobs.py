@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from brickyard.operators.profile import column_profile
 from brickyard.plans import behaviour, checks, costing, gold, refresh, reports
 from brickyard.plans import silver as silver_sql
 from brickyard.plans.silver import build_silver
-from brickyard.schemas import FEED_ORDER, schema_from_text
+from brickyard.schemas import FEED_ORDER, LAYER_SCHEMAS, schema_from_text
+from brickyard.sources.catalog import publish_versions
 from brickyard.sources.feeds import feed_path, read_raw, read_side_table
 from brickyard.sources.store import LAYERS, TableStore, new_run_id
 from brickyard.streaming import sales as sales_stream
@@ -45,6 +47,15 @@ def _run(spark, root, warehouse=None, as_of=None) -> refresh.Run:
     return refresh.current_run(spark, root, warehouse, as_of)
 
 
+def _cleaned(spark, root, warehouse=None, as_of=None) -> Callable[[str], DataFrame]:
+    """Cleaned tables by name: those of the published run, or else cleaned from their feed, one by one."""
+    run = refresh.published_run(spark, root, warehouse, as_of)
+    if run is not None:
+        return run.silver
+    refresh.open_store(spark, warehouse)
+    return lambda name: build_silver(name, read_raw(spark, root, name), resolve_as_of(spark, as_of), _now())
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
@@ -59,6 +70,7 @@ def load_bronze(spark: SparkSession, root: str, warehouse: str | None = None,
     store = refresh.open_store(spark, warehouse)
     run_id = new_run_id()
     refresh.load_bronze(spark, root, store, run_id, fmt, multi_line)
+    publish_versions(spark, store, {("bronze", n): run_id for n in FEED_ORDER})
     run = refresh.Run(store, run_id, resolve_as_of(spark))
     return refresh.table_sizes(run, [("bronze", n) for n in FEED_ORDER]) \
         .select("table_name", F.col("rows").alias("rows_loaded"))
@@ -70,6 +82,7 @@ def load_report(spark: SparkSession, root: str, warehouse: str | None = None,
     store = refresh.open_store(spark, warehouse)
     run_id = new_run_id()
     refresh.load_bronze(spark, root, store, run_id, fmt)
+    publish_versions(spark, store, {("bronze", n): run_id for n in FEED_ORDER})
     return store.read("audit", "load_report", run_id)
 
 
@@ -78,6 +91,7 @@ def _silver_job(spark, root, name, warehouse=None, as_of=None) -> DataFrame:
     store = refresh.open_store(spark, warehouse)
     run_id = new_run_id()
     store.write(build_silver(name, read_raw(spark, root, name), as_of, _now()), "silver", name, run_id)
+    publish_versions(spark, store, {("silver", name): run_id})
     return store.read("silver", name, run_id)
 
 
@@ -117,6 +131,7 @@ def load_silver(spark, root, warehouse=None, as_of=None) -> DataFrame:
     store = refresh.open_store(spark, warehouse)
     run_id = new_run_id()
     refresh.load_silver(store, run_id, lambda n: read_raw(spark, root, n), as_of, _now())
+    publish_versions(spark, store, {("silver", n): run_id for n in FEED_ORDER})
     run = refresh.Run(store, run_id, as_of)
     return refresh.table_sizes(run, [("silver", n) for n in FEED_ORDER]).select("table_name", "rows")
 
@@ -256,14 +271,14 @@ def order_fulfilment(spark, root, warehouse=None, as_of=None) -> DataFrame:
 
 def sales_at_product_version(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Every sales line with the product version valid on its order date, its cost and the line's margin."""
-    run = _run(spark, root, warehouse, as_of)
-    return costing.sales_at_product_version(run.silver("crm_sales_details"), run.silver("crm_prd_info"))
+    cleaned = _cleaned(spark, root, warehouse, as_of)
+    return costing.sales_at_product_version(cleaned("crm_sales_details"), cleaned("crm_prd_info"))
 
 
 def product_price_history(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Average, lowest and highest unit price per product and order month, against the cost valid at each order."""
-    run = _run(spark, root, warehouse, as_of)
-    return costing.product_price_history(run.silver("crm_sales_details"), run.silver("crm_prd_info"))
+    cleaned = _cleaned(spark, root, warehouse, as_of)
+    return costing.product_price_history(cleaned("crm_sales_details"), cleaned("crm_prd_info"))
 
 
 def product_report(spark, root, warehouse=None, as_of=None) -> DataFrame:
@@ -447,52 +462,52 @@ def preview(spark, root, table: str = "crm_sales_details", n: int = 10) -> DataF
 # -- checks on cleaned and gold tables ----------------------------------------------
 def dq_null_values(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Which of the listed raw and cleaned columns hold any NULL."""
-    run = _run(spark, root, warehouse, as_of)
-    tables = {(layer, t): (read_raw(spark, root, t) if layer == "bronze" else run.silver(t))
+    cleaned = _cleaned(spark, root, warehouse, as_of)
+    tables = {(layer, t): (read_raw(spark, root, t) if layer == "bronze" else cleaned(t))
               for layer, t, _ in checks.NULL_CHECKED_COLUMNS}
     return checks.dq_null_values(tables)
 
 
 def dq_key_coverage(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Cleaned demographics rows whose customer number matches a cleaned customer, and all rows."""
-    run = _run(spark, root, warehouse, as_of)
-    return checks.dq_key_coverage(run.silver("erp_cust_az12"), run.silver("crm_cust_info"))
+    cleaned = _cleaned(spark, root, warehouse, as_of)
+    return checks.dq_key_coverage(cleaned("erp_cust_az12"), cleaned("crm_cust_info"))
 
 
 def dq_join_fanout(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Customer and product ids that become repeated after the dimension enrichment joins."""
-    run = _run(spark, root, warehouse, as_of)
-    return checks.dq_join_fanout(run.silver("crm_cust_info"), run.silver("erp_cust_az12"),
-                                 run.silver("erp_loc_a101"), run.silver("crm_prd_info"),
-                                 run.silver("erp_px_cat_g1v2"))
+    cleaned = _cleaned(spark, root, warehouse, as_of)
+    return checks.dq_join_fanout(cleaned("crm_cust_info"), cleaned("erp_cust_az12"),
+                                 cleaned("erp_loc_a101"), cleaned("crm_prd_info"),
+                                 cleaned("erp_px_cat_g1v2"))
 
 
 def dq_source_conflicts(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Distinct CRM and ERP gender pairs that disagree, with the gender the dimension resolves."""
-    run = _run(spark, root, warehouse, as_of)
-    return checks.dq_source_conflicts(run.silver("crm_cust_info"), run.silver("erp_cust_az12"))
+    cleaned = _cleaned(spark, root, warehouse, as_of)
+    return checks.dq_source_conflicts(cleaned("crm_cust_info"), cleaned("erp_cust_az12"))
 
 
 def dq_leftover_prefix(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Cleaned demographics customer numbers that still start with NAS."""
-    return checks.dq_leftover_prefix(_run(spark, root, warehouse, as_of).silver("erp_cust_az12"))
+    return checks.dq_leftover_prefix(_cleaned(spark, root, warehouse, as_of)("erp_cust_az12"))
 
 
 def dq_gender_labels(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Cleaned demographics rows whose gender is not one of the three labels (expected empty)."""
-    return checks.dq_gender_labels(_run(spark, root, warehouse, as_of).silver("erp_cust_az12"))
+    return checks.dq_gender_labels(_cleaned(spark, root, warehouse, as_of)("erp_cust_az12"))
 
 
 def dq_amount_identity(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Cleaned sales lines whose amount is missing, not positive, or not quantity x price."""
     return checks.dq_amount_identity(
-        _run(spark, root, warehouse, as_of).silver("crm_sales_details"))
+        _cleaned(spark, root, warehouse, as_of)("crm_sales_details"))
 
 
 def dq_positive(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """NULL, zero or negative values in cleaned cost and raw amount, quantity and price, per column."""
-    run = _run(spark, root, warehouse, as_of)
-    return checks.dq_positive(run.silver("crm_prd_info"), read_raw(spark, root, "crm_sales_details"))
+    cleaned = _cleaned(spark, root, warehouse, as_of)
+    return checks.dq_positive(cleaned("crm_prd_info"), read_raw(spark, root, "crm_sales_details"))
 
 
 def dq_referential_integrity(spark, root, warehouse=None, as_of=None) -> DataFrame:
@@ -521,18 +536,18 @@ def dq_row_counts(spark, root, warehouse=None, as_of=None) -> DataFrame:
 
 def dq_scorecard(spark, root, warehouse=None, as_of=None) -> DataFrame:
     """Store and return the scorecard of the row-level sales and product checks."""
-    run = _run(spark, root, warehouse, as_of)
+    store = refresh.open_store(spark, warehouse)
     card = checks.dq_scorecard(read_raw(spark, root, "crm_sales_details"),
-                               run.silver("crm_sales_details"),
-                               read_raw(spark, root, "crm_prd_info"), run.as_of)
+                               _cleaned(spark, root, warehouse, as_of)("crm_sales_details"),
+                               read_raw(spark, root, "crm_prd_info"), resolve_as_of(spark, as_of))
     run_id = new_run_id()
-    run.store.write(card.coalesce(1), "audit", "dq_scorecard", run_id)
-    return run.store.read("audit", "dq_scorecard", run_id)
+    store.write(card.coalesce(1), "audit", "dq_scorecard", run_id)
+    return store.read("audit", "dq_scorecard", run_id)
 
 
 def customer_search(spark, root, q: str = DEFAULT_SEARCH, warehouse=None, as_of=None) -> DataFrame:
     """Cleaned customers whose first or last name contains ``q`` (any letter case)."""
-    cust = _run(spark, root, warehouse, as_of).silver("crm_cust_info")
+    cust = _cleaned(spark, root, warehouse, as_of)("crm_cust_info")
     return cust.filter(contains_ignore_case("cst_firstname", q)
                        | contains_ignore_case("cst_lastname", q)).drop("dwh_create_date")
 
@@ -543,17 +558,11 @@ DESCRIBE_SCHEMA = schema_from_text(
 
 
 def describe_layer(spark, root, warehouse=None, as_of=None) -> DataFrame:
-    """Columns and types of every stored table of each layer, read from the catalog
-    entries of the current published run."""
-    _run(spark, root, warehouse, as_of)
-    rows = []
-    for layer in LAYERS:
-        for table in spark.catalog.listTables(layer):
-            if table.tableType == "VIEW":
-                continue
-            name = f"{layer}.{table.name}"
-            for pos, column in enumerate(spark.catalog.listColumns(name), start=1):
-                rows.append((layer, table.name, pos, column.name, column.dataType))
+    """Columns and types of every stored table of each layer of the current published run."""
+    run = _run(spark, root, warehouse, as_of)
+    rows = [(layer, table, at, column.name, column.dataType.simpleString())
+            for layer in LAYERS for table in sorted(LAYER_SCHEMAS[layer])
+            for at, column in enumerate(run.table(layer, table).schema.fields, start=1)]
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
@@ -561,8 +570,8 @@ def rename_stored_column(store: TableStore, layer: str, table: str, old: str, ne
                          run_id: str | None = None) -> str:
     """Write a new version of ``layer.table`` with one column renamed; returns its run id.
 
-    Readers see the previous version until the new one is committed, then the
-    whole new one.
+    Readers of the table see it under its old name until the new version is written, and
+    then whole under the new one.
     """
     current = store.read(layer, table)
     if old not in current.columns:
@@ -570,7 +579,9 @@ def rename_stored_column(store: TableStore, layer: str, table: str, old: str, ne
     if new in current.columns:
         raise ValueError(f"{layer}.{table} already has a column {new!r}")
     run_id = run_id or new_run_id()
-    store.write(current.withColumnRenamed(old, new), layer, table, run_id)
+    renamed = current.withColumnRenamed(old, new)
+    store.write(renamed, layer, table, run_id)
+    publish_versions(store.spark, store, {(layer, table): run_id}, {(layer, table): renamed.schema})
     return run_id
 
 
@@ -585,10 +596,10 @@ def rename_column(spark, root, table: str = "crm_cust_info", old: str = "cst_gnd
 
 # -- streaming --------------------------------------------------------------------
 def _stream_dirs(spark, source: str, warehouse, job) -> tuple[str, str]:
-    """Table and checkpoint folders of a stream: one per source location and code
-    version, so files that arrive later are picked up by the same stream."""
+    """Table and checkpoint folders of a stream: one per source location, so files that arrive
+    later are picked up by the same stream, whatever changed in the code since."""
     store = refresh.open_store(spark, warehouse)
-    key = hashlib.sha1(f"{source}|{refresh.code_version()}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(source.encode()).hexdigest()[:16]
     base = f"{store.root}/streams/{job}/{key}"
     return f"{base}/table", f"{base}/_checkpoint"
 

@@ -36,8 +36,6 @@ REPORT_SCHEMA = schema_from_text("table_name string, rows_loaded bigint, failed_
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 # Independent table builds submitted at once (cleaned tables, dimensions).
 MAX_CONCURRENT_JOBS = 6
-# Session setting recording which run the catalog tables point at.
-CATALOG_RUN_CONF = "spark.brickyard.catalogRun"
 
 
 @dataclasses.dataclass
@@ -211,27 +209,25 @@ def warehouse_refresh(spark: SparkSession, feeds_root: str, warehouse: str | Non
             done.result()
     publish_gold(store, run_id)
     store.publish(run_id, state)
-    _ensure_catalog(spark, store, run_id)
+    publish_catalog(spark, store, run_id)
     return Run(store, run_id, as_of)
 
 
-def _ensure_catalog(spark: SparkSession, store: TableStore, run_id: str) -> None:
-    """Point the session catalog at ``run_id`` unless it already does."""
-    marker = f"{store.root}|{run_id}"
-    if spark.conf.get(CATALOG_RUN_CONF, None) != marker:
-        publish_catalog(spark, store, run_id)
-        spark.conf.set(CATALOG_RUN_CONF, marker)
+def published_run(spark: SparkSession, feeds_root: str, warehouse: str | None = None,
+                  as_of: dt.datetime | str | None = None, fmt: str = "parquet") -> Run | None:
+    """The newest published run for these feeds, as_of and code, if there is one."""
+    as_of = resolve_as_of(spark, as_of)
+    store = open_store(spark, warehouse)
+    run_id = store.published_run(source_state(store, feeds_root, fmt, as_of))
+    return None if run_id is None else Run(store, run_id, as_of)
 
 
 def current_run(spark: SparkSession, feeds_root: str, warehouse: str | None = None,
                 as_of: dt.datetime | str | None = None, fmt: str = "parquet") -> Run:
     """The newest published run for these feeds, as_of and code; refreshed if none."""
-    as_of = resolve_as_of(spark, as_of)
-    store = open_store(spark, warehouse)
-    run_id = store.published_run(source_state(store, feeds_root, fmt, as_of))
-    if run_id is not None:
-        _ensure_catalog(spark, store, run_id)
-        return Run(store, run_id, as_of)
+    run = published_run(spark, feeds_root, warehouse, as_of, fmt)
+    if run is not None:
+        return run
     return warehouse_refresh(spark, feeds_root, warehouse, as_of, fmt)
 
 

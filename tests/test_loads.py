@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 from collections import Counter
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from brickyard.plans import jobs, refresh
 from brickyard.plans.silver import clean_sales_columns
 from brickyard.schemas import FEED_ORDER, GOLD_SCHEMAS, SILVER_SCHEMAS
+from brickyard.sources import catalog
 from brickyard.sources.feeds import read_feed, read_raw
 from brickyard.sources.store import TableStore, new_run_id
 from brickyard.streaming import sales as sales_stream
@@ -140,15 +142,57 @@ def test_streams_resume_without_loss_or_repeats(spark, scratch):
     assert _bag(totals) == _bag(sales_stream.daily_totals(expected))
 
 
-def test_catalog_names_the_published_run(spark, scratch):
+def test_readers_by_name_follow_what_is_published(spark, scratch):
     source = data_dir("sf0.001")
     wh = _fresh(scratch, "catalog")
     first = refresh.warehouse_refresh(spark, source, wh)
     assert _bag(spark.table("gold.fact_sales")) == _bag(first.gold("fact_sales"))
     assert _bag(spark.table("gold.sales_star")) == _bag(jobs.sales_star(spark, source, wh))
-    second = refresh.warehouse_refresh(spark, source, wh)
-    location = spark.sql("DESCRIBE TABLE EXTENDED silver.crm_cust_info") \
-        .filter("col_name = 'Location'").first().data_type
-    assert location.rstrip("/").endswith(second.run_id)
-    names = {t.name for t in spark.catalog.listTables("bronze")}
-    assert names == set(FEED_ORDER)
+    assert set(catalog.current_versions(spark).values()) >= {first.run_id}
+    assert {t.name for t in spark.catalog.listTables("bronze")} == set(FEED_ORDER)
+    stamp = spark.table("silver.erp_cust_az12").first().dwh_create_date
+    time.sleep(1.1)  # load times are whole seconds
+    jobs.silver_demographics(spark, source, wh)
+    assert spark.table("silver.erp_cust_az12").first().dwh_create_date > stamp
+    jobs.rename_column(spark, source, warehouse=wh)
+    assert "cst_gender" in spark.table("bronze.crm_cust_info").columns
+    jobs.load_bronze(spark, source, wh)
+    assert "cst_gndr" in spark.table("bronze.crm_cust_info").columns
+    assert spark.table("bronze.crm_cust_info").count() == first.bronze("crm_cust_info").count()
+
+
+def test_a_publish_that_stops_shows_one_run(spark, scratch, monkeypatch):
+    source = data_dir("sf0.001")
+    wh = _fresh(scratch, "stopped")
+    refresh.warehouse_refresh(spark, source, wh)
+    tables = ("fact_sales", "dim_customers", "dim_products")
+
+    def shown():
+        """The run whose files each gold view reads."""
+        return {spark.table(f"gold.{t}").selectExpr("input_file_name() as f").first().f.split("/")[-2] for t in tables}
+
+    before = shown()
+    assert len(before) == 1
+    register = catalog._register_version
+
+    def stops(session, store, layer, table, *rest):
+        if table == "dim_products":
+            raise RuntimeError("stopped")
+        return register(session, store, layer, table, *rest)
+
+    monkeypatch.setattr(catalog, "_register_version", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.warehouse_refresh(spark, source, wh)
+    assert shown() == before
+    monkeypatch.undo()
+    after = refresh.warehouse_refresh(spark, source, wh)
+    assert shown() == {after.run_id}
+
+
+def test_checks_of_cleaned_tables_do_not_refresh_the_warehouse(spark, scratch):
+    source = data_dir("odd")
+    wh = _fresh(scratch, "unbuilt")
+    assert jobs.dq_gender_labels(spark, source, wh).count() == 0
+    assert jobs.dq_key_coverage(spark, source, wh).count() == 1
+    store = TableStore(spark, wh)
+    assert store.published_run() is None and not store.tables("bronze")
