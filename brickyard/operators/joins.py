@@ -9,13 +9,16 @@ sizes.  Keys that hold a large share of one side are found from a sample
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickyard.operators.sizing import range_partitions
 
 
 def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-              hot_keys: list | None = None) -> DataFrame:
+              hot_keys: dict | None = None) -> DataFrame:
     """Rows of ``left`` with no match in ``right`` (``NOT EXISTS``); NULL left keys stay.
 
     The right side is reduced to its distinct keys first (repeats cannot change
@@ -23,7 +26,7 @@ def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     ``hot_keys`` of the left side, if given, are salted over many tasks.
     """
     r = right.select(F.col(right_key).alias("_anti_key")).distinct()
-    return salted_left_join(left, r, left_key, "_anti_key", hot_keys or [], how="left_anti")
+    return salted_left_join(left, r, left_key, "_anti_key", hot_keys or {}, how="left_anti")
 
 
 def not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -53,33 +56,32 @@ HOT_KEY_SAMPLE_FRACTION = 0.01
 
 
 def find_hot_keys(df: DataFrame, key: str, min_share: float | None = None,
-                  sample_fraction: float | None = None, seed: int = 29) -> list:
-    """Non-NULL keys holding at least ``min_share`` of a row sample.
+                  sample_fraction: float | None = None, partitions: int | None = None, seed: int = 29) -> dict:
+    """Non-NULL keys holding at least ``min_share`` of a row sample, with the tasks each should fill.
 
-    At most ``1 / min_share`` keys can qualify, so the list taken to the driver
-    is bounded whatever the data size.  The sample is aggregated on the
-    executors; only per-key counts above the threshold come back.
+    A key gets as many tasks as its share of ``partitions``, which follow the size of ``df``, so a
+    salted key leaves no task with more rows than others have.  At most ``1 / min_share`` keys can
+    qualify, so what reaches the driver is bounded whatever the data size; the sample is
+    aggregated on the executors.
     """
     min_share = HOT_KEY_MIN_SHARE if min_share is None else min_share
     sample_fraction = HOT_KEY_SAMPLE_FRACTION if sample_fraction is None else sample_fraction
-    sample = df.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()) \
-               .sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
-    threshold = max(2, min_share * total)
-    return [r["_k"] for r in counts.filter(F.col("_n") >= threshold).select("_k").collect()]
+    counts = (df.select(F.col(key).alias("_k")).sample(fraction=sample_fraction, seed=seed)
+              .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
+    share = F.col("_n") / F.sum("_n").over(Window.partitionBy())
+    hot = (counts.filter(F.col("_k").isNotNull()).withColumn("_share", share)
+           .filter((F.col("_share") >= min_share) & (F.col("_n") > 1)).collect())
+    partitions = partitions or (range_partitions(df) if hot else 1)
+    return {r["_k"]: math.ceil(r["_share"] * partitions) for r in hot}
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                     hot_keys: list, buckets: int = 32, hot_side: str = "left",
-                     how: str = "left") -> DataFrame:
-    """Left equi-join that spreads each hot key over ``buckets`` tasks.
+                     hot_keys: dict, hot_side: str = "left", how: str = "left") -> DataFrame:
+    """Left equi-join that spreads each of ``hot_keys`` over the number of tasks given for it.
 
-    ``hot_side="left"``: left rows of a hot key get a random salt in
-    ``[0, buckets)`` and the right rows of that key are copied once per salt
-    value.  ``hot_side="right"``: the right rows of a hot key are salted and the
+    ``hot_side="left"``: left rows of a hot key get a random salt below its number of tasks
+    and the right rows of that key are copied once per salt value.
+    ``hot_side="right"``: the right rows of a hot key are salted and the
     left rows copied; copies that land in a salt with no right row are dropped,
     which keeps left-join semantics because a hot key always has right rows.
     Other keys keep salt 0.  Either way every left row meets every right row of
@@ -90,18 +92,21 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     on the left): a salted left row finds a right row of its key exactly when
     the unsalted row would.
     """
+    hot_keys = {key: tasks for key, tasks in hot_keys.items() if tasks > 1}
     if not hot_keys:
         return left.join(right, F.col(left_key) == F.col(right_key), how)
     if hot_side not in ("left", "right"):
         raise ValueError("hot_side must be 'left' or 'right'")
     if how not in ("left", "left_semi", "left_anti") or (how != "left" and hot_side != "left"):
         raise ValueError("salting supports left joins, and semi or anti joins salted on the left")
-    random_salt = (F.rand(seed=31) * buckets).cast("int")
-    every_salt = F.sequence(F.lit(0), F.lit(buckets - 1))
+
+    def tasks(key: str) -> Column:
+        known = F.create_map(*[F.lit(v) for pair in hot_keys.items() for v in pair])
+        return F.coalesce(F.try_element_at(known, F.col(key)), F.lit(1))
+
     salted_key, copied_key = (left_key, right_key) if hot_side == "left" else (right_key, left_key)
-    salt = F.when(F.col(salted_key).isin(hot_keys), random_salt).otherwise(F.lit(0))
-    copies = F.explode(F.when(F.col(copied_key).isin(hot_keys), every_salt)
-                        .otherwise(F.array(F.lit(0))))
+    salt = F.floor(F.rand(seed=31) * tasks(salted_key)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), tasks(copied_key) - 1))
     if hot_side == "left":
         salted_left, salted_right = left.withColumn("_salt_l", salt), right.withColumn("_salt_r", copies)
     else:
@@ -111,6 +116,6 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     if how != "left":
         return joined.drop("_salt_l")
     if hot_side == "right":
-        joined = joined.filter(~F.coalesce(F.col(left_key).isin(hot_keys), F.lit(False))
+        joined = joined.filter(~F.coalesce(F.col(left_key).isin(list(hot_keys)), F.lit(False))
                                | F.col("_salt_r").isNotNull())
     return joined.drop("_salt_l", "_salt_r")

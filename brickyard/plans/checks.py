@@ -296,16 +296,29 @@ def dq_gender_labels(silver_demo: DataFrame) -> DataFrame:
     return silver_demo.filter(~ok).select("cid", "gen")
 
 
+def _joined_rows(rows: DataFrame, key: Column, *lookups: tuple[DataFrame, Column]) -> DataFrame:
+    """``rows`` with ``n``, the rows that left joins with the lookups would make of each.
+
+    A lookup is reduced to the number of rows per key, so no joined pair is built.
+    """
+    n = F.lit(1).cast("bigint")
+    for i, (lookup, on) in enumerate(lookups):
+        counts = lookup.groupBy(on.alias(f"_k{i}")).agg(F.count(F.lit(1)).alias(f"_n{i}"))
+        rows = rows.join(counts, key == F.col(f"_k{i}"), "left")
+        n = n * F.coalesce(f"_n{i}", F.lit(1))
+    return rows.withColumn("n", n)
+
+
 def dq_join_fanout(silver_cust: DataFrame, silver_demo: DataFrame, silver_loc: DataFrame,
                    silver_prd: DataFrame, silver_cat: DataFrame, threshold: int = 1) -> DataFrame:
     """Ids whose row count after the enrichment joins exceeds ``threshold``."""
-    cust = gold.enrich_customers(silver_cust, silver_demo, silver_loc) \
-        .groupBy(F.col("cst_id").alias("id")).agg(F.count(F.lit(1)).alias("n")) \
-        .select(F.lit("customer").alias("entity"), "id", "n")
-    prod = gold.enrich_products(silver_prd, silver_cat) \
-        .groupBy(F.col("prd_id").alias("id")).agg(F.count(F.lit(1)).alias("n")) \
-        .select(F.lit("product").alias("entity"), "id", "n")
-    return cust.unionByName(prod).filter(F.col("n") > threshold)
+    number = keys.join_key("cid")
+    cust = _joined_rows(silver_cust.select("cst_id", keys.join_key("cst_key").alias("_key")), F.col("_key"),
+                        (silver_demo, number), (silver_loc, number))
+    prod = _joined_rows(silver_prd.select("prd_id", "cat_id"), F.col("cat_id"), (silver_cat, F.col("id")))
+    sums = [df.groupBy(F.lit(entity).alias("entity"), F.col(key).alias("id")).agg(F.sum("n").alias("n"))
+            for entity, df, key in (("customer", cust, "cst_id"), ("product", prod, "prd_id"))]
+    return sums[0].unionByName(sums[1]).filter(F.col("n") > threshold)
 
 
 def dq_source_conflicts(silver_cust: DataFrame, silver_demo: DataFrame) -> DataFrame:

@@ -19,11 +19,6 @@ from brickyard.operators.surrogate import assign_surrogate_key
 from brickyard.operators.versions import current_versions
 from brickyard.plans.silver import SILVER_CTES, customer_columns
 
-# Largest lookup (natural key -> surrogate key) broadcast to the fact join.
-# The row count is known exactly from the dimension's write, so the broadcast
-# size is proven; larger dimensions use a shuffled join with hot keys salted.
-MAX_BROADCAST_LOOKUP_ROWS = 2_000_000
-
 
 def enrich_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
     """Cleaned customers with every demographics and location row of their number.
@@ -87,36 +82,18 @@ def dim_products(prod: DataFrame, cat: DataFrame, checkpoint_root: str | None =
                                 checkpoint_root=checkpoint_root)
 
 
-def _lookup_join(lines: DataFrame, dim: DataFrame, line_key: str, natural: str, surrogate: str,
-                 rows: int | None, hot_keys) -> DataFrame:
-    """Left-join the dimension's (natural key, surrogate key) pairs to the lines.
-
-    Within :data:`MAX_BROADCAST_LOOKUP_ROWS` (an exact count) the pairs are
-    broadcast and the lines are not shuffled.  Beyond it the join shuffles, and
-    keys that hold a large share of the lines are salted so that no task
-    receives a hot key's lines alone.
-    """
-    lookup = dim.select(F.col(natural).alias("_nk"), F.col(surrogate))
-    if rows is not None and rows <= MAX_BROADCAST_LOOKUP_ROWS:
-        joined = lines.join(F.broadcast(lookup), F.col(line_key) == F.col("_nk"), "left")
-    else:
-        joined = salted_left_join(lines, lookup, line_key, "_nk", hot_keys())
-    return joined.drop("_nk")
-
-
-def fact_sales(sales: DataFrame, dim_p: DataFrame, dim_c: DataFrame,
-               product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
+def fact_sales(sales: DataFrame, dim_p: DataFrame, dim_c: DataFrame) -> DataFrame:
     """Sales lines with product and customer surrogate keys in place of natural keys.
 
-    ``product_rows`` / ``customer_rows`` are the dimensions' exact row counts
-    when known (observed while writing them); they decide between a broadcast
-    lookup and a shuffled, hot-key-salted one.  Hot keys are sampled from the
-    sales lines themselves, never from an intermediate join.
+    Spark picks the join from the sizes it measures.  Keys that hold a large share of the lines
+    are spread over tasks in proportion to it; they are sampled from the sales lines
+    themselves, never from an intermediate join.
     """
-    with_product = _lookup_join(sales, dim_p, "sls_prd_key", "product_number", "product_key",
-                                product_rows, lambda: find_hot_keys(sales, "sls_prd_key"))
-    joined = _lookup_join(with_product, dim_c, "sls_cust_id", "customer_id", "customer_key",
-                          customer_rows, lambda: find_hot_keys(sales, "sls_cust_id"))
+    joined = sales
+    for dim, line_key, natural, surrogate in ((dim_p, "sls_prd_key", "product_number", "product_key"),
+                                              (dim_c, "sls_cust_id", "customer_id", "customer_key")):
+        lookup = dim.select(F.col(natural).alias("_nk"), surrogate)
+        joined = salted_left_join(joined, lookup, line_key, "_nk", find_hot_keys(sales, line_key)).drop("_nk")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),

@@ -157,23 +157,14 @@ def publish_gold(store: TableStore, run_id: str) -> None:
     def s(name: str) -> DataFrame:
         return store.read("silver", name, run_id)
 
-    def write_dimension(name: str, build):
-        def task() -> int:
-            obs = Observation(f"gold_{name}")
-            store.write(build().observe(obs, F.count(F.lit(1)).alias("rows")), "gold", name, run_id)
-            return int(obs.get["rows"])
-        return task
-
-    counts = _run_concurrently({
-        "dim_customers": write_dimension("dim_customers", lambda: gold.dim_customers(
-            s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"), store.root)),
-        "dim_products": write_dimension("dim_products", lambda: gold.dim_products(
-            s("crm_prd_info"), s("erp_px_cat_g1v2"), store.root)),
+    _run_concurrently({
+        "dim_customers": lambda: store.write(gold.dim_customers(
+            s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"), store.root), "gold", "dim_customers", run_id),
+        "dim_products": lambda: store.write(gold.dim_products(
+            s("crm_prd_info"), s("erp_px_cat_g1v2"), store.root), "gold", "dim_products", run_id),
     })
     fact = gold.fact_sales(s("crm_sales_details"), store.read("gold", "dim_products", run_id),
-                           store.read("gold", "dim_customers", run_id),
-                           product_rows=counts["dim_products"],
-                           customer_rows=counts["dim_customers"])
+                           store.read("gold", "dim_customers", run_id))
     store.write(fact, "gold", "fact_sales", run_id)
 
 

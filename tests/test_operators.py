@@ -125,27 +125,29 @@ def test_salted_join_equals_plain_join(spark):
         + [(1, 7)] * 50
     left = spark.createDataFrame(lines, "k int, v int")
     right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "rk int, name string")
-    hot = find_hot_keys(left, "k", sample_fraction=1.0, min_share=0.3)
-    assert hot == [1]
-    salted = salted_left_join(left, right, "k", "rk", hot, buckets=5)
+    hot = find_hot_keys(left, "k", sample_fraction=1.0, min_share=0.3, partitions=6)
+    assert hot == {1: 6}  # 95% of the rows fill six of six tasks
+    salted = salted_left_join(left, right, "k", "rk", hot)
     plain = left.join(right, left.k == right.rk, "left")
     assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
 
 
-def test_fact_without_broadcast_matches_broadcast(spark, monkeypatch):
+def test_fact_is_the_same_under_forced_skew_and_shuffled_joins(spark, monkeypatch):
     from conftest import data_dir
     from brickyard.plans import gold, refresh
     run = refresh.current_run(spark, data_dir("sf0.001"))
     sales = run.silver("crm_sales_details")
     dim_p, dim_c = run.gold("dim_products"), run.gold("dim_customers")
     expected = Counter(tuple(r) for r in run.gold("fact_sales").collect())
-    monkeypatch.setattr(gold, "MAX_BROADCAST_LOOKUP_ROWS", -1)
+    monkeypatch.setattr("brickyard.operators.joins.range_partitions", lambda df: 400)
     monkeypatch.setattr("brickyard.operators.joins.HOT_KEY_SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr("brickyard.operators.joins.HOT_KEY_MIN_SHARE", 0.005)
     from brickyard.operators.joins import find_hot_keys
-    assert find_hot_keys(sales, "sls_prd_key")
-    fact = gold.fact_sales(sales, dim_p, dim_c, product_rows=10**9, customer_rows=10**9)
-    assert Counter(tuple(r) for r in fact.collect()) == expected
+    assert max(find_hot_keys(sales, "sls_prd_key").values()) > 10
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for size in ("-1", threshold):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+        assert Counter(tuple(r) for r in gold.fact_sales(sales, dim_p, dim_c).collect()) == expected
 
 
 def test_salted_join_with_hot_lookup_side(spark):
@@ -154,9 +156,9 @@ def test_salted_join_with_hot_lookup_side(spark):
                                  "k int, name string")
     # One key delivered many times on the lookup side, like a repeated ERP row.
     right = spark.createDataFrame([(1, 0)] * 300 + [(2, 1), (2, 2)], "rk int, v int")
-    hot = find_hot_keys(right, "rk", sample_fraction=1.0, min_share=0.3)
-    assert hot == [1]
-    salted = salted_left_join(left, right, "k", "rk", hot, buckets=7, hot_side="right")
+    hot = find_hot_keys(right, "rk", sample_fraction=1.0, min_share=0.3, partitions=7)
+    assert hot == {1: 7}
+    salted = salted_left_join(left, right, "k", "rk", hot, hot_side="right")
     plain = left.join(right, left.k == right.rk, "left")
     assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
 
@@ -190,9 +192,9 @@ def test_salted_semi_and_anti_joins_equal_plain_ones(spark):
                                  "k int, v int")
     right = spark.createDataFrame([(1,), (1,), (2,), (None,)], "rk int")
     for how in ("left_semi", "left_anti"):
-        salted = salted_left_join(left, right, "k", "rk", [1], buckets=5, how=how)
+        salted = salted_left_join(left, right, "k", "rk", {1: 5}, how=how)
         plain = left.join(right, left.k == right.rk, how)
         assert salted.columns == plain.columns
         assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
-    anti = anti_join(left, right, "k", "rk", hot_keys=[1])
+    anti = anti_join(left, right, "k", "rk", hot_keys={1: 5})
     assert sorted((tuple(r) for r in anti.collect()), key=repr) == sorted([(3, 0), (None, 0)], key=repr)
