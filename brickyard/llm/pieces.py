@@ -2,22 +2,26 @@
 
 The texts of a batch are split into words (a run of word marks and what follows
 it; no piece of the model reaches over that border) and each distinct word is
-encoded once.  All words lie in one flat array of symbols.  In each round every
-word finds its pair of lowest rank and merges that pair's occurrences from the
-left; the arrays are compacted, and words without a pair left drop out.  Where a
-merge makes a pair that ranks before the current one, the word's later
-occurrences wait for the next round, as they would in a one-by-one encoder.
-
-Nulls count as empty texts; an empty text has only the begin and end ids.  Only
-the columns named are read, so others may have any name.
+encoded once.  Words are split further between characters that stand side by side in no
+piece, so texts without spaces are no single long word.  All words lie in one flat
+array of symbols.  In each round every word finds its pair of lowest rank and merges that
+pair's occurrences from the left; the arrays are compacted, and words without a pair left
+drop out.  Where a merge makes a pair that ranks before the current one, the word's later
+occurrences wait for the next round, as they would in a one-by-one encoder.  Only pairs
+that a merge changed are looked up again.
+
+Nulls count as empty texts; an empty text has only the begin and end ids.  Repeated rows
+are encoded each, an empty table gives an empty result.  Only the columns named are read, so
+others may have any name.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +36,40 @@ MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 NO_PAIR = np.iinfo(np.int64).max
 BATCH_CHARS = 2_000_000
+KNOWN_CHARS = 20_000_000  # characters of encoded words kept for later texts
+CHARACTERS = 0x110000
+
+
+class PairTable:
+    """Hash table from integer keys to row numbers, looked up for whole arrays at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self.shift = np.uint64(64 - max(4, int(4 * len(keys)).bit_length()))
+        self.keys = np.full(1 << (64 - int(self.shift)), -1, np.int64)
+        self.rows = np.zeros(len(self.keys), np.int64)
+        left, slots = np.arange(len(keys)), self._slots(keys)
+        while len(left):
+            free = self.keys[slots[left]] == -1
+            self.keys[slots[left[free]]], self.rows[slots[left[free]]] = keys[left[free]], left[free]
+            left = left[self.keys[slots[left]] != keys[left]]
+            slots[left] = (slots[left] + 1) % len(self.keys)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Row number of each key, -1 where it is unknown."""
+        slots = self._slots(keys)
+        held = self.keys[slots]
+        found = np.where(held == keys, self.rows[slots], -1)
+        left = np.flatnonzero((held != keys) & (held != -1))
+        while len(left):
+            slots[left] = (slots[left] + 1) % len(self.keys)
+            held = self.keys[slots[left]]
+            same = held == keys[left]
+            found[left[same]] = self.rows[slots[left[same]]]
+            left = left[~same & (held != -1)]
+        return found
 
 
 class PieceEncoder:
@@ -39,14 +77,21 @@ class PieceEncoder:
 
     def __init__(self, model_file: str):
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        special = [i for i in range(len(model)) if model.is_control(i) or model.is_unknown(i)
+        self.size = size = len(model)
+        special = [i for i in range(size) if model.is_control(i) or model.is_unknown(i)
                    or model.is_byte(i) or model.is_unused(i)]
-        names = {model.id_to_piece(i): i for i in sorted(set(range(len(model))) - set(special))}
+        names = {model.id_to_piece(i): i for i in sorted(set(range(size)) - set(special))}
         if any(MARK in name.lstrip(MARK) for name in names):
             raise ValueError("the model has pieces that reach over a word border")
-        self.symbols = names
-        self.base = len(model) + 0x110000  # characters without a piece follow the pieces
+        # Characters without a piece follow the pieces.
+        self.symbols = np.arange(CHARACTERS) + size
+        for name, piece in names.items():
+            if len(name) == 1:
+                self.symbols[ord(name)] = piece
+        self.base = size + CHARACTERS
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        neighbours = {ord(a) * CHARACTERS + ord(b) for name in names for a, b in zip(name, name[1:])}
+        self.neighbours = PairTable(np.array(sorted(neighbours), np.int64))
         scores = sorted({-model.get_score(i) for i in names.values()})
         rank_of = {score: rank for rank, score in enumerate(scores)}
         pairs = []
@@ -55,33 +100,39 @@ class PieceEncoder:
                 left, right = names.get(name[:at]), names.get(name[at:])
                 if left is not None and right is not None:
                     pairs.append((left * self.base + right, rank_of[-model.get_score(piece)], piece))
-        pairs = np.array(sorted(pairs), np.int64).reshape(-1, 3)
-        self.keys, self.ranks, self.merged = pairs.T.copy()
+        keys, ranks, merged = np.array(sorted(pairs), np.int64).reshape(-1, 3).T
+        self.pairs = PairTable(keys)
+        # The last entry is that of unknown pairs, which have row number -1.
+        self.ranks, self.merged = np.append(ranks, NO_PAIR), np.append(merged, 0)
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged piece of each pair; NO_PAIR where the model has none."""
-        keys = left * self.base + right
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        known = self.keys[at] == keys
-        return np.where(known, self.ranks[at], NO_PAIR), self.merged[at]
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of each non-empty word."""
-        done: list[list[int]] = [[] for _ in words]
-        symbol = np.array([self.symbols.get(c, len(self.model) + ord(c)) for w in words for c in w],
-                          np.int64)
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        rows = self.pairs.find(left * self.base + right)
+        return self.ranks[rows], self.merged[rows]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each non-empty word, as little-endian 32-bit integers."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        apart = np.append(True, (owner[1:] != owner[:-1])
+                          | (self.neighbours.find(codes[:-1] * CHARACTERS + codes[1:]) < 0))
+        owner, word = owner[apart], np.cumsum(apart) - 1
+        symbol = self.symbols[codes]
+        ranks, merged = self._look_up(symbol, np.append(symbol[1:], 0))
+        ranks[np.append(apart[1:], True)] = NO_PAIR
+        done = []
         while len(symbol):
-            ranks, merged = self._look_up(symbol, np.append(symbol[1:], 0))
-            ranks[np.append(word[1:] != word[:-1], True)] = NO_PAIR
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             sizes = np.diff(np.append(starts, len(word)))
-            lowest = np.minimum.reduceat(ranks, starts)
-            for s, n in zip(starts[lowest == NO_PAIR], sizes[lowest == NO_PAIR]):
-                done[word[s]] = symbol[s:s + n].tolist()
-            active = np.repeat(lowest != NO_PAIR, sizes)
-            hit = (ranks == np.repeat(lowest, sizes)) & active
-            hit = self._leftmost(hit)
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
+            active = lowest != NO_PAIR
+            done.append((word[~active], symbol[~active]))
+            symbol, word, ranks, merged, lowest = (x[active] for x in (symbol, word, ranks, merged, lowest))
+            if not len(symbol):
+                break
+            hit = self._leftmost(ranks == lowest)
             # What the merge at i makes with its neighbours, before later ones are merged.
             at = np.flatnonzero(hit)
             before = np.maximum(at - 1, 0)
@@ -90,38 +141,68 @@ class PieceEncoder:
             inner = (at > 0) & (word[before] == word[at])
             after = np.minimum(at + 2, len(symbol) - 1)
             outer = (at + 2 < len(symbol)) & (word[after] == word[at])
-            early = ((inner & (self._look_up(left, merged[at])[0] <= ranks[at]))
-                     | (outer & (self._look_up(merged[at], symbol[after])[0] <= ranks[at])))
+            rank_left, made_left = self._look_up(left, merged[at])
+            rank_right, made_right = self._look_up(merged[at], symbol[after])
+            rank_left[~inner], rank_right[~outer] = NO_PAIR, NO_PAIR
+            early = (rank_left <= ranks[at]) | (rank_right <= ranks[at])
             if early.any():
-                first = np.full(len(words), len(symbol))
+                first = np.full(int(word[-1]) + 1, len(symbol))
                 np.minimum.at(first, word[at[early]], at[early])
-                hit[at[at > first[word[at]]]] = False
-            symbol = np.where(hit, merged, symbol)
-            keep = active & ~np.append(False, hit[:-1])
-            symbol, word = symbol[keep], word[keep]
-        return [self._with_bytes(ids) for ids in done]
+                merges = at <= first[word[at]]
+                hit[at[~merges]] = False
+                at, inner, outer = at[merges], inner[merges], outer[merges]
+            symbol[at] = merged[at]
+            keep = ~np.append(False, hit[:-1])
+            place = np.cumsum(keep) - 1
+            symbol, word, ranks, merged = (x[keep] for x in (symbol, word, ranks, merged))
+            changed = place[at]
+            changed = np.unique(np.concatenate([changed, changed[inner] - 1]))
+            ranks[changed], merged[changed] = self._look_up(symbol[changed],
+                                                            symbol[np.minimum(changed + 1, len(symbol) - 1)])
+            ends = np.append(word[1:] != word[:-1], True)
+            ranks[changed[ends[changed]]] = NO_PAIR
+        parts, ids = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(parts, kind="stable")
+        return self._packed(owner[parts[order]], ids[order], len(words))
+
+    def _packed(self, owner: np.ndarray, ids: np.ndarray, words: int) -> list[bytes]:
+        """The ids of each word as bytes, characters without a piece as their UTF-8 bytes' pieces."""
+        if len(rest := np.flatnonzero(ids >= self.size)):
+            spelled = [[self.bytes[b] for b in chr(i).encode("utf-8", "replace")]
+                       for i in (ids[rest] - self.size).tolist()]
+            sizes = np.ones(len(ids), np.int64)
+            sizes[rest] = [len(s) for s in spelled]
+            owner, ids, lone = np.repeat(owner, sizes), np.repeat(ids, sizes), np.repeat(ids >= self.size, sizes)
+            ids[lone] = [i for s in spelled for i in s]
+        ends = (4 * np.searchsorted(owner, np.arange(words + 1))).tolist()
+        packed = ids.astype("<u4").tobytes()
+        return [packed[a:b] for a, b in zip(ends, ends[1:])]
 
     @staticmethod
     def _leftmost(hit: np.ndarray) -> np.ndarray:
         """Of hits next to each other, every second one from the left."""
+        if not (hit[1:] & hit[:-1]).any():
+            return hit
         position = np.arange(len(hit))
         last_miss = np.maximum.accumulate(np.where(hit, -1, position))
         return hit & ((position - last_miss) % 2 == 1)
 
-    def _with_bytes(self, ids: list[int]) -> list[int]:
-        size = len(self.model)
-        if max(ids) < size:
-            return ids
-        return [i for s in ids for i in
-                ([s] if s < size else [self.bytes[b] for b in chr(s - size).encode("utf-8")])]
+    def encode_packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, between the begin and end ids, as little-endian 32-bit integers."""
+        split = [WORD.findall(self.model.normalize(t)) if t else [] for t in texts]
+        new = list({w for words in split for w in words}.difference(self.known))
+        if self.known_chars > KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
+            new = list({w for words in split for w in words})
+        if new:
+            self.known.update(zip(new, self.encode_words(new), strict=True))
+            self.known_chars += sum(map(len, new))
+        begin, end = (np.array([i], "<u4").tobytes() for i in (self.model.bos_id(), self.model.eos_id()))
+        return [b"".join([begin, *map(self.known.__getitem__, words), end]) for words in split]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, between the begin and end ids."""
-        split = [WORD.findall(self.model.normalize(t)) if t else [] for t in texts]
-        distinct = list(dict.fromkeys(w for words in split for w in words))
-        ids = dict(zip(distinct, self.encode_words(distinct)))
-        begin, end = self.model.bos_id(), self.model.eos_id()
-        return [[begin, *(i for w in words for i in ids[w]), end] for words in split]
+        return [np.frombuffer(ids, "<u4").tolist() for ids in self.encode_packed(texts)]
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
@@ -139,32 +220,58 @@ def blocks(texts: list[str], limit: int = BATCH_CHARS) -> Iterator[tuple[int, in
         yield start, len(texts)
 
 
-def encode_decode(docs: DataFrame, model_file: str, key: str = "doc_id",
-                  text: str = "text") -> DataFrame:
-    """One row (key, ids, decoded) per row of ``docs``, repeated rows included.
+@functools.cache
+def worker_encoder(model_file: str) -> PieceEncoder:
+    """The encoder of a Python worker, which keeps it from task to task."""
+    return PieceEncoder(model_file)
 
-    ``model_file`` is a path on the driver; Spark ships the file to the executors.
-    """
+
+def _encoded(docs: DataFrame, model_file: str, text: str, result: str, name: str,
+             build: Callable[[list[bytes], list[str]], pd.DataFrame]) -> DataFrame:
+    """``docs`` with a struct ``name`` that ``build`` makes of the packed ids and the decoded texts."""
     docs.sparkSession.sparkContext.addFile(model_file)
-    name = os.path.basename(model_file)
+    file = os.path.basename(model_file)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(SparkFiles.get(name))
+    @F.pandas_udf(result)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = worker_encoder(SparkFiles.get(file))
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
+            texts = batch.fillna("").tolist()
+            parts = []
             for a, b in blocks(texts):
-                ids = encoder.encode(texts[a:b])
-                yield pd.DataFrame({"key": batch["key"].iloc[a:b].to_numpy(), "ids": ids,
-                                    "decoded": [encoder.decode(i) for i in ids]})
+                ids = encoder.encode_packed(texts[a:b])
+                parts.append(build(ids, [encoder.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]))
+            yield pd.concat(parts, ignore_index=True) if parts else build([], [])
+
+    return docs.withColumn(name, run(F.col(text)))
 
-    kind = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInPandas(run, f"key {kind}, ids array<int>, decoded string")
-            .withColumnRenamed("key", key))
 
+def encode_decode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, the text that they decode to; columns of these names are replaced.
+
+    ``model_file`` is a path on the driver; Spark ships the file to the executors.
+    """
+    def build(ids: list[bytes], decoded: list[str]) -> pd.DataFrame:
+        return pd.DataFrame({"ids": pd.Series([np.frombuffer(i, "<i4") for i in ids], dtype=object),
+                             "decoded": pd.Series(decoded, dtype=object)})
+
+    found = _encoded(docs, model_file, text, "ids array<int>, decoded string", "_pieces", build)
+    return found.withColumns({c: F.col(f"_pieces.{c}") for c in ("ids", "decoded")}).drop("_pieces")
+
+
+def encoding_digests(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``encoding``: n_tokens, and SHA-256 digests of the ids and of the decoded text.
+
+    The ids are hashed as little-endian unsigned 32-bit integers, where they are made.
+    """
+    def build(ids: list[bytes], decoded: list[str]) -> pd.DataFrame:
+        return pd.DataFrame({"n_tokens": pd.Series([len(i) // 4 for i in ids], dtype="int64"),
+                             "ids_sha256": pd.Series([hashlib.sha256(i).hexdigest() for i in ids], dtype=object),
+                             "decoded_sha256": pd.Series([hashlib.sha256(d.encode()).hexdigest() for d in decoded],
+                                                         dtype=object)})
 
-def little_endian_sha256(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda i: hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest())
+    return _encoded(docs, model_file, text, "n_tokens long, ids_sha256 string, decoded_sha256 string",
+                    "encoding", build)
 
 
 def default_model() -> str:
@@ -174,7 +281,4 @@ def default_model() -> str:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of every document."""
-    digest = F.pandas_udf(little_endian_sha256, "string")
-    return encode_decode(table(spark, folder, "documents"), default_model()).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return encoding_digests(table(spark, folder, "documents"), default_model()).select("doc_id", "encoding.*")

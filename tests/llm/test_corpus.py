@@ -5,6 +5,7 @@ All texts, pages and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 
@@ -70,10 +71,26 @@ def test_encoding_equals_the_library(docs):
     texts += ["".join(rng.choices("abinge  thro\n1=-é", k=rng.randint(1, 300))) for _ in range(500)]
     expected = encoder.model.encode(texts, add_bos=True, add_eos=True)
     assert encoder.encode(texts) == expected
-    for row in pieces.encode_decode(docs.where("doc_id >= 70"), model).collect():
+    clashing = docs.where("doc_id >= 70").selectExpr("*", "1 as encoding", "'old' as decoded")
+    for row in pieces.encode_decode(clashing, model).collect():
         text = {i: t for i, t, _ in documents()}[row.doc_id] or ""
         assert row.ids == encoder.model.encode(text, add_bos=True, add_eos=True)
         assert row.decoded == encoder.model.decode(row.ids)
+        assert row.encoding == 1
+    for row in pieces.encoding_digests(docs, model).select("doc_id", "text", "encoding.*").collect():
+        ids = encoder.model.encode(row.text or "", add_bos=True, add_eos=True)
+        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        assert tuple(row)[2:] == (len(ids), hashlib.sha256(packed).hexdigest(),
+                                  hashlib.sha256(encoder.model.decode(ids).encode()).hexdigest())
+    assert pieces.encode_decode(docs.limit(0), model).count() == 0
+
+
+def test_texts_without_spaces_take_time_in_proportion():
+    encoder = pieces.PieceEncoder(pieces.default_model())
+    rng = random.Random(6)
+    kanji = "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(100_000))
+    kana = "".join(chr(rng.randrange(0x3041, 0x3096)) for _ in range(20_000))
+    assert encoder.encode([kanji, kana]) == encoder.model.encode([kanji, kana], add_bos=True, add_eos=True)
 
 
 def test_contamination_finds_all_windows(spark, docs):
