@@ -7,11 +7,13 @@ writes and reads them in any store; ``read_archives`` also takes the rows of
 
 A payload that several pages share is stored once, in the response with the
 largest page id; the others are revisits that refer to it.  Short payloads are
-always stored.  Nulls count as empty payloads.
+always stored.  Nulls count as empty payloads, repeated rows have a record each (those of the
+largest page id are all responses), and an empty table makes no archive.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import struct
 from collections.abc import Iterator
@@ -60,12 +62,20 @@ def archive(records: list[bytes]) -> bytes:
 
 
 def frames(content: bytes) -> Iterator[bytes]:
-    """The records of an archive, one per frame."""
-    magic, size = struct.unpack_from("<II", content)
-    if magic != MAGIC or len(content) < 8 + size:
-        raise ValueError("the archive does not start with a dictionary")
-    unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content[8:8 + size]))
-    at, view = 8 + size, memoryview(content)
+    """The records of an archive, one per frame.
+
+    The dictionary may be compressed itself, and an archive may do without one.
+    """
+    at, words = 0, b""
+    if content[:4] == struct.pack("<I", MAGIC):
+        size, = struct.unpack_from("<I", content, 4)
+        at, words = 8 + size, content[8:8 + size]
+        if len(words) < size:
+            raise ValueError("the archive's dictionary is cut off")
+        if words.startswith(zstandard.FRAME_HEADER):
+            words = zstandard.ZstdDecompressor().decompressobj().decompress(words)
+    unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(words) if words else None)
+    view = memoryview(content)
     while at < len(content):
         frame, parts = unpacker.decompressobj(), []
         while not frame.eof:
@@ -78,22 +88,30 @@ def frames(content: bytes) -> Iterator[bytes]:
 
 
 def parse(data: bytes) -> tuple:
-    """The fields of a record, after its headers, lengths and digest were checked."""
+    """The fields of a record, after its headers, lengths and digest were checked.
+
+    Records of other writers have no page id, and their payload is measured if it is there.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8").split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    length = int(fields["Content-Length"])
-    if not version.startswith("WARC/1.") or rest[length:] != b"\r\n\r\n":
+    fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    length = int(fields.get("content-length", -1))
+    if not version.startswith("WARC/1.") or length < 0 or rest[length:] != b"\r\n\r\n":
         raise ValueError("a record's version or length is wrong")
-    digest, size = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["X-Payload-Length"])
+    kind, digest = fields.get("warc-type", ""), fields.get("warc-payload-digest", "").partition("sha1:")[2]
+    if len(digest) == 32:  # other writers spell the digest in base 32
+        digest = base64.b32decode(digest.upper()).hex()
+    size = int(fields["x-payload-length"]) if "x-payload-length" in fields else None
     payload = None
-    if fields["WARC-Type"] == "response":
-        payload = rest[:length].partition(b"\r\n\r\n")[2]
-        if len(payload) != size or hashlib.sha1(payload).hexdigest() != digest:
+    if kind != "revisit":
+        block = rest[:length]
+        payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
+        found = hashlib.sha1(payload).hexdigest()
+        if size not in (None, len(payload)) or digest not in ("", found):
             raise ValueError("a record's payload does not match its headers")
-    page, target = (fields.get(n, "")[len("<urn:page:"):-1] for n in ("WARC-Record-ID", "WARC-Refers-To"))
-    return (int(page) if page else None, size, digest, fields["WARC-Type"],
-            int(target) if target else None, payload)
+        size, digest = len(payload), found
+    page, target = (fields.get(n, "").partition("<urn:page:")[2][:-1] for n in ("warc-record-id", "warc-refers-to"))
+    return (int(page) if page else None, size, digest or None, kind, int(target) if target else None, payload)
 
 
 def write_archives(pages: DataFrame) -> DataFrame:
@@ -133,7 +151,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 frame = pd.DataFrame([parse(r) for r in frames(content)], columns=names)
-                yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield frame.astype({"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"})
 
     return archives.select("content").mapInPandas(run, RECORD)
 

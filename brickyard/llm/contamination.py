@@ -26,6 +26,7 @@ from brickyard.llm.common import plain_words, table
 from brickyard.llm.pieces import blocks
 
 WINDOW = 10
+PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # the words that plain_words() counts
 ITEM_BLOCK_BYTES = 32_000_000
 SHARD_CHARS = 8_000_000
 MATCH = "array<struct<item:string,start:int,item_start:int,length:int>>"
@@ -158,6 +159,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that hold no benchmark passage."""
-    found = docs.withColumn("_m", matches(table(spark, folder, "benchmark"), F.col("text")))
+    """The documents that hold no benchmark passage of ``WINDOW`` words or more.
+
+    Shorter items are left out: their few words also occur in texts that never saw the benchmark.
+    """
+    long = F.regexp_count("text", F.lit(PLAIN_WORD)) >= WINDOW
+    found = docs.withColumn("_m", matches(table(spark, folder, "benchmark").where(long), F.col("text")))
     return found.where(F.size("_m") == 0).select(*docs.columns)

@@ -7,28 +7,30 @@ one order lower, down to a uniform byte.  The counts are frozen after training.
 
 Nulls and texts without a letter are ``und`` with score 0; a text gets the
 language with the shortest code, the first by name on a tie.  If no labelled row
-exists, every text is ``und``.  With a limit given, so are texts whose shortest code
-has more bits per byte: they are in no learned language.
+exists, every text is ``und``.  Repeated rows are predicted alike, and an empty table gives an
+empty result.  As a filter, texts are dropped too whose shortest code is far longer than those
+of labelled texts: they are in no learned language.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import table
+from brickyard.llm.common import cut, table
 from brickyard.llm.pieces import blocks
 
 UNDETERMINED = "und"
 ORDER = 3  # bytes of context
-SAMPLE_ROWS = 2_000  # labelled rows read per run for training, at most
-SAMPLE_CHARS = 4_000  # characters taken from each of them
+SAMPLE_ROWS = 2_000  # labelled rows trained on, at most, or one of each language if there are more of those
 BLOCK_CHARS = 1_000_000
 LIMIT_ROWS = 500  # labelled rows that the limit is set on, at most
+BROADCAST_LANGUAGES = 10_000  # counts take some 50 bytes each
 MARGIN = 3.0  # the limit, in code lengths that 99% of them do not exceed
 
 
@@ -75,27 +77,43 @@ class ContextTree:
         return bits
 
 
+def lettered(text: str) -> Column:
+    return F.col(text).rlike(r"\p{L}")
+
+
+def sampled(rows: DataFrame, quota: int) -> DataFrame:
+    """At most ``quota`` rows per language of ``rows`` (lang, text), in the order of a hash of the text.
+
+    The sample does not depend on how the table is stored.  Most rows are left out by their
+    hash before any is sorted, however many there are.
+    """
+    counts = cut(rows.groupBy("lang").agg(F.count("*").alias("n")))
+    counts = F.broadcast(counts) if counts.count() <= BROADCAST_LANGUAGES else counts
+    part = F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0 ** 63
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    return (rows.join(counts, "lang").where(part * F.col("n") <= 4 * quota + 50)
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= quota).select("lang", "text"))
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
           max_rows: int = SAMPLE_ROWS) -> dict[str, ContextTree]:
-    """A context tree per language from at most ``max_rows`` rows, spread over the languages.
+    """A context tree per language from at most ``max_rows`` whole texts, spread over the languages.
 
-    Rows are taken in the order of a hash of their text, so the sample does not
-    depend on how the table is stored.
+    The trees are built on the executors; the driver receives their counts.
     """
-    rows = (labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
-            .select(F.col(lang).alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"),
-                    F.xxhash64(text).alias("at")))
-    names = [r.lang for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-             .limit(max_rows).collect()]
-    trees = {}
-    for name in sorted(names):
-        sample = rows.where(F.col("lang") == name).orderBy("at", "text").limit(max_rows // len(names))
-        trees[name] = ContextTree([r.text for r in sample.collect()])
-    return trees
+    rows = labelled.where(lettered(text) & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"),
+                                                                           F.col(text).alias("text"))
+    languages = rows.select("lang").distinct().count()
+    if not languages:
+        return {}
 
+    def build(sample: pd.DataFrame) -> pd.DataFrame:
+        tree = pickle.dumps(ContextTree(sample["text"].tolist()))
+        return pd.DataFrame({"lang": [sample["lang"].iloc[0]], "tree": [tree]})
 
-def has_letter(texts: pd.Series) -> np.ndarray:
-    return texts.str.contains(r"[^\W\d_]", regex=True, na=False).to_numpy(bool)
+    trees = (sampled(rows, max(1, max_rows // languages)).groupBy("lang")
+             .applyInPandas(build, "lang string, tree binary").collect())
+    return {r.lang: pickle.loads(r.tree) for r in sorted(trees)}
 
 
 def classify(texts: list[str], trees: dict[str, ContextTree]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,35 +134,37 @@ def classify(texts: list[str], trees: dict[str, ContextTree]) -> tuple[np.ndarra
     return np.array(names, object)[best], 1.0 / np.exp2(-excess).sum(axis=0), bits.min(axis=0) / sizes
 
 
-def code_limit(labelled: DataFrame, trees: dict[str, ContextTree], text: str = "text", lang: str = "lang") -> float:
-    """Bits per byte far above those of ``labelled`` rows, which should not be trained on; infinite without any."""
-    sample = (labelled.where(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull())
-              .select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(text).alias("at"))
-              .orderBy("at", "text").limit(LIMIT_ROWS).collect())
-    if not sample or not trees:
-        return np.inf
-    return MARGIN * float(np.quantile(classify([r.text for r in sample], trees)[2], 0.99))
-
-
-def identify(docs: DataFrame, trees: dict[str, ContextTree], text: str = "text",
-             limit: float = np.inf) -> DataFrame:
-    """``docs`` with the columns lang_pred and score added (replaced where they exist)."""
+def _finder(docs: DataFrame, trees: dict[str, ContextTree], text: str) -> Column:
+    """lang_pred, score and bits, the shortest code in bits per byte, of a text; bits are null without letters."""
     model = docs.sparkSession.sparkContext.broadcast(trees)  # bounded by the training sample
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, bits double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
-            usable = np.flatnonzero(has_letter(texts)) if model.value else []
+            out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "bits": np.nan}, index=range(len(texts)))
+            usable = np.flatnonzero(texts.notna()) if model.value else []
             chosen = texts.iloc[usable].tolist()
             for a, b in blocks(chosen, BLOCK_CHARS):
-                names, scores, bits = classify(chosen[a:b], model.value)
-                out.iloc[usable[a:b], 0] = np.where(bits <= limit, names, UNDETERMINED)
-                out.iloc[usable[a:b], 1] = np.where(bits <= limit, scores, 0.0)
+                for column, values in enumerate(classify(chosen[a:b], model.value)):
+                    out.iloc[usable[a:b], column] = values
             yield out
 
+    return predict(F.when(lettered(text), F.col(text)))
+
+
+def code_limit(labelled: DataFrame, trees: dict[str, ContextTree], text: str = "text", lang: str = "lang") -> float:
+    """Bits per byte far above those of ``labelled`` rows, which should not be trained on; infinite without any."""
+    rows = (labelled.where(lettered(text) & F.col(lang).isNotNull())
+            .select(F.lit("").alias("lang"), F.col(text).alias("text")))
+    bits = sampled(rows, LIMIT_ROWS).select(_finder(labelled, trees, "text")["bits"].alias("bits"))
+    usual = bits.agg(F.percentile("bits", F.lit(0.99))).first()[0]
+    return np.inf if usual is None or np.isnan(usual) else MARGIN * usual
+
+
+def identify(docs: DataFrame, trees: dict[str, ContextTree], text: str = "text") -> DataFrame:
+    """``docs`` with the columns lang_pred and score added (replaced where they exist)."""
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return (docs.select(*kept, predict(text).alias("_found"))
+    return (docs.select(*kept, _finder(docs, trees, text).alias("_found"))
             .select(*kept, "_found.lang_pred", "_found.score"))
 
 
@@ -162,7 +182,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the labelled languages, as they are."""
+    """Documents in one of the labelled languages, as they are; without any label, all that have letters."""
     trees = train(docs.where(~held_out()))
-    found = identify(docs, trees, limit=code_limit(docs.where(held_out()), trees))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    if not trees:
+        return docs.where(lettered("text"))
+    limit = code_limit(docs.where(held_out()), trees)
+    found = docs.withColumn("_found", _finder(docs, trees, "text"))
+    return found.where(F.col("_found.bits") <= limit).select(*docs.columns)

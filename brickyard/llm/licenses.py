@@ -8,14 +8,17 @@ rarest first: a text that matches must hold one of the first few (prefix filter)
 and enough of the template's words in all.  Texts that pass are compared window by window.  Names
 of licences are searched besides, as phrases of consecutive words.
 
-Nulls count as empty texts, which have no words and no labels.
+Nulls count as empty texts, which have no words and no labels.  Repeated rows are scanned each,
+an empty table gives an empty result, and time is in proportion to a text's length.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter, deque
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -108,12 +111,14 @@ class Templates:
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
     """(word number, label) of every place where a phrase's words are consecutive."""
     line = b" " + b" ".join(words) + b" "
+    starts: list[int] = []  # of each word, worked out when a phrase is found
     places = []
     for phrase, label in phrases.items():
         wanted = f" {phrase} ".encode()
         at = line.find(wanted)
         while at >= 0:
-            places.append((line.count(b" ", 0, at), label))
+            starts = starts or list(accumulate((len(w) + 1 for w in words), initial=0))
+            places.append((bisect_left(starts, at), label))
             at = line.find(wanted, at + 1)
     return places
 

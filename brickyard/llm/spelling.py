@@ -35,6 +35,7 @@ MIN_COUNT = 2
 RATIO = 10  # a form occurs at least this many times as often
 BLOCK_WORDS = 512  # words of a block, on average
 BLOCK_CHARS = 1_000_000  # characters of a block, where words are very long
+BROADCAST_LENGTHS = 100_000  # word lengths take some 50 bytes each
 COUNTER_WORDS = 500_000  # distinct words counted before they are passed on
 BINS = 61  # letters are counted modulo this; letters that share a bin only add pairs to compare
 PAIRS = 50_000  # pairs compared at once
@@ -124,6 +125,8 @@ def near_words(counts: DataFrame) -> DataFrame:
     limit = F.greatest(F.lit(2), F.least(F.lit(BLOCK_WORDS), F.lit(BLOCK_CHARS) / F.col("length")))
     # Every word is in two groups of its length and in two of the length below.
     blocks = lengths.select("length", F.ceil(4 * F.col("words") / limit).alias("blocks"), limit.alias("room"))
+    blocks = cut(blocks)  # a row per word length
+    blocks = F.broadcast(blocks) if blocks.count() <= BROADCAST_LENGTHS else blocks
     placed = placed.join(blocks, "length").withColumn("block", F.pmod(F.xxhash64("half"), "blocks"))
     parts = (placed.groupBy("length", "block")
              .agg(F.ceil(F.count("*") / (2 * F.first("room"))).alias("parts")))

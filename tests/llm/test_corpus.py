@@ -5,12 +5,15 @@ All texts, pages and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
+import struct
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from brickyard.llm import (archives, contamination, embeddings, language, licenses, near_duplicates,
                            passages, pieces, shards, token_lengths)
 from brickyard.llm.common import plain_words, spaced_words
@@ -217,6 +220,17 @@ def test_licence_phrases_and_notices(spark):
                     3: (0, None, None, "", ""), 4: (0, None, None, "", "bsd"), 5: (2, 0, 2, "cc-by", "cc-by")}
 
 
+def test_phrase_places_equal_plain_search():
+    rng = random.Random(9)
+    phrases = {"a b": "x", "b a b": "y", "cc": "z"}
+    for n in (0, 1, 5, 400):
+        words = rng.choices([b"a", b"b", b"cc", "é".encode()], k=n)
+        expected = [(i, label) for phrase, label in phrases.items() for i in range(n)
+                    if words[i:i + phrase.count(" ") + 1] == phrase.encode().split()]
+        assert licenses.phrase_places(words, phrases) == expected
+    assert len(licenses.phrase_places([b"cc", b"by"] * 200_000, {"cc by": "cc-by"})) == 200_000
+
+
 def test_wrapped_licence_notices(spark):
     """Notices with the line breaks they are usually published with, and one text that only scatters the words."""
     notices = {
@@ -260,6 +274,25 @@ def test_archives_return_every_page(spark):
         archives.parse(archives.record(1, "u", b"abc", "0" * 40, None))
 
 
+def test_archives_of_other_writers(spark):
+    """Made-up records in the ways of other writers: other header case, base 32, a compressed dictionary."""
+    info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length:8\r\n\r\nsoftware\r\n\r\n"
+    body = b"HTTP/1.1 200 OK\r\n\r\n<p>hi</p>"
+    digest = base64.b32encode(hashlib.sha1(b"<p>hi</p>").digest())
+    page = (b"WARC/1.1\r\nwarc-type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Payload-Digest: sha1:" + digest
+            + b"\r\nContent-Length: %d\r\n\r\n" % len(body) + body + b"\r\n\r\n")
+    words = b"WARC/1.1 Content-Length"
+    packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(words))
+    packed = zstandard.compress(words)
+    front = struct.pack("<II", archives.MAGIC, len(packed)) + packed
+    plain = zstandard.compress(info) + zstandard.compress(page)
+    for content in (front + packer.compress(info) + packer.compress(page), plain):
+        found = archives.read_archives(spark.createDataFrame([(content,)], "content binary")).collect()
+        assert [(r.page_id, r.record_type, r.payload_bytes, bytes(r.payload)) for r in found] == [
+            (None, "warcinfo", 8, b"software"), (None, "response", 9, b"<p>hi</p>")]
+        assert found[1].payload_digest == hashlib.sha1(b"<p>hi</p>").hexdigest()
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((30, 64))
