@@ -45,3 +45,38 @@ def test_a_failed_merge_leaves_the_table_whole(spark, scratch):
     except Exception as error:
         assert "stopped" in str(error)
     assert stored(store) == {1: (1, "Ann")}
+
+
+def sales(spark, *rows):
+    """Sales lines (order, product, quantity)."""
+    return spark.createDataFrame([(order, product, 1, "20240105", None, None, 10, n, None) for order, product, n in rows],
+                                 RAW_SCHEMAS["crm_sales_details"])
+
+
+def held(store):
+    return sorted((r.sls_ord_num, r.sls_prd_key, r.sls_quantity, r.delivery)
+                  for r in deliveries.stored_sales(store).collect())
+
+
+def test_an_order_sent_again_replaces_its_lines(spark, scratch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="merge-", dir=scratch))
+    deliveries.load_sales_delivery(store, sales(spark, ("a", "p", 1), ("a", "q", 1), ("b", "p", 1), ("b", "p", 1),
+                                                (None, "p", 1)), 1)
+    second = sales(spark, ("a", "p", 5), ("c", "p", 2), (None, "q", 1))
+    expected = [("a", "p", 5, 2), ("b", "p", 1, 1), ("b", "p", 1, 1), ("c", "p", 2, 2)]
+    for _ in range(2):
+        deliveries.load_sales_delivery(store, second, 2)
+        assert held(store) == expected
+    assert store.read(deliveries.LAYER, deliveries.UNNUMBERED).count() == 1
+    deliveries.compact_sales(store)
+    assert held(store) == expected
+    deliveries.load_sales_delivery(store, sales(spark, ("b", "z", 9)), 3)
+    assert held(store) == [("a", "p", 5, 2), ("b", "z", 9, 3), ("c", "p", 2, 2)]
+
+
+def test_a_delivery_writes_only_its_own_lines(spark, scratch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="merge-", dir=scratch))
+    deliveries.load_sales_delivery(store, sales(spark, *((f"o{i}", "p", 1) for i in range(50))), 1)
+    version = deliveries.load_sales_delivery(store, sales(spark, ("o7", "q", 2)), 2)
+    assert store.read(deliveries.LAYER, deliveries.SALES, version).count() == 1
+    assert len(held(store)) == 50
