@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from brickyard.config import resolve_as_of
 from brickyard.functions.text import contains_ignore_case
 from brickyard.operators.profile import column_profile
-from brickyard.plans import behaviour, checks, costing, gold, refresh, reports
+from brickyard.plans import behaviour, checks, costing, forecast, gold, refresh, reports
 from brickyard.plans import silver as silver_sql
 from brickyard.plans.silver import build_silver
 from brickyard.schemas import FEED_ORDER, LAYER_SCHEMAS, schema_from_text
@@ -429,6 +429,12 @@ def customer_retention(spark, root, as_of=None) -> DataFrame:
     return behaviour.customer_retention(read_raw(spark, root, "crm_sales_details"), resolve_as_of(spark, as_of))
 
 
+def demand_forecast(spark, root, first_month: dt.date = dt.date(2024, 10, 1), warehouse=None,
+                    as_of=None) -> DataFrame:
+    """Units each product will sell in ``first_month`` and the two months after it."""
+    return forecast.demand_forecast(_cleaned(spark, root, warehouse, as_of)("crm_sales_details"), first_month)
+
+
 def products_bought_together(spark, root) -> DataFrame:
     """Products ordered together, how often, and how much more often than by chance."""
     return behaviour.products_bought_together(read_raw(spark, root, "crm_sales_details"))

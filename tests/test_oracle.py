@@ -3,9 +3,11 @@ on the odd tables (NULLs, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from brickyard.plans import behaviour, checks, costing, gold, jobs, reports, silver
+from brickyard.plans import behaviour, checks, costing, forecast, gold, jobs, reports, silver
 from conftest import assert_same_rows, data_dir, duck
 
 CASES = {
@@ -19,6 +21,7 @@ CASES = {
     "order_fulfilment": (jobs.order_fulfilment, reports.ORDER_FULFILMENT_SQL),
     "product_price_history": (jobs.product_price_history, costing.PRICE_HISTORY_SQL),
     "customer_country_history": (jobs.customer_country_history, behaviour.COUNTRY_PERIODS_SQL),
+    "demand_forecast": (jobs.demand_forecast, forecast.forecast_sql(dt.date(2024, 10, 1))),
     "customer_retention": (jobs.customer_retention, behaviour.RETENTION_SQL),
     "products_bought_together": (jobs.products_bought_together, behaviour.BOUGHT_TOGETHER_SQL),
     "returns_and_cancellations": (jobs.returns_and_cancellations, behaviour.RETURNS_SQL),
