@@ -27,7 +27,7 @@ from brickyard.operators.profile import column_profile
 from brickyard.plans import behaviour, checks, costing, forecast, gold, refresh, reports
 from brickyard.plans import silver as silver_sql
 from brickyard.plans.silver import build_silver
-from brickyard.schemas import FEED_ORDER, LAYER_SCHEMAS, schema_from_text
+from brickyard.schemas import FEED_ORDER, LAYER_SCHEMAS, RAW_SCHEMAS, schema_from_text
 from brickyard.sources.catalog import publish_versions
 from brickyard.sources.feeds import feed_path, read_raw, read_side_table
 from brickyard.sources.store import LAYERS, TableStore, new_run_id
@@ -462,7 +462,7 @@ def approx_monthly_customers(spark, root) -> DataFrame:
 
 def preview(spark, root, table: str = "crm_sales_details", n: int = 10) -> DataFrame:
     """A few rows of a raw table for a quick look."""
-    return read_raw(spark, root, table).limit(n)
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(feed_path(root, table)).limit(n)
 
 
 # -- checks on cleaned and gold tables ----------------------------------------------
