@@ -23,7 +23,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import cut, table
+from brickyard.llm.common import table
+from brickyard.operators.components import cut
 
 MAGIC = 0x184D2A5D
 SHARED_BYTES = 1000  # payloads from this size on are stored once

@@ -1,13 +1,10 @@
-"""Helpers shared by the corpus operators: words, hashes, lineage cuts and components."""
+"""Helpers shared by the corpus operators: words, hashes and stored tables."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from brickyard.config import ensure_checkpoint_dir, warehouse_root
 
 # Bytes other than digits, ASCII letters and those of non-ASCII characters end a word.
 _ALPHANUMERIC = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32
@@ -57,38 +54,3 @@ def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name`` of a folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and go on from there."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark, warehouse_root(spark))
-    return df.checkpoint(eager=True)
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of ``edges`` (a, b): one row (id, component) per linked id.
-
-    ``component`` is the smallest id reachable.  Alternates the large-star and
-    small-star steps, which need a number of passes that is logarithmic in
-    practice, and ends when a pass leaves the edges as they were.
-    """
-    edges = cut(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                             F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-        large = (both.join(lowest, "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(lowest, "a")
-                 .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
-                                           F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
-                         .alias("e")).select("e.*").where("a <> b").distinct())
-        edges = cut(small)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        state = now

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import components, cut, mix, table
+from brickyard.llm.common import mix, table
+from brickyard.operators.components import components, cut
 
 THRESHOLD = 0.93
 TABLES = 100

@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import cut, table
+from brickyard.llm.common import table
 from brickyard.llm.pieces import blocks
+from brickyard.operators.components import cut
 
 UNDETERMINED = "und"
 ORDER = 3  # bytes of context

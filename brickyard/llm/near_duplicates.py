@@ -29,8 +29,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import components, cut, mix, shingle_hashes, spaced_words, table
+from brickyard.llm.common import mix, shingle_hashes, spaced_words, table
 from brickyard.llm.pieces import blocks
+from brickyard.operators.components import components, cut
 
 REGISTERS = 128
 BAND = 4  # registers per band: a pair at 0.8 escapes all 32 bands with probability 5e-8

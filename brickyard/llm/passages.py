@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from brickyard.llm.common import cut, hash_words, mix, spaced_words, table
+from brickyard.llm.common import hash_words, mix, spaced_words, table
 from brickyard.llm.near_duplicates import near_duplicates
 from brickyard.llm.pieces import blocks
+from brickyard.operators.components import cut
 
 MIN_WORDS = 25
 RUN = 50

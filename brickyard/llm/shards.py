@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.config import warehouse_root
-from brickyard.llm.common import cut, table
+from brickyard.llm.common import table
+from brickyard.operators.components import cut
 from brickyard.operators.surrogate import assign_surrogate_key
 
 SHARDS = 40

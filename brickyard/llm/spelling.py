@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import cut
+from brickyard.operators.components import cut
 
 MIN_LENGTH = 7  # shorter words have too many near words that are no variants
 MIN_COUNT = 2

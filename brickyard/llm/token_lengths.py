@@ -19,8 +19,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brickyard.llm.common import cut, table
+from brickyard.llm.common import table
 from brickyard.llm.pieces import blocks, default_model
+from brickyard.operators.components import cut
 
 STRETCH = 1024
 
