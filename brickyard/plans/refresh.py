@@ -189,11 +189,13 @@ def warehouse_refresh(spark: SparkSession, feeds_root: str, warehouse: str | Non
     with concurrent.futures.ThreadPoolExecutor(max_workers=MAX_CONCURRENT_JOBS) as pool:
         cleaning = []
 
-        def clean(name: str) -> None:
+        def build(name: str) -> None:
             raw = store.read("bronze", name, run_id)
-            cleaning.append(pool.submit(
-                store.write, silver.build_silver(name, raw, as_of, load_time), "silver", name,
-                run_id))
+            store.write(silver.build_silver(name, raw, as_of, load_time), "silver", name, run_id)
+
+        def clean(name: str) -> None:
+            # Building a table may run jobs of its own, which must not hold up the next feed.
+            cleaning.append(pool.submit(build, name))
 
         load_bronze(spark, feeds_root, store, run_id, fmt, multi_line, on_loaded=clean)
         for done in cleaning:
