@@ -36,7 +36,7 @@ RATIO = 10  # a form occurs at least this many times as often
 BLOCK_WORDS = 512  # words of a block, on average
 BLOCK_CHARS = 1_000_000  # characters of a block, where words are very long
 BROADCAST_LENGTHS = 100_000  # word lengths take some 50 bytes each
-COUNTER_WORDS = 500_000  # distinct words counted before they are passed on
+COUNTER_WORDS = 100_000  # distinct words counted before they are passed on
 BINS = 61  # letters are counted modulo this; letters that share a bin only add pairs to compare
 PAIRS = 50_000  # pairs compared at once
 
