@@ -13,7 +13,7 @@ repeat are one passage.  The document with the smallest key keeps it.
 
 Nulls have no passages.  Rows that repeat a document id are the same document:
 they never remove each other's passages.  A document that consists of repeats keeps
-its row, with what is left of its text.
+its row, with what is left of its text.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -151,13 +151,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def without_lines(docs: DataFrame, lines: DataFrame, key: str, text: str, blank: bool = False) -> DataFrame:
-    """``docs`` without the ``lines`` that are not kept, or with those ``blank``."""
-    cuts = lines.where("not kept").groupBy(key).agg(F.collect_set("line").alias("_cut"))
+    """``docs`` without the ``lines`` that are not kept, or with those ``blank``.
+
+    Lines are told by number and text, since rows that repeat a key may have different texts.
+    """
+    cuts = lines.where("not kept").groupBy(key).agg(F.collect_set(F.xxhash64("line", "passage")).alias("_cut"))
     parts = F.split(text, "\n")
     if blank:
-        parts = F.transform(parts, lambda s, i: F.when(F.array_contains("_cut", i), "").otherwise(s))
+        parts = F.transform(parts, lambda s, i: F.when(F.array_contains("_cut", F.xxhash64(i, s)), "").otherwise(s))
     else:
-        parts = F.filter(parts, lambda s, i: ~F.array_contains("_cut", i))
+        parts = F.filter(parts, lambda s, i: ~F.array_contains("_cut", F.xxhash64(i, s)))
     rest = F.when(F.col("_cut").isNull(), F.col(text)).otherwise(F.array_join(parts, "\n"))
     return cut(docs.join(cuts, key, "left").withColumn(text, rest).select(*docs.columns))
 
