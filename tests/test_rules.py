@@ -230,3 +230,16 @@ def test_date_checks(spark):
         sales, silver.silver_sales(sales, LOAD), raw(spark, "crm_prd_info", PRODUCTS), AS_OF).collect()}
     assert card["dq_date_chain"] == (4, 2)
     assert card["dq_validity_range"] == (6, 1)
+
+
+def test_cleaning_checks_report_what_a_faulty_cleaning_leaves(spark, monkeypatch):
+    """The rules are taken out, so that raw values reach the checks."""
+    monkeypatch.setattr(silver, "clean_location_columns", lambda: ["cid", "cntry"])
+    monkeypatch.setattr(silver, "clean_demographics_columns", lambda as_of: ["cid", "bdate", "gen"])
+    loc = raw(spark, "erp_loc_a101", [("A", "US"), ("B", "de"), ("C", ""), ("D", None), ("E", "France")])
+    assert sorted(r.cid for r in checks.dq_leftover_codes(loc).collect()) == ["A", "B", "C"]
+    demo = raw(spark, "erp_cust_az12", [
+        ("NASA", d(2025, 1, 2), "Male"), ("nasB", d(2025, 1, 1), "F"), ("XNAS", None, None), ("C", d(1980, 1, 1), "n/a")])
+    assert [r.cid for r in checks.dq_future_dates(demo, AS_OF).collect()] == ["NASA"]
+    assert sorted(r.cid for r in checks.dq_leftover_prefix(demo).collect()) == ["NASA", "nasB"]
+    assert sorted(tuple(r) for r in checks.dq_gender_labels(demo).collect()) == [("XNAS", None), ("nasB", "F")]
