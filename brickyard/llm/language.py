@@ -15,23 +15,20 @@ of labelled texts: they are in no learned language.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.llm.common import table
 from brickyard.llm.pieces import blocks
-from brickyard.operators.components import cut
 
 UNDETERMINED = "und"
 ORDER = 3  # bytes of context
-SAMPLE_ROWS = 2_000  # labelled rows trained on, at most, or one of each language if there are more of those
 BLOCK_CHARS = 1_000_000
-LIMIT_ROWS = 500  # labelled rows that the limit is set on, at most
-BROADCAST_LANGUAGES = 10_000  # counts take some 50 bytes each
 MARGIN = 3.0  # the limit, in code lengths that 99% of them do not exceed
 
 
@@ -44,19 +41,30 @@ def windows(data: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def byte_runs(texts: list[str]) -> np.ndarray:
+    """Each run of ORDER + 1 bytes of the texts, as one integer."""
+    return np.concatenate([windows(np.frombuffer(t.lower().encode("utf-8", "replace"), np.uint8), ORDER + 1)
+                           for t in texts])
+
+
+def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``grams`` in order, each with the sum of its counts."""
+    known, place = np.unique(grams, return_inverse=True)
+    return known, np.bincount(place, counts, len(known)).astype(np.int64)
+
+
 class ContextTree:
     """Byte counts per context of one language, as sorted arrays per order."""
 
-    def __init__(self, texts: list[str]):
-        encoded = [np.frombuffer(t.lower().encode("utf-8", "replace"), np.uint8) for t in texts if t]
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        """From runs of ORDER + 1 bytes with their counts; shorter runs are their ends."""
         self.levels = []
         for width in range(1, ORDER + 2):
-            grams, counts = np.unique(np.concatenate([windows(t, width) for t in encoded]),
-                                      return_counts=True)
-            contexts, first = np.unique(grams >> np.uint32(8), return_index=True)
-            totals = np.add.reduceat(counts, first)
-            kinds = np.diff(np.append(first, len(grams)))
-            self.levels.append((grams, counts, contexts, totals, kinds))
+            known, n = summed(grams & np.uint32((1 << 8 * width) - 1), counts)
+            contexts, first = np.unique(known >> np.uint32(8), return_index=True)
+            totals = np.add.reduceat(n, first)
+            kinds = np.diff(np.append(first, len(known)))
+            self.levels.append((known, n, contexts, totals, kinds))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """Bits for the last byte of each run of ORDER + 1 bytes, given those before it."""
@@ -82,39 +90,39 @@ def lettered(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def sampled(rows: DataFrame, quota: int) -> DataFrame:
-    """At most ``quota`` rows per language of ``rows`` (lang, text), in the order of a hash of the text.
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """lang, gram and n: how often each run of bytes occurs in the texts of a language."""
+    found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    for rows in batches:
+        for lang, group in rows.groupby("lang")["text"]:
+            texts = group.tolist()
+            for a, b in blocks(texts, BLOCK_CHARS):
+                grams, n = np.unique(byte_runs(texts[a:b]), return_counts=True)
+                if lang in found:
+                    grams, n = summed(np.append(found[lang][0], grams), np.append(found[lang][1], n))
+                found[lang] = grams, n
+    for lang, (grams, n) in found.items():
+        yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
 
-    The sample does not depend on how the table is stored.  Most rows are left out by their
-    hash before any is sorted, however many there are.
-    """
-    counts = cut(rows.groupBy("lang").agg(F.count("*").alias("n")))
-    counts = F.broadcast(counts) if counts.count() <= BROADCAST_LANGUAGES else counts
-    part = F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0 ** 63
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    return (rows.join(counts, "lang").where(part * F.col("n") <= 4 * quota + 50)
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= quota).select("lang", "text"))
 
+def _packed(counts: pd.DataFrame) -> pd.DataFrame:
+    """The counts of one language in one row."""
+    packed = pickle.dumps((counts["gram"].to_numpy(np.uint32), counts["n"].to_numpy(np.int64)))
+    return pd.DataFrame({"lang": [counts["lang"].iloc[0]], "counts": [zlib.compress(packed, 1)]})
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
-          max_rows: int = SAMPLE_ROWS) -> dict[str, ContextTree]:
-    """A context tree per language from at most ``max_rows`` whole texts, spread over the languages.
 
-    The trees are built on the executors; the driver receives their counts.
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, ContextTree]:
+    """A context tree per language from all labelled texts.
+
+    The texts are counted on the executors.  The driver receives a number for each different run of
+    bytes, of which a language has few, however many texts there are.
     """
     rows = labelled.where(lettered(text) & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"),
                                                                            F.col(text).alias("text"))
-    languages = rows.select("lang").distinct().count()
-    if not languages:
-        return {}
-
-    def build(sample: pd.DataFrame) -> pd.DataFrame:
-        tree = pickle.dumps(ContextTree(sample["text"].tolist()))
-        return pd.DataFrame({"lang": [sample["lang"].iloc[0]], "tree": [tree]})
-
-    trees = (sampled(rows, max(1, max_rows // languages)).groupBy("lang")
-             .applyInPandas(build, "lang string, tree binary").collect())
-    return {r.lang: pickle.loads(r.tree) for r in sorted(trees)}
+    counts = (rows.mapInPandas(_counted, "lang string, gram long, n long")
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+              .groupBy("lang").applyInPandas(_packed, "lang string, counts binary").collect())
+    return {r.lang: ContextTree(*pickle.loads(zlib.decompress(r.counts))) for r in sorted(counts)}
 
 
 def classify(texts: list[str], trees: dict[str, ContextTree]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,7 +145,7 @@ def classify(texts: list[str], trees: dict[str, ContextTree]) -> tuple[np.ndarra
 
 def _finder(docs: DataFrame, trees: dict[str, ContextTree], text: str) -> Column:
     """lang_pred, score and bits, the shortest code in bits per byte, of a text; bits are null without letters."""
-    model = docs.sparkSession.sparkContext.broadcast(trees)  # bounded by the training sample
+    model = docs.sparkSession.sparkContext.broadcast(trees)  # bounded by the different runs of bytes
 
     @F.pandas_udf("lang_pred string, score double, bits double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -154,10 +162,12 @@ def _finder(docs: DataFrame, trees: dict[str, ContextTree], text: str) -> Column
 
 
 def code_limit(labelled: DataFrame, trees: dict[str, ContextTree], text: str = "text", lang: str = "lang") -> float:
-    """Bits per byte far above those of ``labelled`` rows, which should not be trained on; infinite without any."""
-    rows = (labelled.where(lettered(text) & F.col(lang).isNotNull())
-            .select(F.lit("").alias("lang"), F.col(text).alias("text")))
-    bits = sampled(rows, LIMIT_ROWS).select(_finder(labelled, trees, "text")["bits"].alias("bits"))
+    """Bits per byte far above those of ``labelled`` rows, which should not be trained on; infinite without any.
+
+    All rows count.  Their bits are rounded to thousandths, so that few different values are ranked.
+    """
+    rows = labelled.where(lettered(text) & F.col(lang).isNotNull())
+    bits = rows.select(F.round(_finder(labelled, trees, text)["bits"], 3).alias("bits"))
     usual = bits.agg(F.percentile("bits", F.lit(0.99))).first()[0]
     return np.inf if usual is None or np.isnan(usual) else MARGIN * usual
 

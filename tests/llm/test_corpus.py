@@ -193,8 +193,20 @@ def test_texts_in_no_learned_language_are_left_out(spark):
     assert sorted(map(tuple, language.with_language(spark, docs, "").collect())) == rows[:200]
 
 
+def test_all_labelled_texts_are_learned_from_and_set_the_limit(spark):
+    """Made-up texts, far more of them than a model of this size would need."""
+    docs = spark.createDataFrame([(f"{'ab' * 5}{i:04}", "xx") for i in range(6_000)], "text string, lang string")
+    trees = language.train(docs)
+    assert trees["xx"].levels[0][1].sum() == 6_000 * 14
+    seldom = docs.union(spark.createDataFrame([("жзийк" * 4, "xx")] * 90, docs.schema))
+    odd = spark.createDataFrame([("жзийк" * 4, "xx")], docs.schema)
+    bits = language.code_limit(odd, trees)
+    assert language.code_limit(seldom, trees) == pytest.approx(bits)
+    assert language.code_limit(docs, trees) < bits / 2
+
+
 def test_code_lengths_sum_to_a_probability():
-    tree = language.ContextTree(["abracadabra", "banana"])
+    tree = language.ContextTree(*np.unique(language.byte_runs(["abracadabra", "banana"]), return_counts=True))
     context = int.from_bytes(b"\0an") << 8
     grams = np.arange(256, dtype=np.uint32) + np.uint32(context)
     assert np.exp2(-tree.code_lengths(grams)).sum() <= 1.0
