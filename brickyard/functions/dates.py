@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 
 from brickyard.functions.text import ColumnOrName, col
 
-# Accepted date-text layouts, tried in this order.
-COMPACT_DATE = "yyyyMMdd"
-ISO_DATE = "yyyy-MM-dd"
-
-
 def parse_date_text(c: ColumnOrName) -> Column:
     """A date if the text reads yyyyMMdd or yyyy-MM-dd and names a real day, else NULL.
 
-    The shape is checked first so that texts such as ``5489`` are never read as
-    a year, and ``try_to_date`` turns impossible days (``20230230``) into NULL
-    instead of failing the job.
+    Eight characters are a compact date if they are the digits of their own number, so texts such as
+    ``5489`` are never read as a year.  Casts read a date in less time than patterns do, and
+    ``try_cast`` turns impossible days (``20230230``) into NULL instead of failing the job.
     """
     c = col(c)
-    return (F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, COMPACT_DATE))
-             .when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, ISO_DATE)))
+    digits = F.lpad(c.try_cast("int").cast("string"), 8, "0") == c
+    dashed = F.concat(F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2), F.lit("-"), F.substring(c, 7, 2))
+    return (F.when(F.length(c) == 8, F.when(digits, dashed.try_cast("date")))
+             .when((F.length(c) == 10) & c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date")))
 
 
 def is_present_text(c: ColumnOrName) -> Column:
