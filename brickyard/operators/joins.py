@@ -14,7 +14,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyard.operators.sizing import range_partitions
+from brickyard.operators.sizing import broadcast_fits, range_partitions
+
+
+def hashed(lookup: DataFrame) -> DataFrame:
+    """``lookup`` marked to be joined by hash, unless Spark can broadcast it.
+
+    The other side, which has many more rows, is then not sorted and does not spill.
+    """
+    return lookup if broadcast_fits(lookup) else lookup.hint("shuffle_hash")
 
 
 def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -84,7 +92,8 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     ``hot_side="right"``: the right rows of a hot key are salted and the
     left rows copied; copies that land in a salt with no right row are dropped,
     which keeps left-join semantics because a hot key always has right rows.
-    Other keys keep salt 0.  Either way every left row meets every right row of
+    Other keys keep salt 0.  With the hot keys on the left, a right side too large to be
+    broadcast is joined by hash, so the many rows of the left are never sorted.  Either way every left row meets every right row of
     its key exactly once, so the result equals the plain left join; only the
     rows of hot keys on the other side are copied.  The salt is dropped.
 
@@ -93,6 +102,8 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     the unsalted row would.
     """
     hot_keys = {key: tasks for key, tasks in hot_keys.items() if tasks > 1}
+    if hot_side == "left":
+        right = hashed(right)
     if not hot_keys:
         return left.join(right, F.col(left_key) == F.col(right_key), how)
     if hot_side not in ("left", "right"):

@@ -57,3 +57,9 @@ def range_partitions(df: DataFrame) -> int:
     if size is None:
         return floor
     return max(floor, min(MAX_RANGE_PARTITIONS, math.ceil(size / max(advisory, 1))))
+
+
+def broadcast_fits(df: DataFrame) -> bool:
+    """Whether Spark's estimate of ``df`` lies within the session's limit for broadcast joins."""
+    limit = _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -198,3 +198,20 @@ def test_salted_semi_and_anti_joins_equal_plain_ones(spark):
         assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in plain.collect())
     anti = anti_join(left, right, "k", "rk", hot_keys={1: 5})
     assert sorted((tuple(r) for r in anti.collect()), key=repr) == sorted([(3, 0), (None, 0)], key=repr)
+
+
+def test_lookups_too_large_to_broadcast_are_joined_without_a_sort(spark):
+    from brickyard.operators.joins import salted_left_join
+    from pyspark.sql import functions as F
+
+    lines = spark.range(1_000).select((F.col("id") % 50).alias("k"))
+    lookup = spark.range(40).select(F.col("id").alias("rk"), (F.col("id") * 2).alias("v"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_left_join(lines, lookup, "k", "rk", {7: 3})
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort " not in plan
+        assert sorted((r.k, r.v) for r in joined.collect() if r.k in (7, 45)) == [(7, 14)] * 20 + [(45, None)] * 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
