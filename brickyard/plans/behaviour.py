@@ -59,21 +59,27 @@ def products_bought_together(raw_sales: DataFrame, block: int = BLOCK_PRODUCTS)
     """Pairs of products in the same orders, with their lift over chance.
 
     The products of an order are dealt into blocks of about ``block``, and each two blocks meet
-    in a group of their own: an order of a few products is one group, a huge one many.
+    in a group of their own: an order of a few products is one group, a huge one many.  A group
+    travels as one row and is paired where it arrives.
     """
     held = (raw_sales.select(F.col("sls_ord_num").alias("ord"), F.col("sls_prd_key").alias("product"))
             .dropna().distinct())
-    sizes = held.groupBy("ord").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    sizes = held.groupBy("ord").agg(F.count(F.lit(1)).alias("products"))
     orders = sizes.count()
-    placed = (held.join(sizes, "ord").withColumn("part", F.pmod(F.xxhash64("product"), "blocks"))
+    several = sizes.filter("products > 1").select("ord", F.ceil(F.col("products") / block).alias("blocks"))
+    placed = (held.join(several, "ord").withColumn("part", F.pmod(F.xxhash64("product"), "blocks"))
               .select("ord", "product", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
                       .alias("other")))
-    group = ["ord", "low", "high"]
-    low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-    left = placed.filter("part <= other").select("ord", low, high, F.col("product").alias("a"))
-    right = placed.filter("part >= other").select("ord", low, high, F.col("product").alias("b"))
-    pairs = (left.join(right, group).filter((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
-             .groupBy(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
+    groups = (placed.groupBy("ord", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+              .agg(F.collect_list(F.struct("part", "product")).alias("items"))
+              .repartition("ord", "low", "high"))
+    # Two blocks give the pairs across them, a block with itself those within it.
+    pairs = (groups.select("low", "high", "items", F.explode("items").alias("a"))
+             .select("low", "high", "a", F.explode("items").alias("b"))
+             .filter((F.col("a.part") < F.col("b.part"))
+                     | ((F.col("low") == F.col("high")) & (F.col("a.product") < F.col("b.product"))))
+             .groupBy(F.least("a.product", "b.product").alias("product_a"),
+                      F.greatest("a.product", "b.product").alias("product_b"))
              .agg(F.count(F.lit(1)).alias("orders")))
     alone = held.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
     for side in ("a", "b"):

@@ -63,3 +63,12 @@ def test_notes_decide_what_negative_lines_are(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("p", month, "return", 2, 4, 20), ("p", month, "unclear", 2, 1, 12), ("p", month, "error", 1, 1, 1),
         ("p", None, "unclear", 1, 1, 1)}
+
+
+def test_orders_are_paired_without_joining_their_lines_to_each_other(spark):
+    lines = spark.createDataFrame([("o1", "a"), ("o1", "b"), ("o1", "b"), ("o2", "b"), ("o2", "a"), ("o2", "c"), ("o3", "c")],
+                                  "sls_ord_num string, sls_prd_key string")
+    for block in (1, 2, 256):
+        found = behaviour.products_bought_together(lines, block)
+        assert "low" not in " ".join(x for x in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x)
+        assert sorted(tuple(r)[:5] for r in found.collect()) == [("a", "b", 2, 2, 2), ("a", "c", 1, 2, 2), ("b", "c", 1, 2, 2)]
