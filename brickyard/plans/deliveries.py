@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.operators.joins import hashed
 from brickyard.operators.surrogate import assign_surrogate_key
 from brickyard.plans.silver import clean_sales_columns, silver_customers
 from brickyard.sources.store import TableStore, new_run_id
@@ -95,7 +96,7 @@ def stored_sales(store: TableStore, versions: Sequence[str] | None = None) -> Da
     if len(parts) > 1:
         newest = (functools.reduce(DataFrame.unionByName, parts[1:])
                   .groupBy(F.col("sls_ord_num").alias("_order")).agg(F.max("_at").alias("_newest")))
-        lines = (lines.join(newest, F.col("sls_ord_num") == F.col("_order"), "left")
+        lines = (lines.join(hashed(newest), F.col("sls_ord_num") == F.col("_order"), "left")
                  .filter(F.col("_at") == F.coalesce("_newest", F.lit(0))).drop("_order", "_newest"))
     return lines.drop("_at")
 
