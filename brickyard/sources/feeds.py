@@ -49,7 +49,8 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType,
     NULL; an empty field stays an empty text.  Lines end at LF only, so a CR
     before it stays on the last field (the cleaning removes it where needed).
     ``multi_line`` allows quoted fields that contain line breaks; it is off by
-    default because it stops Spark from splitting a large file across tasks.
+    default because it stops Spark from splitting a large file across tasks; such feeds
+    should be delivered as folders of files that one task can read.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     reader = (spark.read.schema(text_schema)
