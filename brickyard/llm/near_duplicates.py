@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from brickyard.llm.common import mix, shingle_hashes, spaced_words, table
 from brickyard.llm.pieces import blocks
-from brickyard.operators.components import components, cut
+from brickyard.operators.components import components, scratch, stored
 
 REGISTERS = 128
 BAND = 4  # registers per band: a pair at 0.8 escapes all 32 bands with probability 5e-8
@@ -111,8 +111,8 @@ def shingle_sets(docs: DataFrame, width: int,
 
 
 def confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int, width: int,
-              words: Callable[[str | None], list[bytes]]) -> DataFrame:
-    """Those ``pairs`` (a, b) whose full sets reach the similarity."""
+              words: Callable[[str | None], list[bytes]], folder: str) -> DataFrame:
+    """Those ``pairs`` (a, b) whose full sets reach the similarity; what is stored goes below ``folder``."""
 
     @F.pandas_udf("double")
     def similarity(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
@@ -125,12 +125,12 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
         return df.select(*[F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in df.columns])
 
     sized = sketches.select("id", "n", "sketch")
-    likely = cut(pairs.join(side(sized, "a"), "a").join(side(sized, "b"), "b")
-                 .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                 .where(similarity("sketch_a", "sketch_b", "n_a", "n_b") >= percent / 100 - SLACK)
-                 .select("a", "b", "n_a", "n_b"))
+    likely = stored(pairs.join(side(sized, "a"), "a").join(side(sized, "b"), "b")
+                    .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+                    .where(similarity("sketch_a", "sketch_b", "n_a", "n_b") >= percent / 100 - SLACK)
+                    .select("a", "b", "n_a", "n_b"), folder)
     needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = cut(shingle_sets(texts.join(needed, "id", "left_semi"), width, words))
+    sets = stored(shingle_sets(texts.join(needed, "id", "left_semi"), width, words), folder)
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     return (likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
             .where(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent)
@@ -161,41 +161,45 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     Jaccard similarity of at least ``percent`` / 100.  ``component_id`` is the
     smallest key reachable by links.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    found = cut(profiles(texts, width, words))
-    # One id stands for each distinct set; ids are what later joins use.
-    sets = cut(found.where("content is not null").groupBy("content")
-               .agg(F.min_by(F.struct("id", "n", "sketch"), "id").alias("s")).select("content", "s.*"))
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", 1 + 2 * BAND * i, 2 * BAND))
-                      for i in range(REGISTERS // BAND)])
-    placed = sets.select("id", F.explode(bands).alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = cut(placed.join(shared.select("bucket"), "bucket")
-                  .select("bucket", "id", F.col("id").alias("component")))
-    links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for turn in range(ROUNDS):
-        chosen = outside_main(members, turn).groupBy(F.col("id").alias("a"), F.col("centre").alias("b")).count()
-        if turn == 0:  # one pair per document: with the centre that most of its bands agree on
-            chosen = chosen.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        chosen = chosen.select("a", "b")
-        links = cut(links.unionByName(confirmed(chosen, sets, texts, percent, width, words)))
-        groups = components(links).withColumnRenamed("component", "found")
-        members = cut(members.join(groups, "id", "left")
-                      .select("bucket", "id", F.coalesce("found", "id").alias("component")))
-    outside = outside_main(members).select("bucket", F.col("id").alias("a"), "main",
-                                           F.col("component").alias("component_a"))
-    across = (outside.join(members.withColumnRenamed("id", "b"), "bucket")
-              .where("component_a <> component and (component = main or a < b)")
-              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    more = confirmed(across, sets, texts, percent, width, words)
-    # Copies join their set's representative; an id with several rows joins their sets.
-    copies = (found.join(sets.select("content", F.col("id").alias("b")), "content")
-              .where("id <> b").select(F.col("id").alias("a"), "b"))
-    classes = components(links.unionByName(more).unionByName(copies))
-    component = F.coalesce("component", "id")
-    return (found.join(classes, "id", "left")
-            .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
-                    component.alias("component_id"), (F.col("id") == component).alias("kept")))
+    with scratch(spark) as folder:
+        with scratch(spark) as sketched:
+            every = stored(profiles(texts, width, words), sketched)
+            found = stored(every.drop("sketch"), folder)
+            # One id stands for each distinct set; ids are what later joins use.
+            sets = stored(every.where("content is not null").groupBy("content")
+                          .agg(F.min_by(F.struct("id", "n", "sketch"), "id").alias("s")).select("content", "s.*"), folder)
+        bands = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", 1 + 2 * BAND * i, 2 * BAND))
+                          for i in range(REGISTERS // BAND)])
+        placed = sets.select("id", F.explode(bands).alias("bucket"))
+        shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+        members = stored(placed.join(shared.select("bucket"), "bucket")
+                         .select("bucket", "id", F.col("id").alias("component")), folder)
+        links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+        for turn in range(ROUNDS):
+            chosen = outside_main(members, turn).groupBy(F.col("id").alias("a"), F.col("centre").alias("b")).count()
+            if turn == 0:  # one pair per document: with the centre that most of its bands agree on
+                chosen = chosen.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+            chosen = chosen.select("a", "b")
+            links = stored(links.unionByName(confirmed(chosen, sets, texts, percent, width, words, folder)), folder)
+            groups = components(links, folder).withColumnRenamed("component", "found")
+            members = stored(members.join(groups, "id", "left")
+                             .select("bucket", "id", F.coalesce("found", "id").alias("component")), folder)
+        outside = outside_main(members).select("bucket", F.col("id").alias("a"), "main",
+                                               F.col("component").alias("component_a"))
+        across = (outside.join(members.withColumnRenamed("id", "b"), "bucket")
+                  .where("component_a <> component and (component = main or a < b)")
+                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        more = confirmed(across, sets, texts, percent, width, words, folder)
+        # Copies join their set's representative; an id with several rows joins their sets.
+        copies = (found.join(sets.select("content", F.col("id").alias("b")), "content")
+                  .where("id <> b").select(F.col("id").alias("a"), "b"))
+        classes = components(links.unionByName(more).unionByName(copies), folder)
+        component = F.coalesce("component", "id")
+        return stored(found.join(classes, "id", "left")
+                      .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
+                              component.alias("component_id"), (F.col("id") == component).alias("kept")))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 from brickyard.llm.common import hash_words, mix, spaced_words, table
 from brickyard.llm.near_duplicates import near_duplicates
 from brickyard.llm.pieces import blocks
-from brickyard.operators.components import cut
+from brickyard.operators.components import scratch, stored
 
 MIN_WORDS = 25
 RUN = 50
@@ -115,18 +115,18 @@ def shared_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     texts = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     schema = f"doc {docs.schema[key].dataType.simpleString()}, digest long, at long, gram long"
-    chosen = cut(texts.mapInPandas(hashed, schema))
+    chosen = stored(texts.mapInPandas(hashed, schema))
     shared = chosen.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     held = (chosen.join(shared.select("gram"), "gram").groupBy("doc", "digest")
             .agg(F.collect_set("at").alias("blocks")))
-    windows = cut(texts.join(held, ["doc", "digest"]).mapInPandas(hashed, schema))
+    windows = stored(texts.join(held, ["doc", "digest"]).mapInPandas(hashed, schema))
     firsts = (windows.groupBy("gram").agg(F.min(F.struct("doc", "digest", "at")).alias("first"),
                                           F.max("doc").alias("high")).where("first.doc < high").drop("high"))
     placed = windows.join(firsts, "gram").withColumn("kept", F.col("doc") == F.col("first.doc"))
     order = Window.partitionBy("doc", "digest", "kept").orderBy("at")
-    runs = cut(placed.withColumn("stretch", F.col("at") - F.dense_rank().over(order))
-               .groupBy("doc", "digest", "kept", "stretch")
-               .agg(F.min_by("first", "at").alias("first"), F.min("at").alias("at"), F.max("at").alias("last")))
+    runs = stored(placed.withColumn("stretch", F.col("at") - F.dense_rank().over(order))
+                  .groupBy("doc", "digest", "kept", "stretch")
+                  .agg(F.min_by("first", "at").alias("first"), F.min("at").alias("at"), F.max("at").alias("last")))
     # A run's first window lies in the run that its first document keeps.
     sources = runs.where("kept").select(F.struct("doc", "digest").alias("source"), F.col("at").alias("low"),
                                         F.col("last").alias("high"), F.xxhash64("doc", "digest", "at").alias("passage_id"))
@@ -140,10 +140,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """One row (key, line, passage_id, kept, passage) per occurrence of a repeated paragraph."""
     lines = (docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "passage"))
              .where(F.size(F.split(F.trim("passage"), r"\s+")) >= min_words))
-    lines = cut(lines.withColumn("id", F.monotonically_increasing_id()))
-    groups = near_duplicates(lines, "id", "passage").select("id", "component_id")
-    repeated = groups.join(groups.groupBy("component_id").count().where("count > 1"), "component_id")
-    found = cut(lines.join(repeated.select("id", "component_id"), "id"))
+    with scratch(docs.sparkSession) as folder:
+        lines = stored(lines.withColumn("id", F.monotonically_increasing_id()), folder)
+        groups = near_duplicates(lines, "id", "passage").select("id", "component_id")
+        repeated = groups.join(groups.groupBy("component_id").count().where("count > 1"), "component_id")
+        found = stored(lines.join(repeated.select("id", "component_id"), "id"))
     first = found.groupBy("component_id").agg(F.min(F.struct("doc", "line")).alias("first"))
     return found.join(first, "component_id").select(
         F.col("doc").alias(key), "line", F.col("component_id").alias("passage_id"),
@@ -162,7 +163,7 @@ def without_lines(docs: DataFrame, lines: DataFrame, key: str, text: str, blank:
     else:
         parts = F.filter(parts, lambda s, i: ~F.array_contains("_cut", F.xxhash64(i, s)))
     rest = F.when(F.col("_cut").isNull(), F.col(text)).otherwise(F.array_join(parts, "\n"))
-    return cut(docs.join(cuts, key, "left").withColumn(text, rest).select(*docs.columns))
+    return stored(docs.join(cuts, key, "left").withColumn(text, rest).select(*docs.columns))
 
 
 @F.pandas_udf(StructType().add("line", IntegerType()).add("passage", StringType()))

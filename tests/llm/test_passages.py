@@ -57,3 +57,14 @@ def test_shared_runs_cover_every_shared_window(spark):
             if len(held[window]) > 1 for n in range(size)}
     found = passages.shared_runs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert len(want) > 500 and {(r.doc, r.at + n, r.kept) for r in found for n in range(r.n_words)} == want
+
+
+def test_groups_leave_only_their_result_stored(spark, tmp_path, monkeypatch):
+    from brickyard.llm.near_duplicates import near_duplicates
+    from brickyard.operators import components
+
+    monkeypatch.setattr(components, "ensure_checkpoint_dir", lambda spark, root: str(tmp_path))
+    docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "h i j k l m n")], "doc_id long, text string")
+    found = near_duplicates(docs)
+    assert len(list(tmp_path.iterdir())) == 1
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
