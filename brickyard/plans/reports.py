@@ -270,15 +270,25 @@ def customer_report(fact: DataFrame, dim_c: DataFrame, as_of: dt.datetime) -> Da
 
 
 def product_report(fact: DataFrame, dim_p: DataFrame) -> DataFrame:
-    """One summary row per product-dimension row."""
-    per_product = fact.filter(F.col("product_key").isNotNull()).groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.sum("sales_amount").alias("_sales"),
-        F.sum("quantity").alias("_quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date")).withColumnRenamed("product_key", "_pk")
-    joined = dim_p.join(per_product, F.col("product_key") == F.col("_pk"), "left")
+    """One summary row per product-dimension row.
+
+    Orders and customers are counted from their distinct pairs with products, one after the
+    other: counted together, every line would be copied for each of them.  Most pairs occur
+    once, so lines are brought together before pairs are formed and not summed up beforehand.
+    """
+    lines = fact.filter(F.col("product_key").isNotNull())
+    per_order = lines.drop("customer_key").repartition("product_key", "order_number").groupBy("product_key", "order_number").agg(
+        F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_quantity"),
+        F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    orders = per_order.groupBy(F.col("product_key").alias("_pk")).agg(
+        F.count("order_number").alias("total_orders"),
+        F.sum("_sales").alias("_sales"), F.sum("_quantity").alias("_quantity"),
+        F.min("_first").alias("first_order_date"), F.max("_last").alias("last_order_date"))
+    customers = (lines.select(F.col("product_key").alias("_cpk"), "customer_key")
+                 .repartition("_cpk", "customer_key").distinct()
+                 .groupBy("_cpk").agg(F.count("customer_key").alias("total_customers")))
+    joined = (dim_p.join(orders, F.col("product_key") == F.col("_pk"), "left")
+              .join(customers, F.col("product_key") == F.col("_cpk"), "left"))
     sales = F.coalesce(F.col("_sales"), F.lit(0)).cast("bigint")
     quantity = F.coalesce(F.col("_quantity"), F.lit(0)).cast("bigint")
     return joined.select(

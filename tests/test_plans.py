@@ -92,3 +92,18 @@ def test_star_read_scans_only_the_columns_it_returns(spark, run):
     assert len(schemas) == 3
     unused = ("birthdate", "marital_status", "product_cost", "shipping_date", "due_date")
     assert not any(f"{name}:" in s for s in schemas for name in unused)
+
+
+def test_product_report_counts_orders_and_customers_without_copying_lines(spark):
+    from brickyard.plans.reports import product_report
+
+    fact = spark.createDataFrame(
+        [(1, "A", 7, 10, 1), (1, "A", 8, 5, 1), (1, None, 7, 1, 1), (1, "B", None, None, 2), (None, "C", 9, 3, 1)],
+        "product_key long, order_number string, customer_key long, sales_amount long, quantity long"
+    ).selectExpr("*", "date'2024-01-02' as order_date")
+    dim = spark.createDataFrame([(1, "p", "n", "c", 2), (2, "q", "m", "c", 3)],
+                                "product_key long, product_number string, product_name string, category string, product_cost long")
+    report = product_report(fact, dim)
+    assert "Expand" not in report._jdf.queryExecution().sparkPlan().toString()
+    found = {r.product_key: (r.total_orders, r.total_customers, r.total_sales, r.total_quantity) for r in report.collect()}
+    assert found == {1: (2, 2, 16, 5), 2: (0, 0, 0, 0)}
