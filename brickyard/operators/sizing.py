@@ -2,9 +2,9 @@
 
 Range partitioning with an explicit count is not resized by adaptive
 execution, so the count must grow with the data: it is the input size (the
-sum of the plan's leaf scans, as Spark estimates them from file sizes) divided
-by the session's advisory partition size, and never below
-``spark.sql.shuffle.partitions``.
+sum of the plan's leaf scans, as Spark estimates them from file sizes) times
+what rows take in memory for each stored byte, divided by the session's advisory
+partition size, and never below ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ def _bytes(text: str) -> int:
 # advisory size); the count only spreads rows, so a bound drops nothing.
 MAX_RANGE_PARTITIONS = 100_000
 
+# Bytes that a row takes in a sort for each byte of a compressed file: sales lines are stored
+# in about 10 bytes and sorted in over 100.
+ROW_EXPANSION = 10
+
 
 def input_bytes(df: DataFrame) -> int | None:
     """Estimated bytes read by ``df``: the sum of its plan's leaf statistics.
@@ -49,14 +53,14 @@ def input_bytes(df: DataFrame) -> int | None:
 
 
 def range_partitions(df: DataFrame) -> int:
-    """Partitions for range-partitioning ``df``: sized to the advisory partition size."""
+    """Partitions for range-partitioning ``df``: their rows take about the advisory partition size in memory."""
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     advisory = _bytes(spark.conf.get(ADVISORY_CONF, str(DEFAULT_ADVISORY_BYTES)))
     size = input_bytes(df)
     if size is None:
         return floor
-    return max(floor, min(MAX_RANGE_PARTITIONS, math.ceil(size / max(advisory, 1))))
+    return max(floor, min(MAX_RANGE_PARTITIONS, math.ceil(size * ROW_EXPANSION / max(advisory, 1))))
 
 
 def broadcast_fits(df: DataFrame) -> bool:

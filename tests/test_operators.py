@@ -215,3 +215,16 @@ def test_lookups_too_large_to_broadcast_are_joined_without_a_sort(spark):
         assert sorted((r.k, r.v) for r in joined.collect() if r.k in (7, 45)) == [(7, 14)] * 20 + [(45, None)] * 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_range_partitions_follow_the_size_of_rows_in_memory(spark, tmp_path):
+    from brickyard.operators.sizing import ADVISORY_CONF, input_bytes, range_partitions
+
+    spark.range(200_000).selectExpr("id % 10 as k", "id").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    before = spark.conf.get(ADVISORY_CONF)
+    spark.conf.set(ADVISORY_CONF, str(input_bytes(df) // 10))
+    try:
+        assert range_partitions(df) >= 50  # ten pieces of the file, whose rows take several times its size
+    finally:
+        spark.conf.set(ADVISORY_CONF, before)
