@@ -28,7 +28,7 @@ from brickyard.llm.pieces import blocks
 
 UNDETERMINED = "und"
 ORDER = 3  # bytes of context
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 300_000
 MARGIN = 3.0  # the limit, in code lengths that 99% of them do not exceed
 
 

@@ -104,8 +104,10 @@ def shingle_sets(docs: DataFrame, width: int,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"].to_numpy(), "grams": [
-                shingle_hashes(words(t), width).view(np.int64) for t in batch["text"]]})
+            texts = batch["text"].fillna("").tolist()
+            for a, b in blocks(texts, BLOCK_CHARS):
+                yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "grams": [
+                    shingle_hashes(words(t), width).view(np.int64) for t in texts[a:b]]})
 
     return docs.mapInPandas(run, "id long, grams array<long>")
 

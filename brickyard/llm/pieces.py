@@ -35,8 +35,8 @@ from brickyard.llm.common import table
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 NO_PAIR = np.iinfo(np.int64).max
-BATCH_CHARS = 2_000_000
-KNOWN_CHARS = 20_000_000  # characters of encoded words kept for later texts
+BATCH_CHARS = 500_000
+KNOWN_CHARS = 3_000_000  # characters of encoded words kept for later texts, in about 80 MB
 CHARACTERS = 0x110000
 
 
@@ -237,11 +237,9 @@ def _encoded(docs: DataFrame, model_file: str, text: str, result: str, name: str
         encoder = worker_encoder(SparkFiles.get(file))
         for batch in batches:
             texts = batch.fillna("").tolist()
-            parts = []
             for a, b in blocks(texts):
                 ids = encoder.encode_packed(texts[a:b])
-                parts.append(build(ids, [encoder.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]))
-            yield pd.concat(parts, ignore_index=True) if parts else build([], [])
+                yield build(ids, [encoder.decode(np.frombuffer(i, "<u4").tolist()) for i in ids])
 
     return docs.withColumn(name, run(F.col(text)))
 

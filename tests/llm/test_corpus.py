@@ -66,6 +66,13 @@ def test_near_duplicates_equal_brute_force(docs, width):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_encoder_keeps_a_bounded_number_of_words():
+    encoder = pieces.PieceEncoder(pieces.default_model())
+    for start in range(0, 700_000, 50_000):
+        encoder.encode_packed([" ".join(map(str, range(start, start + 50_000)))])
+        assert sum(map(len, encoder.known)) < 4_000_000
+
+
 def test_encoding_equals_the_library(docs):
     model = pieces.default_model()
     encoder = pieces.PieceEncoder(model)
