@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from brickyard.functions.dates import parse_date_text
 from brickyard.operators.joins import anti_join, not_in
 from brickyard.plans import checks, gold, silver
 from brickyard.schemas import RAW_SCHEMAS
@@ -118,6 +119,12 @@ def test_strict_reconciliation_lists_only_inconsistent_lines(spark):
             assert (_n(r.new_sales), _n(r.new_price)) == (_n(strict[0]), _n(strict[1])), SALES[i]
 
 
+def test_eight_characters_are_a_date_only_if_all_are_digits(spark):
+    texts = ["20240131", "2024011T", "2024011 ", "2024011\t", " 2024011", "+2024011", "2024-101", "1012.567", "20240230"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_date_text("t").alias("d"))
+    assert [r.t for r in rows.collect() if r.d is not None] == ["20240131"]
+
+
 def test_date_texts(spark):
     texts = ["2011-01-05", "20110105", "", "0", "5489", "20110230", "0000-00-00", None, " 20110105",
              "  "]
