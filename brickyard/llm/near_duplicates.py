@@ -10,9 +10,11 @@ dismisses clearly different ones, and the full sets decide the others.
 
 Each document is first compared with one centre of its buckets.  While it is outside
 a bucket's main component, it is compared with other members of that, one per bucket
-and round.  Then only members still outside are compared with all others of the
-bucket, so a large group of copies costs its size and not its square, and no
-candidate pair across components is left out.
+and round.  Then only members still outside are compared with the others of the
+bucket: in small buckets with all, in large ones with those that differ from the
+main component's common shingles in the same places, as two sets must that are more
+alike than their distances from these allow.  So a large group of near copies costs
+its size and not its square, and no link across components is left out.
 
 Nulls and texts without words have empty sets and are linked with nothing.
 Repeated rows of an id count as one document each in the result and link through
@@ -26,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brickyard.llm.common import mix, shingle_hashes, spaced_words, table
@@ -38,6 +40,8 @@ BAND = 4  # registers per band: a pair at 0.8 escapes all 32 bands with probabil
 BASE = 1.001  # ratio of neighbouring steps
 SCALE = 20.0
 ROUNDS = 2  # comparisons with centres before all pairs across components
+SMALL = 50  # members of a bucket that are compared without a look at their differences
+VOTERS = 31  # members of a component that choose its common shingles
 BLOCK_CHARS = 300_000  # texts sketched together
 SLACK = 0.2  # estimates this far below the threshold are dismissed: five standard errors
 SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -154,6 +158,66 @@ def outside_main(members: DataFrame, turn: int = 0) -> DataFrame:
     return members.join(main, "bucket").where("component <> main")
 
 
+def common_shingles(inside: DataFrame, sets: DataFrame) -> DataFrame:
+    """(family, common) per family of ``inside`` (family, id): shingles that most of some members hold."""
+    place = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("id")))
+    voters = inside.withColumn("place", place).where(F.col("place") <= VOTERS)
+    return (voters.join(sets, "id").select("family", "place", F.explode("grams").alias("gram"))
+            .groupBy("family", "gram").agg(F.count("*").alias("votes"))
+            .join(voters.groupBy("family").agg(F.count("*").alias("voters")), "family")
+            .where("votes * 2 > voters").groupBy("family").agg(F.collect_list("gram").alias("common")))
+
+
+def alike_in_differences(outside: DataFrame, groups: DataFrame, texts: DataFrame, percent: int, width: int,
+                         words: Callable[[str | None], list[bytes]], folder: str) -> DataFrame:
+    """Pairs (a, b) that link all that is linked among ``outside`` (family, id, component) and their families.
+
+    A family is a component of ``groups`` (id, component).  Let a set lack l of any c common shingles and
+    add m others, and let far = 200 l + 2 percent m - (100 - percent) c.  Two sets reach the similarity just when
+    2 (100 + percent) times the number of differences they share is at least the sum of their far.
+    So those that need no shared difference are linked with the set that is least far, and others
+    are found by a shared difference, the rarest first, after which enough others are left.
+    """
+    weight = 2 * (100 + percent)
+    inside = (groups.join(outside.select(F.col("family").alias("component")).distinct(), "component")
+              .select(F.col("component").alias("family"), "id", "component"))
+    attached = stored(outside.unionByName(inside), folder)
+    sets = stored(shingle_sets(texts.join(attached.select("id").distinct(), "id", "left_semi"), width, words), folder)
+    common = stored(common_shingles(attached.where("component = family").select("family", "id"), sets), folder)
+    base = F.coalesce("common", F.array().cast("array<long>"))
+    items = stored(attached.join(sets, "id").join(common, "family", "left")
+                   .select("family", "id", "component", F.size(base).alias("base"),
+                           F.array_except(base, "grams").alias("lacks"), F.array_except("grams", base).alias("adds"))
+                   .select(F.monotonically_increasing_id().alias("item"), "family", "id", "component",
+                           (200 * F.size("lacks") + 2 * percent * F.size("adds")
+                            - (100 - percent) * F.col("base")).alias("far"),
+                           F.concat("lacks", "adds").alias("parts")), folder)
+    nearest = stored(items.groupBy("family").agg(
+        F.min(F.struct("far", F.col("id").alias("b"), F.col("component").alias("component_b"))).alias("near"),
+        F.min(F.when(F.col("component") != F.col("family"), F.col("far"))).alias("least_outside"))
+        .select("family", "near.*", "least_outside").withColumnRenamed("far", "least"), folder)
+    ranged = items.join(nearest, "family")
+    central = (ranged.where("far + least <= 0 and component <> component_b")
+               .select(F.col("id").alias("a"), "b"))
+    # The partner of a family's member is outside.
+    needs = F.greatest(F.lit(1), F.ceil((F.col("far") + F.when(F.col("component") == F.col("family"), F.col("least_outside"))
+                                         .otherwise(F.col("least"))) / weight))
+    parts = stored(ranged.withColumn("needs", needs).where(F.size("parts") >= F.col("needs"))
+                   .select("family", "item", "id", "component", "far", "needs", F.explode("parts").alias("part")), folder)
+    shared = (parts.groupBy("family", "part")
+              .agg(F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("family", "part", "held"))
+    rest = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("held"), "part"))
+    keys = stored(parts.join(shared, ["family", "part"]).withColumn("rest", rest).where("rest >= needs")
+                  .select("family", "part", "id", "component", "far", "rest"), folder)
+    left = keys.where("component <> family").select("family", "part", F.col("id").alias("a"), F.col("component").alias("component_a"),
+                                                    F.col("far").alias("far_a"), F.col("rest").alias("rest_a"))
+    found = (left.join(keys.withColumnRenamed("id", "b"), ["family", "part"])
+             .where("component_a <> component and (component = family or a < b)")
+             .where(F.least("rest_a", "rest") * weight >= F.col("far_a") + F.col("far")))
+    return found.select("a", "b").unionByName(central)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80,
                     words: Callable[[str | None], list[bytes]] = spaced_words) -> DataFrame:
@@ -188,10 +252,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             groups = components(links, folder).withColumnRenamed("component", "found")
             members = stored(members.join(groups, "id", "left")
                              .select("bucket", "id", F.coalesce("found", "id").alias("component")), folder)
-        outside = outside_main(members).select("bucket", F.col("id").alias("a"), "main",
-                                               F.col("component").alias("component_a"))
-        across = (outside.join(members.withColumnRenamed("id", "b"), "bucket")
-                  .where("component_a <> component and (component = main or a < b)")
+        outside = stored(outside_main(members).select("bucket", "id", "component", F.col("main").alias("family")), folder)
+        large = stored(members.groupBy("bucket").agg(F.count("*").alias("members"))
+                       .where(F.col("members") > SMALL).select("bucket"), folder)
+        near = (outside.join(large, "bucket", "left_anti")
+                .select("bucket", F.col("id").alias("a"), "family", F.col("component").alias("component_a"))
+                .join(members.withColumnRenamed("id", "b"), "bucket")
+                .where("component_a <> component and (component = family or a < b)").select("a", "b"))
+        far = alike_in_differences(
+            outside.join(large, "bucket", "left_semi").select("family", "id", "component").distinct(),
+            members.select("id", "component").distinct(), texts, percent, width, words, folder)
+        across = (near.unionByName(far)
                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
         more = confirmed(across, sets, texts, percent, width, words, folder)
         # Copies join their set's representative; an id with several rows joins their sets.
