@@ -42,6 +42,7 @@ SCALE = 20.0
 ROUNDS = 2  # comparisons with centres before all pairs across components
 SMALL = 50  # members of a bucket that are compared without a look at their differences
 VOTERS = 31  # members of a component that choose its common shingles
+FEW_IDS = 4_000_000  # ids that are sent to every executor, so that texts need not be shuffled
 BLOCK_CHARS = 300_000  # texts sketched together
 SLACK = 0.2  # estimates this far below the threshold are dismissed: five standard errors
 SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -102,9 +103,9 @@ def profiles(docs: DataFrame, width: int,
     return docs.mapInPandas(run, "id long, n long, content binary, sketch binary")
 
 
-def shingle_sets(docs: DataFrame, width: int,
-                 words: Callable[[str | None], list[bytes]]) -> DataFrame:
-    """(id, grams) per row of ``docs`` (id, text)."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, width: int,
+                 words: Callable[[str | None], list[bytes]], folder: str) -> DataFrame:
+    """(id, grams) per row of ``docs`` (id, text) whose id is in ``ids``; stored below ``folder``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -113,7 +114,9 @@ def shingle_sets(docs: DataFrame, width: int,
                 yield pd.DataFrame({"id": batch["id"].iloc[a:b].to_numpy(), "grams": [
                     shingle_hashes(words(t), width).view(np.int64) for t in texts[a:b]]})
 
-    return docs.mapInPandas(run, "id long, grams array<long>")
+    ids = stored(ids.distinct(), folder)
+    wanted = docs.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, "id", "left_semi")
+    return stored(wanted.mapInPandas(run, "id long, grams array<long>"), folder)
 
 
 def confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int, width: int,
@@ -135,8 +138,8 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent:
                     .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
                     .where(similarity("sketch_a", "sketch_b", "n_a", "n_b") >= percent / 100 - SLACK)
                     .select("a", "b", "n_a", "n_b"), folder)
-    needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(shingle_sets(texts.join(needed, "id", "left_semi"), width, words), folder)
+    needed = likely.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = shingle_sets(texts, needed, width, words, folder)
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     return (likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
             .where(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent)
@@ -182,7 +185,7 @@ def alike_in_differences(outside: DataFrame, groups: DataFrame, texts: DataFrame
     inside = (groups.join(outside.select(F.col("family").alias("component")).distinct(), "component")
               .select(F.col("component").alias("family"), "id", "component"))
     attached = stored(outside.unionByName(inside), folder)
-    sets = stored(shingle_sets(texts.join(attached.select("id").distinct(), "id", "left_semi"), width, words), folder)
+    sets = shingle_sets(texts, attached.select("id"), width, words, folder)
     common = stored(common_shingles(attached.where("component = family").select("family", "id"), sets), folder)
     base = F.coalesce("common", F.array().cast("array<long>"))
     items = stored(attached.join(sets, "id").join(common, "family", "left")

@@ -50,3 +50,27 @@ def test_near_misses_of_a_large_group_are_not_compared_with_all_of_it(spark, mon
     found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), width=2).collect()
     assert {r.component_id for r in found[:400] if r.doc_id < 400} == {0}
     assert compared[-1] < 10 * len(docs)
+
+
+def test_texts_are_not_shuffled_to_find_those_of_few_ids(spark, monkeypatch, tmp_path):
+    plans = []
+
+    def noting(df, folder, stored=near_duplicates.stored):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, folder)
+
+    monkeypatch.setattr(near_duplicates, "stored", noting)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame(copies(5, 20, 1, 2), "id long, text string")
+        ids = spark.createDataFrame([(3,), (3,), (7,)], "id long")
+        found = []
+        for few in (near_duplicates.FEW_IDS, 0):
+            monkeypatch.setattr(near_duplicates, "FEW_IDS", few)
+            sets = near_duplicates.shingle_sets(docs, ids, 2, near_duplicates.spaced_words, str(tmp_path))
+            found.append(sorted((r.id, r.grams) for r in sets.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [i for i, _ in found[0]] == [3, 7] and found[0] == found[1]
+    assert "SortMergeJoin" not in plans[1] and "SortMergeJoin" in plans[3]
